@@ -10,6 +10,7 @@ from contrail.plans.common import publish, table
 from contrail.schemas import AIRCRAFT_FIELDS
 from contrail.session import workspace
 from contrail.sources import write_jsonl
+from contrail.sources.sinks import JSON_OPTIONS
 
 
 def publish_airplane_images(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +48,7 @@ def extract_aircraft_records(spark: SparkSession, data_dir: str) -> DataFrame:
     records = registry.extract_aircraft_records(table(spark, data_dir, "registry_pages"))
     path = workspace(spark, data_dir, "exports", "aircraft_records")
     write_jsonl(records, path)
-    return spark.read.schema(records.schema).json(path)
+    return spark.read.schema(records.schema).options(**JSON_OPTIONS).json(path)
 
 
 def registry_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,10 @@ from pyspark.sql import DataFrame
 from contrail.session import path_exists
 
 
+# Instants keep microseconds and their UTC offset; nulls stay as JSON null.
+JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
 def _cols(key: str | Sequence[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
@@ -40,7 +44,7 @@ def write_jsonl(df: DataFrame, path: str, single_file: bool = False) -> None:
     per-route tables, never for row-level data.
     """
     out = df.repartition(1) if single_file else df
-    out.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    out.write.mode("overwrite").options(**JSON_OPTIONS).json(path)
 
 
 def append_new_rows(
