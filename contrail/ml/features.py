@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -113,22 +114,30 @@ def category_vocabulary(df: DataFrame, cols: Sequence[str] = CATEGORY_COLUMNS) -
 
 
 def indexer_from_vocabulary(vocabulary: DataFrame, cols: Sequence[str] = CATEGORY_COLUMNS,
-                            suffix: str = "_index") -> StringIndexerModel:
-    """A StringIndexerModel holding the vocabulary; unseen and null values take index n.
+                            suffix: str = "_index") -> PipelineModel:
+    """One StringIndexerModel per column holding its vocabulary, as one model.
 
+    Unseen and null values take index n, the column's number of known values.
     Only the distinct labels reach the driver, as with ``StringIndexer.fit``.
+    Each column gets its own single-column model: the multi-column
+    constructor pads shorter label lists to the longest one.
     """
     rows = vocabulary.select("column", "value", "index").collect()
     labels: dict[str, list[tuple[int, str]]] = {c: [] for c in cols}
     for r in rows:
         labels[r["column"]].append((r["index"], r["value"]))
-    arrays = [[v for _, v in sorted(labels[c])] for c in cols]
-    return StringIndexerModel.from_arrays_of_labels(
-        arrays, inputCols=list(cols), outputCols=[f"{c}{suffix}" for c in cols], handleInvalid="keep"
-    )
+    return PipelineModel(stages=[
+        StringIndexerModel.from_labels([v for _, v in sorted(labels[c])], inputCol=c, outputCol=f"{c}{suffix}",
+                                       handleInvalid="keep")
+        for c in cols
+    ])
+
+
+def vocabulary_sizes(indexer: PipelineModel) -> list[int]:
+    return [len(stage.labels) for stage in indexer.stages]
 
 
-def fit_category_indexer(df: DataFrame, cols: Sequence[str] = CATEGORY_COLUMNS) -> StringIndexerModel:
+def fit_category_indexer(df: DataFrame, cols: Sequence[str] = CATEGORY_COLUMNS) -> PipelineModel:
     return indexer_from_vocabulary(category_vocabulary(df, cols), cols)
 
 
@@ -142,7 +151,7 @@ def assemble_features(indexed: DataFrame, slots: Sequence[str] = FEATURE_SLOTS)
     return out.drop(*[c for c in set(slots) if c.endswith("_index")])
 
 
-def feature_vectors(features: DataFrame, indexer: StringIndexerModel) -> DataFrame:
+def feature_vectors(features: DataFrame, indexer: PipelineModel) -> DataFrame:
     """``FlightId, features, ArrDelayBucket`` for rows with DepDelay and Distance."""
     rows = features.where(F.col("DepDelay").isNotNull() & F.col("Distance").isNotNull()).withColumn("Route", route())
     assembled = assemble_features(indexer.transform(bucketize_delay(rows)))

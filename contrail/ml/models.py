@@ -24,14 +24,15 @@ from contrail.ml.features import (
     category_vocabulary,
     feature_assembler,
     indexer_from_vocabulary,
+    vocabulary_sizes,
 )
 
 LABEL = "ArrDelayBucket"
 
 
-def forest_max_bins(indexer) -> int:
+def forest_max_bins(indexer: PipelineModel) -> int:
     """Bins covering the largest category, plus the slot of unseen values."""
-    return max(32, max(len(labels) for labels in indexer.labelsArray) + 1)
+    return max(32, max(vocabulary_sizes(indexer)) + 1)
 
 
 def train_delay_classifier(train: DataFrame, seed: int = 42, num_trees: int = 20, max_depth: int = 5,
