@@ -165,12 +165,13 @@ def build_search_index(df: DataFrame, id_col: str | Column, fields: Sequence[str
         .agg(F.count(F.lit(1)).alias("copies"))
     )
     long_form = docs.unpivot(["doc_id", "copies"], list(fields), "field", "text").where(F.col("text").isNotNull())
-    toks = tokens("text")
+    with_tokens = long_form.select("field", "doc_id", "copies", tokens("text").alias("toks"))
+    toks = F.col("toks")
     counted = F.transform(
         F.array_distinct(toks),
         lambda t: F.struct(t.alias("term"), F.size(F.filter(toks, lambda x: x == t)).cast("long").alias("tf")),
     )
-    return long_form.select(
+    return with_tokens.select(
         "field", "doc_id", "copies", F.size(toks).alias("field_len"), F.explode(counted).alias("p")
     ).select("field", F.col("p.term").alias("term"), "doc_id", F.col("p.tf").alias("tf"), "field_len", "copies")
 

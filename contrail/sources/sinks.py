@@ -62,6 +62,9 @@ def append_new_rows(
     if path_exists(df.sparkSession, path):
         held = df.sparkSession.read.parquet(path).select(*cols)
         new = df.join(held, on=cols, how="left_anti")
+    if partition_by:
+        # One writer per partition value; adaptive execution splits a skewed value.
+        new = new.hint("rebalance", *_cols(partition_by))
     writer = new.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*_cols(partition_by))
@@ -71,7 +74,7 @@ def append_new_rows(
 def replace_partitions(df: DataFrame, path: str, partition_by: str | Sequence[str]) -> None:
     """Overwrite only the partitions of ``path`` that ``df`` has rows for."""
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *_cols(partition_by)).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*_cols(partition_by))
         .parquet(path)
