@@ -21,18 +21,27 @@ from contrail.ml.features import (
     CATEGORY_COLUMNS,
     FEATURE_SLOTS,
     bucketize_delay,
-    category_vocabulary,
     feature_assembler,
-    indexer_from_vocabulary,
     vocabulary_sizes,
 )
 
 LABEL = "ArrDelayBucket"
 
 
-def forest_max_bins(indexer: PipelineModel) -> int:
+def forest_max_bins(indexer) -> int:
     """Bins covering the largest category, plus the slot of unseen values."""
-    return max(32, max(vocabulary_sizes(indexer)) + 1)
+    if isinstance(indexer, PipelineModel):
+        sizes = vocabulary_sizes(indexer)
+    else:
+        sizes = [len(labels) for labels in indexer.labelsArray]
+    return max(32, max(sizes) + 1)
+
+
+def category_indexer(cols: Sequence[str] = CATEGORY_COLUMNS) -> StringIndexer:
+    """All category vocabularies in one fit: most frequent first, ties by text,
+    unseen and null values at index n.  Spark counts every column in one pass."""
+    return StringIndexer(inputCols=list(cols), outputCols=[f"{c}_index" for c in cols], handleInvalid="keep",
+                         stringOrderType="frequencyDesc")
 
 
 def train_delay_classifier(train: DataFrame, seed: int = 42, num_trees: int = 20, max_depth: int = 5,
@@ -41,8 +50,7 @@ def train_delay_classifier(train: DataFrame, seed: int = 42, num_trees: int = 20
 
     ``train`` holds accepted rows with ``Route`` and ``ArrDelayBucket``.
     """
-    vocabulary = category_vocabulary(train, cols)
-    indexer = indexer_from_vocabulary(vocabulary, cols)
+    indexer = category_indexer(cols).fit(train)
     forest = RandomForestClassifier(
         featuresCol="Features_vec", labelCol=LABEL, predictionCol="prediction", numTrees=num_trees,
         maxDepth=max_depth, impurity="gini", maxBins=forest_max_bins(indexer), maxMemoryInMB=1024, seed=seed,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from contrail.operators import lookups, registry, rollups, search
 from contrail.plans.common import publish, table
 from contrail.schemas import AIRCRAFT_FIELDS
-from contrail.session import workspace
+from contrail.session import ensure_parallelism, workspace
 from contrail.sources import write_jsonl
 from contrail.sources.sinks import JSON_OPTIONS
 
@@ -45,7 +45,7 @@ def manufacturer_chart_document(spark: SparkSession, data_dir: str) -> DataFrame
 
 def extract_aircraft_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aircraft records of every complete registry page, exported as JSON Lines."""
-    records = registry.extract_aircraft_records(table(spark, data_dir, "registry_pages"))
+    records = registry.extract_aircraft_records(ensure_parallelism(table(spark, data_dir, "registry_pages")))
     path = workspace(spark, data_dir, "exports", "aircraft_records")
     write_jsonl(records, path)
     return spark.read.schema(records.schema).options(**JSON_OPTIONS).json(path)
@@ -53,9 +53,9 @@ def extract_aircraft_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def registry_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tail's description from its latest complete registry page, published."""
-    records = registry.extract_aircraft_records(table(spark, data_dir, "registry_pages"))
+    records = registry.extract_aircraft_records(ensure_parallelism(table(spark, data_dir, "registry_pages")))
     described = registry.registry_descriptions(records)
-    return publish(spark, data_dir, "registry_descriptions", described, "TailNum")
+    return publish(spark, data_dir, "registry_descriptions", described, "TailNum", clustering="sorted")
 
 
 def airplane_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

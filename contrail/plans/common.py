@@ -20,8 +20,8 @@ def published_path(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def publish(spark: SparkSession, data_dir: str, name: str, df: DataFrame,
-            key: str | Sequence[str] | None = None) -> DataFrame:
+            key: str | Sequence[str] | None = None, clustering: str = "hash") -> DataFrame:
     """Publish ``df`` as table ``name`` (overwriting) and return it as read back."""
     path = published_path(spark, data_dir, name)
-    publish_table(df, path, key)
+    publish_table(df, path, key, clustering)
     return spark.read.parquet(path).select(*df.columns)

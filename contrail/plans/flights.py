@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from contrail.operators import lookups, rollups, search
 from contrail.plans.common import publish, published_path, table
-from contrail.session import workspace
+from contrail.session import ensure_parallelism, workspace
 from contrail.sources import write_jsonl
 
 
@@ -21,7 +21,7 @@ def publish_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
     skip almost everything through min/max statistics.
     """
     flights = table(spark, data_dir, "on_time")
-    return publish(spark, data_dir, "on_time", flights, ["Carrier", "FlightDate", "FlightNum"])
+    return publish(spark, data_dir, "on_time", flights, ["Carrier", "FlightDate", "FlightNum"], clustering="range")
 
 
 def monthly_flight_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ def carrier_tail_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def airplanes_per_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each carrier's sorted known tails and fleet count, published."""
     fleets = rollups.airplanes_per_carrier(table(spark, data_dir, "on_time"))
-    return publish(spark, data_dir, "airplanes_per_carrier", fleets, "Carrier")
+    return publish(spark, data_dir, "airplanes_per_carrier", fleets, "Carrier", clustering="sorted")
 
 
 def approx_fleet_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +98,7 @@ def route_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 def flights_per_airplane(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tail's ordered flight history, published keyed by TailNum."""
     histories = rollups.flights_per_airplane(table(spark, data_dir, "on_time"))
-    return publish(spark, data_dir, "flights_per_airplane", histories, "TailNum")
+    return publish(spark, data_dir, "flights_per_airplane", histories, "TailNum", clustering="sorted")
 
 
 def capped_airplane_histories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +121,7 @@ def route_day_flights(spark: SparkSession, data_dir: str, origin: str = "SFG", d
 
 def flight_term_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flight search index: postings per (field, term, FlightId), published by term."""
-    flights = table(spark, data_dir, "on_time")
+    flights = ensure_parallelism(table(spark, data_dir, "on_time"))
     postings = search.build_search_index(flights, "FlightId", search.FLIGHT_SEARCH_FIELDS)
     return publish(spark, data_dir, "flight_term_postings", postings, ["field", "term"])
 

@@ -7,6 +7,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from contrail.ml import models
 from contrail.operators import requests as rq
@@ -14,12 +15,12 @@ from contrail.operators import rollups
 from contrail.operators.lookups import attach_distance
 from contrail.plans import training
 from contrail.plans.common import publish, published_path, table
-from contrail.session import workspace
+from contrail.schemas import PREDICTION_TASK
+from contrail.session import ensure_parallelism, path_exists, workspace
 from contrail.sources import append_new_rows, replace_partitions
 from contrail.streaming.requests import publish_requests
 
-TASK_FIELDS = ("request_id", "task_day", "Carrier", "DayOfMonth", "DayOfWeek", "DayOfYear", "DepDelay", "Dest",
-               "Distance", "FlightDate", "FlightNum", "Origin", "Timestamp")
+TASK_FIELDS = tuple(f.name for f in PREDICTION_TASK.fields)
 ENRICHED_FIELDS = ("request_id",) + rq.ENRICHED_ORDER
 
 
@@ -52,10 +53,20 @@ def _queue_tasks(spark: SparkSession, data_dir: str) -> str:
     enriched = rq.enrich_requests(_requests(spark, data_dir, "batch"), _distances(spark, data_dir))
     tasks = enriched.withColumn("task_day", F.to_date("submitted_at")).select(*TASK_FIELDS)
     path = published_path(spark, data_dir, "prediction_tasks")
-    append_new_rows(tasks, path, "request_id", partition_by="task_day")
+    append_new_rows(tasks, path, ["request_id", "task_day"], partition_by="task_day")
     return path
 
 
+def tasks_of_day(spark: SparkSession, tasks_path: str, day: dt.date) -> DataFrame:
+    """The queued tasks of one day, read from that day's partition folder only."""
+    day_path = f"{tasks_path}/task_day={day.isoformat()}"
+    rest = [f for f in PREDICTION_TASK.fields if f.name != "task_day"]
+    if not path_exists(spark, day_path):
+        return spark.createDataFrame([], PREDICTION_TASK)
+    stored = spark.read.schema(StructType(rest)).parquet(day_path)
+    return stored.withColumn("task_day", F.lit(day)).select(*TASK_FIELDS)
+
+
 def append_prediction_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queue batch-form requests as tasks; returns the queued tasks of this input.
 
@@ -110,20 +121,23 @@ def score_prediction_tasks(spark: SparkSession, data_dir: str, day: dt.date = dt
     """Score one day's queued tasks and store the results, replacing that day's."""
     model = training.delay_classifier(spark, data_dir)
     tasks_path = _queue_tasks(spark, data_dir)
-    tasks = spark.read.parquet(tasks_path).where(F.col("task_day") == F.lit(day))
+    tasks = tasks_of_day(spark, tasks_path, day)
     usable = tasks.where(F.col("DepDelay").isNotNull() & F.col("Distance").isNotNull())
     scored = models.classify_delays(model, models.prepare_for_classifier(usable))
     results_path = published_path(spark, data_dir, "prediction_task_results")
     day_results = scored.select("request_id", "Route", "prediction", "task_day")
     replace_partitions(day_results, results_path, "task_day")
-    stored = spark.read.schema(day_results.schema).parquet(results_path).where(F.col("task_day") == F.lit(day))
-    return stored.select("request_id", "Route", "prediction")
+    day_path = f"{results_path}/task_day={day.isoformat()}"
+    if not path_exists(spark, day_path):
+        return day_results.select("request_id", "Route", "prediction").limit(0)
+    return spark.read.parquet(day_path).select("request_id", "Route", "prediction")
 
 
 def classify_request_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill: score every usable stored message in one batch run."""
     model = training.delay_classifier(spark, data_dir)
-    decoded = rq.usable_requests(rq.decode_request_messages(table(spark, data_dir, "request_messages")))
+    messages = ensure_parallelism(table(spark, data_dir, "request_messages"))
+    decoded = rq.usable_requests(rq.decode_request_messages(messages))
     scored = models.classify_delays(model, models.prepare_for_classifier(decoded))
     responses = scored.select("message_id", "UUID", "Route", "prediction")
     return publish(spark, data_dir, "request_message_backfill", responses, "message_id")

@@ -14,7 +14,7 @@ from contrail.operators import requests as rq
 from contrail.plans import training
 from contrail.plans.common import publish, table
 from contrail.schemas import STATUS_POLLS
-from contrail.session import ensure_utc, stream_checkpoint, workspace
+from contrail.session import ensure_utc, path_exists, stream_checkpoint, workspace
 from contrail.streaming import requests as stream_requests
 from contrail.streaming.requests import read_request_stream, write_stream
 
@@ -34,18 +34,25 @@ def _sink(spark: SparkSession, data_dir: str, name: str) -> str:
     return workspace(spark, data_dir, "streams", name)
 
 
+def _read_sink(spark: SparkSession, sink: str, stream: DataFrame) -> DataFrame:
+    """The committed rows of a file sink, with the stream's schema even when empty."""
+    if not path_exists(spark, sink):
+        return spark.createDataFrame([], stream.schema)
+    return spark.read.schema(stream.schema).parquet(sink).select(*stream.columns)
+
+
 def stream_decoded_requests(spark: SparkSession, data_dir: str, trigger: str = "available_now") -> DataFrame:
     """Decode the request topic continuously; rejects go to a side output."""
     decoded = rq.decode_request_messages(_messages(spark, data_dir))
     rejected = rq.rejected_request_messages(_messages(spark, data_dir))
+    sink = _sink(spark, data_dir, "decoded_requests")
+    side = _sink(spark, data_dir, "decoded_requests_rejected")
     queries = [
-        write_stream(decoded, _sink(spark, data_dir, "decoded_requests"),
-                     stream_checkpoint(spark, data_dir, "decoded_requests"), trigger),
-        write_stream(rejected, _sink(spark, data_dir, "decoded_requests_rejected"),
-                     stream_checkpoint(spark, data_dir, "decoded_requests_rejected"), trigger),
+        write_stream(decoded, sink, stream_checkpoint(spark, sink), trigger),
+        write_stream(rejected, side, stream_checkpoint(spark, side), trigger),
     ]
     _run(queries, trigger)
-    return spark.read.parquet(_sink(spark, data_dir, "decoded_requests")).select(*decoded.columns)
+    return _read_sink(spark, sink, decoded)
 
 
 def score_request_stream(spark: SparkSession, data_dir: str, trigger: str = "available_now") -> DataFrame:
@@ -57,14 +64,14 @@ def score_request_stream(spark: SparkSession, data_dir: str, trigger: str = "ava
     model = training.delay_classifier(spark, data_dir)
     responses = stream_requests.score_request_stream(model, _messages(spark, data_dir))
     rejected = rq.rejected_request_messages(_messages(spark, data_dir))
+    sink = _sink(spark, data_dir, "responses")
+    side = _sink(spark, data_dir, "responses_rejected")
     queries = [
-        write_stream(responses, _sink(spark, data_dir, "responses"),
-                     stream_checkpoint(spark, data_dir, "responses"), trigger),
-        write_stream(rejected, _sink(spark, data_dir, "responses_rejected"),
-                     stream_checkpoint(spark, data_dir, "responses_rejected"), trigger),
+        write_stream(responses, sink, stream_checkpoint(spark, sink), trigger),
+        write_stream(rejected, side, stream_checkpoint(spark, side), trigger),
     ]
     _run(queries, trigger)
-    return spark.read.parquet(_sink(spark, data_dir, "responses")).select(*responses.columns)
+    return _read_sink(spark, sink, responses)
 
 
 def stream_prediction_status(spark: SparkSession, data_dir: str, trigger: str = "available_now") -> DataFrame:
@@ -77,7 +84,6 @@ def stream_prediction_status(spark: SparkSession, data_dir: str, trigger: str =
                       lookups.latest_results(table(spark, data_dir, "prediction_results")), "UUID")
     polls = spark.readStream.schema(STATUS_POLLS).option("pathGlobFilter", "status_polls.parquet").parquet(data_dir)
     status = lookups.prediction_status_from_answers(polls, answers)
-    q = write_stream(status, _sink(spark, data_dir, "prediction_status"),
-                     stream_checkpoint(spark, data_dir, "prediction_status"), trigger)
-    _run([q], trigger)
-    return spark.read.parquet(_sink(spark, data_dir, "prediction_status")).select(*status.columns)
+    sink = _sink(spark, data_dir, "prediction_status")
+    _run([write_stream(status, sink, stream_checkpoint(spark, sink), trigger)], trigger)
+    return _read_sink(spark, sink, status)

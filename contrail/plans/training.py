@@ -16,7 +16,7 @@ from contrail.ml import features as feat
 from contrail.ml import models
 from contrail.operators import rollups
 from contrail.plans.common import publish, table
-from contrail.session import path_exists, workspace
+from contrail.session import ensure_parallelism, path_exists, workspace
 from contrail.sources import overwrite_table
 
 CLASSIFIER_SPLIT = {"train_fraction": 0.7, "seed": 7}
@@ -93,7 +93,7 @@ def train_delay_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = table(spark, data_dir, "delay_features")
     publish(spark, data_dir, "delay_features_null_audit", rollups.null_audit(raw))
     rows = classifier_rows(spark, data_dir, quarantine=True)
-    train = rows.where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
+    train = ensure_parallelism(rows.where(F.col("split") == "train")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = models.train_delay_classifier(train, seed=FOREST_SEED)
         train_rows = train.count()
@@ -145,7 +145,7 @@ def regression_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fit_regressor(spark: SparkSession, data_dir: str, name: str, text, numeric) -> DataFrame:
     rows = regression_rows(spark, data_dir)
-    train = rows.where(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
+    train = ensure_parallelism(rows.where(F.col("split") == "train")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = models.train_delay_regressor(train, text, numeric)
         train_rows = train.count()

@@ -80,6 +80,13 @@ PREDICTION_RESULTS = _schema(
     ("DayOfWeek", I), ("DayOfYear", I), ("Route", S), ("prediction", D), ("written_at", TS),
 )
 
+# A queued batch prediction task: the enriched request without its UUID.
+PREDICTION_TASK = _schema(
+    ("request_id", L), ("task_day", DT), ("Carrier", S), ("DayOfMonth", I), ("DayOfWeek", I), ("DayOfYear", I),
+    ("DepDelay", D), ("Dest", S), ("Distance", D), ("FlightDate", DT), ("FlightNum", S), ("Origin", S),
+    ("Timestamp", TS),
+)
+
 STATUS_POLLS = _schema(("poll_id", L), ("UUID", S), ("polled_at", TS))
 
 TABLES: dict[str, StructType] = {

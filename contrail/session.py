@@ -17,7 +17,7 @@ import hashlib
 import os
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WAREHOUSE_CONF = "contrail.warehouse"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -66,9 +66,27 @@ def checkpoint_root(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
-def stream_checkpoint(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Checkpoint location of one streaming query over one input folder."""
-    return "/".join([checkpoint_root(spark), "streams", dataset_tag(data_dir), name])
+def stream_checkpoint(spark: SparkSession, sink: str) -> str:
+    """Checkpoint location of the streaming query that writes ``sink``.
+
+    It is derived from the sink's path, so a checkpoint always belongs to the
+    output it records progress for: a new sink starts a new checkpoint.
+    """
+    name = re.sub(r"[^A-Za-z0-9_.-]", "_", sink.rstrip("/").split("/")[-1])
+    return "/".join([checkpoint_root(spark), "streams", f"{name}-{hashlib.sha1(sink.encode()).hexdigest()[:16]}"])
+
+
+def ensure_parallelism(df: DataFrame) -> DataFrame:
+    """Spread ``df`` over the cluster's cores when it has fewer partitions than that.
+
+    Inputs of real size already have many splits and pass through unchanged;
+    a small input stored as one Parquet row group otherwise runs its per-row
+    work (tokenising, parsing, model training and scoring) in one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -22,12 +22,23 @@ def _cols(key: str | Sequence[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
-def publish_table(df: DataFrame, path: str, key: str | Sequence[str] | None = None) -> None:
-    """Overwrite ``path`` with ``df``, clustered on ``key`` for lookups by key."""
+def publish_table(df: DataFrame, path: str, key: str | Sequence[str] | None = None,
+                  clustering: str = "hash") -> None:
+    """Overwrite ``path`` with ``df``, clustered on ``key`` for lookups by key.
+
+    ``clustering``: ``"hash"`` co-locates each key in one file and sorts the
+    files; ``"range"`` gives files disjoint key ranges, at the price of a
+    sampling pass that recomputes ``df``, so it suits plain scans; ``"sorted"``
+    only sorts, for results already partitioned on ``key`` by their aggregate.
+    """
     out = df
     if key:
         cols = _cols(key)
-        out = df.repartitionByRange(*cols).sortWithinPartitions(*cols)
+        if clustering == "range":
+            out = out.repartitionByRange(*cols)
+        elif clustering == "hash":
+            out = out.repartition(*cols)
+        out = out.sortWithinPartitions(*cols)
     out.write.mode("overwrite").parquet(path)
 
 

@@ -94,3 +94,12 @@ def test_request_delay_is_affine_in_dep_delay(spark, sf001):
     probe = spark.createDataFrame([{**base, "DepDelay": d} for d in (0.0, 10.0, 20.0)])
     p = [r.prediction for r in models.regress(model, probe, training.REQUEST_NUMERIC).orderBy("DepDelay").collect()]
     assert np.isclose(p[1] - p[0], p[2] - p[1])
+
+
+def test_fitted_indexer_equals_the_vocabulary(spark, sf001):
+    rows = models.training_rows(training.accepted_features(spark, sf001))
+    fitted = models.category_indexer().fit(rows)
+    vocab = feat.category_vocabulary(rows).collect()
+    for col, labels in zip(feat.CATEGORY_COLUMNS, fitted.labelsArray):
+        expected = [r.value for r in sorted((r for r in vocab if r.column == col), key=lambda r: r["index"])]
+        assert list(labels) == expected, col

@@ -50,7 +50,8 @@ def test_no_python_evaluation(tables):
         assert not any(node in p for node in PYTHON_NODES), name
 
 
-def test_lookup_filters_reach_the_parquet_scan(tables):
+def test_lookup_filters_reach_the_parquet_scan(spark, tables):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
     p = plan(lookups.find_flight(tables["on_time"], "ZX", dt.date(2016, 1, 2), "3438"))
     assert "EqualTo(Carrier,ZX)" in p and "EqualTo(FlightNum,3438)" in p and "EqualTo(FlightDate" in p
     day = plan(lookups.predictions_for_day(tables["prediction_results"], dt.date(2016, 1, 2)))
