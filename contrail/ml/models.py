@@ -114,15 +114,57 @@ def regress(model: PipelineModel, df: DataFrame, numeric_cols: Sequence[str]) ->
     return scored.drop(*[c for c in scored.columns if c.endswith("_idx") or c.endswith("_vec")], "features")
 
 
+def exact_median(df: DataFrame, column: str, accuracy: int = 10_000) -> float | None:
+    """Exact median of a numeric column (mean of the two middle values for an even count).
+
+    A distributed selection that never gathers the column into one task:
+    an approximate-quantile pass brackets the middle ranks, a second pass
+    counts the values below the bracket, and the middle values are picked
+    from inside the bracket with a bounded top-k (each task keeps at most the
+    bracket's share of rows).  If the bracket misses the middle ranks, it is
+    widened and the selection repeats, so the answer is always exact.
+    """
+    x = F.col(column)
+    values = df.select(x.cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
+    n = values.count()
+    if n == 0:
+        return None
+    lo_rank, hi_rank = (n - 1) // 2, n // 2
+    width = 2.0 / accuracy
+    while True:
+        q_lo, q_hi = max(0.0, 0.5 - width), min(1.0, 0.5 + width)
+        lo, hi = values.agg(F.percentile_approx("v", [q_lo, q_hi], accuracy)).first()[0]
+        if q_lo == 0.0:
+            lo = values.agg(F.min("v")).first()[0]
+        if q_hi == 1.0:
+            hi = values.agg(F.max("v")).first()[0]
+        below, inside = values.agg(
+            F.count_if(F.col("v") < lo), F.count_if((F.col("v") >= lo) & (F.col("v") <= hi))
+        ).first()
+        if below <= lo_rank and hi_rank < below + inside:
+            picked = (
+                values.where((F.col("v") >= lo) & (F.col("v") <= hi))
+                .orderBy("v").offset(lo_rank - below).limit(hi_rank - lo_rank + 1)
+                .collect()
+            )
+            return sum(r.v for r in picked) / len(picked)
+        width *= 4
+
+
 def regression_metrics(predictions: DataFrame, label: str = "label") -> DataFrame:
-    """``test_rows, median_abs_error, r2`` over scored rows with a label."""
+    """``test_rows, median_abs_error, r2`` over scored rows with a label.
+
+    The median is an exact distributed selection (``exact_median``); the
+    rest is one aggregate with SST taken as ``var_pop(label) * n``.
+    """
     err = F.col("prediction") - F.col(label)
     n = F.count(F.lit(1))
-    return predictions.agg(
+    scored = predictions.select(F.abs(err).alias("_abs_err"), err.alias("_err"), F.col(label))
+    median = exact_median(scored, "_abs_err")
+    return scored.agg(
         n.alias("test_rows"),
-        F.median(F.abs(err)).alias("median_abs_error"),
-        (F.lit(1.0) - F.sum(err * err) / (F.var_pop(label) * n)).alias("r2"),
-    )
+        (F.lit(1.0) - F.sum(F.col("_err") * F.col("_err")) / (F.var_pop(label) * n)).alias("r2"),
+    ).select("test_rows", F.lit(median).cast("double").alias("median_abs_error"), "r2")
 
 
 def save_model(model: PipelineModel, path: str) -> None:

@@ -39,8 +39,11 @@ def flights_by_month(flights: DataFrame) -> DataFrame:
 
 
 def monthly_series(monthly: DataFrame) -> DataFrame:
-    """The monthly rollup in calendar order (Year, then Month)."""
-    return monthly.orderBy("Year", "Month")
+    """The monthly rollup in calendar order (Year, then Month, nulls first) with
+    its 1-based ``position``.  The rollup has one row per month, so the
+    numbering runs over a calendar's worth of rows."""
+    order = [F.col("Year").asc_nulls_first(), F.col("Month").asc_nulls_first()]
+    return monthly.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int")).orderBy(*order)
 
 
 def flag_peak_months(monthly: DataFrame) -> DataFrame:

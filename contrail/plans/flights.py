@@ -30,6 +30,12 @@ def monthly_flight_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(spark, data_dir, "flights_by_month", monthly, ["Year", "Month"])
 
 
+def monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly flight counts in calendar order, numbered, as the chart pages them."""
+    monthly = rollups.flights_by_month(table(spark, data_dir, "on_time"))
+    return rollups.monthly_series(monthly).select("position", "Year", "Month", "total_flights")
+
+
 def peak_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly counts with ``is_peak`` marking every month at the maximum."""
     monthly = rollups.flights_by_month(table(spark, data_dir, "on_time"))

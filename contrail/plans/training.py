@@ -127,12 +127,17 @@ def classify_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_scored_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About 0.1% of scored rows (seed 18), the six earliest by scheduled departure."""
+    """About 0.1% of scored rows (seed 18), the six earliest by scheduled departure.
+
+    Scoring is a per-row projection that keeps rows and their order, so
+    sampling first picks the very rows a sample of the scored table would,
+    and only those are scored.
+    """
     model = delay_classifier(spark, data_dir)
     rows = models.training_rows(accepted_features(spark, data_dir))
-    scored = models.classify_delays(model, rows)
-    sample = scored.sample(withReplacement=False, fraction=0.001, seed=18)
-    return sample.orderBy("CRSDepTime", "FlightId").limit(6).select(
+    sample = rows.sample(withReplacement=False, fraction=0.001, seed=18)
+    scored = models.classify_delays(model, sample)
+    return scored.orderBy("CRSDepTime", "FlightId").limit(6).select(
         "FlightId", "CRSDepTime", "Carrier", "Origin", "Dest", "Route", "DepDelay", "ArrDelay", "ArrDelayBucket",
         "prediction",
     )

@@ -8,6 +8,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from contrail.ml import models
 from contrail.plans import aircraft, flights, requests, results, training
 from contrail.plans.common import published_path, table
 from contrail.session import workspace
@@ -97,10 +98,14 @@ def test_keyed_split_share(spark, sf001):
     assert set(counts) == {"train", "test"}
 
 
-def test_sample_spot_check_is_small_and_ordered(spark, sf001):
+def test_sample_spot_check_equals_sampling_the_scored_table(spark, sf001):
     rows = training.sample_scored_flights(spark, sf001).collect()
     assert len(rows) <= 6
     assert [r.CRSDepTime for r in rows] == sorted(r.CRSDepTime for r in rows)
+    model = training.delay_classifier(spark, sf001)
+    everything = models.classify_delays(model, models.training_rows(training.accepted_features(spark, sf001)))
+    brute = everything.sample(withReplacement=False, fraction=0.001, seed=18).orderBy("CRSDepTime", "FlightId").limit(6)
+    assert [(r.FlightId, r.prediction) for r in brute.collect()] == [(r.FlightId, r.prediction) for r in rows]
 
 
 def test_registry_export_round_trips(spark, fresh_warehouse, sf001):

@@ -103,3 +103,13 @@ def test_fitted_indexer_equals_the_vocabulary(spark, sf001):
     for col, labels in zip(feat.CATEGORY_COLUMNS, fitted.labelsArray):
         expected = [r.value for r in sorted((r for r in vocab if r.column == col), key=lambda r: r["index"])]
         assert list(labels) == expected, col
+
+
+def test_exact_median_matches_numpy_with_ties_and_even_counts(spark):
+    rng = np.random.default_rng(11)
+    for size in (1, 2, 7, 1000, 5001):
+        values = np.round(rng.normal(size=size) * 3, 1)
+        df = spark.createDataFrame([(float(v),) for v in values], "x double").repartition(4)
+        assert np.isclose(models.exact_median(df, "x", accuracy=100), np.median(values))
+    empty = spark.createDataFrame([], "x double")
+    assert models.exact_median(empty, "x") is None
