@@ -159,13 +159,16 @@ def build_search_index(df: DataFrame, id_col: str | Column, fields: Sequence[str
     shuffle is the one that folds identical documents together.
     """
     doc_id = F.col(id_col) if isinstance(id_col, str) else id_col
+    dates = [f for f in fields if _is_date_field(df, f)]
     docs = (
         df.select(doc_id.alias("doc_id"), *[F.col(f).cast("string").alias(f) for f in fields])
         .groupBy("doc_id", *fields)
         .agg(F.count(F.lit(1)).alias("copies"))
     )
     long_form = docs.unpivot(["doc_id", "copies"], list(fields), "field", "text").where(F.col("text").isNotNull())
-    with_tokens = long_form.select("field", "doc_id", "copies", tokens("text").alias("toks"))
+    field_tokens = F.when(F.col("field").isin(dates), F.array("text")).otherwise(tokens("text")) if dates \
+        else tokens("text")
+    with_tokens = long_form.select("field", "doc_id", "copies", field_tokens.alias("toks"))
     toks = F.col("toks")
     counted = F.transform(
         F.array_distinct(toks),
@@ -183,3 +186,58 @@ def row_digest(df: DataFrame, cols: Sequence[str]) -> Column:
 
 def date_criterion(value: dt.date | str) -> str:
     return value.isoformat() if isinstance(value, dt.date) else str(value)
+
+
+def field_statistics(df: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """``field, docs, total_len``: records with the field, and their summed token count."""
+    dates = [f for f in fields if _is_date_field(df, f)]
+    aggs = []
+    for f in fields:
+        present = F.col(f).isNotNull()
+        length = F.lit(1) if f in dates else F.size(tokens(F.col(f)))
+        aggs += [F.count_if(present).alias(f"docs_{f}"), F.sum(F.when(present, length)).alias(f"len_{f}")]
+    stacked = F.explode(F.array(*[
+        F.struct(F.lit(f).alias("field"), F.col(f"docs_{f}").alias("docs"),
+                 F.coalesce(F.col(f"len_{f}"), F.lit(0)).cast("long").alias("total_len"))
+        for f in fields
+    ]))
+    return df.agg(*aggs).select(stacked.alias("s")).select("s.field", "s.docs", "s.total_len")
+
+
+def indexed_search(postings: DataFrame, stats: DataFrame, docs: DataFrame, doc_id: Column,
+                   criteria: Mapping[str, object] | None, order: Sequence[Column], start: int,
+                   size: int) -> DataFrame:
+    """The search of ``search`` answered from a postings index.
+
+    Only the postings of the query's own (field, term) pairs are read, an
+    ``IN`` filter that reaches the index scan, which is sorted by (field,
+    term).  Term and field statistics are bounded by the query's terms and
+    fields.  Per document, the BM25 weights are summed and the matched
+    criteria counted; the matching documents are then joined back to
+    ``docs`` for display, every copy of a document included.
+    """
+    active = _active(criteria)
+    if not active:
+        return paginate(docs.withColumn("score", F.lit(0.0)), order, start, size)
+    wanted = None
+    date_fields = [f for f, v in active.items() if _is_date_field(docs, f)]
+    for field, value in active.items():
+        terms = [date_criterion(value)] if field in date_fields else query_tokens(str(value))
+        cond = (F.col("field") == field) & F.col("term").isin(terms)
+        wanted = cond if wanted is None else wanted | cond
+    hits = postings.where(wanted)
+    term_docs = hits.groupBy("field", "term").agg(F.sum("copies").alias("with_term"))
+    weighted = hits.join(term_docs, ["field", "term"]).join(stats, "field")
+    avglen = F.col("total_len") / F.col("docs")
+    idf = F.log(F.lit(1.0) + (F.col("docs") - F.col("with_term") + F.lit(0.5)) / (F.col("with_term") + F.lit(0.5)))
+    bm25 = idf * F.col("tf") * F.lit(K1 + 1.0) / (
+        F.col("tf") + F.lit(K1) * (F.lit(1.0 - B) + F.lit(B) * F.col("field_len") / avglen))
+    weight = F.when(F.col("field").isin(date_fields), F.lit(1.0)).otherwise(bm25) if date_fields else bm25
+    per_doc = (
+        weighted.groupBy("doc_id")
+        .agg(F.sum(weight).alias("score"), F.count_distinct("field").alias("_matched"))
+        .where(F.col("_matched") == len(active))
+        .drop("_matched")
+    )
+    matched = docs.withColumn("doc_id", doc_id).join(per_doc, "doc_id").drop("doc_id")
+    return paginate(matched, order, start, size)

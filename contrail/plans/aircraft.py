@@ -4,11 +4,12 @@ airline pages, the manufacturer chart and the airplane search."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from contrail.operators import lookups, registry, rollups, search
-from contrail.plans.common import publish, table
+from contrail.plans.common import publish, published_path, table
 from contrail.schemas import AIRCRAFT_FIELDS
-from contrail.session import ensure_parallelism, workspace
+from contrail.session import ensure_parallelism, path_exists, workspace
 from contrail.sources import write_jsonl
 from contrail.sources.sinks import JSON_OPTIONS
 
@@ -91,11 +92,29 @@ def airplane_term_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     document; identical records share it and are counted in ``copies``.
     """
     aircraft = table(spark, data_dir, "aircraft")
+    publish(spark, data_dir, "airplane_term_statistics",
+            search.field_statistics(aircraft, search.AIRPLANE_SEARCH_FIELDS))
     postings = search.build_search_index(aircraft, search.row_digest(aircraft, AIRCRAFT_FIELDS),
                                          search.AIRPLANE_SEARCH_FIELDS)
     return publish(spark, data_dir, "airplane_term_postings", postings, ["field", "term"])
 
 
+def search_airplanes_indexed(spark: SparkSession, data_dir: str, criteria: dict | None = None, start: int = 0,
+                             size: int = 5) -> DataFrame:
+    """``search_airplanes`` answered from the published term index of this input."""
+    criteria = criteria if criteria is not None else {"Owner": "sundial airlines", "Manufacturer": "aviora"}
+    postings_path = published_path(spark, data_dir, "airplane_term_postings")
+    stats_path = published_path(spark, data_dir, "airplane_term_statistics")
+    if not (path_exists(spark, postings_path) and path_exists(spark, stats_path)):
+        airplane_term_postings(spark, data_dir)
+    aircraft = table(spark, data_dir, "aircraft")
+    order = [F.col("score").desc(), F.col("TailNum").asc(), F.col("Owner").asc(), F.col("SerialNumber").asc()]
+    page = search.indexed_search(spark.read.parquet(postings_path), spark.read.parquet(stats_path), aircraft,
+                                 search.row_digest(aircraft, AIRCRAFT_FIELDS), criteria, order, start, size)
+    return page.select("position", "total", "score", "TailNum", "Owner", "OwnerState", "Manufacturer", "Model",
+                       "ManufacturerYear", "SerialNumber", "EngineManufacturer", "EngineModel")
+
+
 def search_airplanes(spark: SparkSession, data_dir: str, criteria: dict | None = None, start: int = 0,
                      size: int = 5) -> DataFrame:
     """Airplane search by relevance: the best page of five with the total."""

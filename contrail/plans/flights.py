@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from contrail.operators import lookups, rollups, search
 from contrail.plans.common import publish, published_path, table
-from contrail.session import ensure_parallelism, workspace
+from contrail.session import ensure_parallelism, path_exists, workspace
 from contrail.sources import write_jsonl
 
 
@@ -126,12 +126,33 @@ def route_day_flights(spark: SparkSession, data_dir: str, origin: str = "SFG", d
 
 
 def flight_term_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flight search index: postings per (field, term, FlightId), published by term."""
+    """The flight search index: postings per (field, term, FlightId), published by
+    term, beside the per-field statistics that BM25 needs."""
     flights = ensure_parallelism(table(spark, data_dir, "on_time"))
+    publish(spark, data_dir, "flight_term_statistics", search.field_statistics(flights, search.FLIGHT_SEARCH_FIELDS))
     postings = search.build_search_index(flights, "FlightId", search.FLIGHT_SEARCH_FIELDS)
     return publish(spark, data_dir, "flight_term_postings", postings, ["field", "term"])
 
 
+def _flight_index(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    postings_path = published_path(spark, data_dir, "flight_term_postings")
+    stats_path = published_path(spark, data_dir, "flight_term_statistics")
+    if not (path_exists(spark, postings_path) and path_exists(spark, stats_path)):
+        flight_term_postings(spark, data_dir)
+    return spark.read.parquet(postings_path), spark.read.parquet(stats_path)
+
+
+def search_flights_indexed(spark: SparkSession, data_dir: str, criteria: dict | None = None, start: int = 0,
+                           size: int = 15) -> DataFrame:
+    """``search_flights`` answered from the published term index of this input."""
+    criteria = criteria if criteria is not None else {"Origin": "sfg", "Carrier": "ZX", "FlightNum": "3438"}
+    postings, stats = _flight_index(spark, data_dir)
+    order = [F.col("FlightDate").asc(), F.col("score").desc(), F.col("FlightId").asc()]
+    docs = table(spark, data_dir, "on_time").select(*search.FLIGHT_SEARCH_FIELDS, "FlightId", "DepTime")
+    page = search.indexed_search(postings, stats, docs, F.col("FlightId"), criteria, order, start, size)
+    return page.select(*FLIGHT_RESULT_FIELDS, "TailNum")
+
+
 FLIGHT_RESULT_FIELDS = ("position", "total", "score", "FlightId", "Carrier", "FlightDate", "FlightNum", "Origin",
                         "Dest")
 

@@ -6,6 +6,7 @@ import math
 from collections import Counter
 
 import regex
+from pyspark.sql import functions as F
 
 from contrail import schemas
 from contrail.operators import search
@@ -94,3 +95,27 @@ def test_postings_count_terms_and_copies(spark):
     postings = search.build_search_index(df, search.row_digest(df, schemas.AIRCRAFT_FIELDS), ["Owner"]).collect()
     sundial = [p for p in postings if p.term == "sundial"]
     assert sorted((p.tf, p.field_len, p.copies) for p in sundial) == [(1, 2, 2), (1, 3, 1), (2, 3, 1)]
+
+
+def test_index_search_equals_scan_search(spark):
+    import datetime as dt
+
+    from tests.frames import flights, leg
+
+    rows = [leg(f"N{i % 7}", num=str(i % 11), day=dt.date(2016, 1, 1 + i % 3), carrier=["ZX", "AA", "zx"][i % 3],
+                origin=["SFG", "EAW", "SFG X"][i % 3], dest="EAW", FlightId=i, DepTime=900 + i) for i in range(60)]
+    rows += [dict(rows[4])]  # a repeated record keeps its FlightId
+    df = flights(spark, rows)
+    postings = search.build_search_index(df, "FlightId", search.FLIGHT_SEARCH_FIELDS)
+    stats = search.field_statistics(df, search.FLIGHT_SEARCH_FIELDS)
+    order = [F.col("FlightDate").asc(), F.col("score").desc(), F.col("FlightId").asc()]
+    for criteria in ({"Origin": "sfg", "Carrier": "ZX"}, {"Dest": "eaw", "FlightDate": dt.date(2016, 1, 2)},
+                     {"TailNum": "n3", "FlightNum": "3"}, {}):
+        scan = search.search(df, criteria, order, 0, 100).collect()
+        indexed = search.indexed_search(postings, stats, df, F.col("FlightId"), criteria, order, 0,
+                                        100).collect()
+        scan.sort(key=lambda r: r.position)
+        indexed.sort(key=lambda r: r.position)
+        assert [(r.position, r.total, r.FlightId) for r in scan] == [(r.position, r.total, r.FlightId) for r in indexed]
+        for a, b in zip(scan, indexed):
+            assert math.isclose(a.score, b.score, rel_tol=1e-9, abs_tol=1e-12)
