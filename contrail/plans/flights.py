@@ -101,6 +101,19 @@ def route_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(spark, data_dir, "origin_dest_distances", distances, ["Origin", "Dest"])
 
 
+def route_distance_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published route distances of this input, published first if absent.
+
+    Request enrichment looks distances up here instead of aggregating the
+    whole flight table for every batch of requests; rerun ``route_distances``
+    when new flights arrive.
+    """
+    path = published_path(spark, data_dir, "origin_dest_distances")
+    if not path_exists(spark, path):
+        route_distances(spark, data_dir)
+    return spark.read.parquet(path).select("Origin", "Dest", "Distance")
+
+
 def flights_per_airplane(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tail's ordered flight history, published keyed by TailNum."""
     histories = rollups.flights_per_airplane(table(spark, data_dir, "on_time"))

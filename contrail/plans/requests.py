@@ -11,9 +11,9 @@ from pyspark.sql.types import StructType
 
 from contrail.ml import models
 from contrail.operators import requests as rq
-from contrail.operators import rollups
 from contrail.operators.lookups import attach_distance
 from contrail.plans import training
+from contrail.plans.flights import route_distance_table
 from contrail.plans.common import publish, published_path, table
 from contrail.schemas import PREDICTION_TASK
 from contrail.session import ensure_parallelism, path_exists, workspace
@@ -25,7 +25,7 @@ ENRICHED_FIELDS = ("request_id",) + rq.ENRICHED_ORDER
 
 
 def _distances(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rollups.route_distances(table(spark, data_dir, "on_time"))
+    return route_distance_table(spark, data_dir)
 
 
 def _requests(spark: SparkSession, data_dir: str, form: str | None = None) -> DataFrame:
@@ -88,10 +88,19 @@ def publish_request_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     append_new_rows(enriched.select(*ENRICHED_FIELDS), stamped_path, "request_id")
     stamped = spark.read.parquet(stamped_path)
     messages = rq.request_message_values(stamped)
-    publish_requests(messages, workspace(spark, data_dir, "topics", "flight_delay_classification_request"))
+    records = messages.join(stamped.select("request_id", "Timestamp"), "request_id").select(
+        F.col("request_id").alias("message_id"), F.lit(0).alias("topic_partition"),
+        F.col("Timestamp").alias("received_at"), "value",
+    )
+    publish_requests(records, request_topic_path(spark, data_dir))
     return messages
 
 
+def request_topic_path(spark: SparkSession, data_dir: str) -> str:
+    """The folder standing in for the request topic of this input."""
+    return workspace(spark, data_dir, "topics", "flight_delay_classification_request")
+
+
 def decode_request_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return rq.decode_request_messages(table(spark, data_dir, "request_messages"))
 

@@ -26,19 +26,22 @@ RESPONSE_FIELDS = ("message_id", "UUID", "Carrier", "DayOfMonth", "DayOfWeek", "
                    "Distance", "FlightDate", "FlightNum", "Origin", "Timestamp", "Route", "prediction")
 
 
-def publish_requests(messages: DataFrame, target: str, format: str = "text",
+def publish_requests(messages: DataFrame, target: str, format: str = "parquet",
                      options: Mapping[str, str] | None = None) -> None:
-    """Send each message ``value`` unkeyed to the topic.
+    """Send each message unkeyed to the topic.
 
-    ``format="kafka"`` appends to a Kafka topic (``options`` name the brokers
-    and topic); any file format writes the topic folder, replacing it.
+    ``messages`` holds ``message_id, topic_partition, received_at, value``.
+    ``format="kafka"`` appends the ``value`` of each to a Kafka topic
+    (``options`` name the brokers and topic; Kafka assigns offsets and
+    times).  A file format writes the topic folder as message records that
+    ``read_request_stream`` consumes, replacing the previous set.
     """
-    values = messages.select("value")
-    writer = values.write.options(**(options or {}))
+    writer_options = options or {}
     if format == "kafka":
-        writer.format("kafka").save()
+        messages.select("value").write.options(**writer_options).format("kafka").save()
     else:
-        writer.mode("overwrite").format(format).save(target)
+        records = messages.select(*[f.name for f in REQUEST_MESSAGES.fields])
+        records.write.options(**writer_options).mode("overwrite").format(format).save(target)
 
 
 def read_request_stream(spark: SparkSession, source: str, format: str = "parquet",

@@ -7,6 +7,7 @@ import json
 import os
 import tempfile
 
+from pyspark.sql import functions as F
 from contrail import schemas
 from contrail.operators import requests as rq
 from contrail.plans import requests as request_jobs
@@ -73,3 +74,19 @@ def test_decoded_stream_and_status_stream_match_batch(spark, sf001):
 def test_usable_requests_need_both_numbers(spark):
     df = spark.createDataFrame([(1.0, None), (None, 1.0), (1.0, 1.0)], "DepDelay double, Distance double")
     assert rq.usable_requests(df).count() == 1
+
+
+def test_published_requests_are_scored_by_the_stream(spark, fresh_warehouse, sf001, scratch):
+    published = request_jobs.publish_request_messages(spark, sf001)
+    topic = request_jobs.request_topic_path(spark, sf001)
+    model = training.delay_classifier(spark, sf001)
+    base = tempfile.mkdtemp(prefix="loop-", dir=scratch)
+    sink, ckpt = os.path.join(base, "sink"), os.path.join(base, "ckpt")
+    scored = score_request_stream(model, read_request_stream(spark, topic))
+    write_stream(scored, sink, ckpt, trigger="available_now").awaitTermination()
+    responses = spark.read.parquet(sink)
+    usable = published.where(F.get_json_object("value", "$.DepDelay").isNotNull()
+                             & F.get_json_object("value", "$.Distance").isNotNull())
+    assert responses.count() == usable.count()
+    assert {r.message_id for r in responses.select("message_id").collect()} == \
+        {r.request_id for r in usable.select("request_id").collect()}
