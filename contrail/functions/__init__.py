@@ -9,12 +9,15 @@ from contrail.functions.columns import (
     html_text,
     iso_utc_date,
     iso_utc_timestamp,
+    parse_iso_times,
     route,
     strict_decimal,
     strict_int,
     tokens,
     trimmed,
     with_date_parts,
+    with_delay_label,
+    with_epoch_seconds,
     with_route,
 )
 
@@ -27,11 +30,14 @@ __all__ = [
     "html_text",
     "iso_utc_date",
     "iso_utc_timestamp",
+    "parse_iso_times",
     "route",
     "strict_decimal",
     "strict_int",
     "tokens",
     "trimmed",
     "with_date_parts",
+    "with_delay_label",
+    "with_epoch_seconds",
     "with_route",
 ]

@@ -92,6 +92,27 @@ def with_date_parts(df: DataFrame, date_col: str = "FlightDate", monday: int = 1
     )
 
 
+def parse_iso_times(df: DataFrame, cols, dates=()) -> DataFrame:
+    """Replace ISO-8601 text columns by instants (``cols``) or UTC dates (``dates``)."""
+    for c in cols:
+        df = df.withColumn(c, iso_utc_timestamp(c))
+    for c in dates:
+        df = df.withColumn(c, iso_utc_date(c))
+    return df
+
+
+def with_epoch_seconds(df: DataFrame, cols=("CRSArrTime", "CRSDepTime")) -> DataFrame:
+    """Replace time columns by whole Unix seconds."""
+    for c in cols:
+        df = df.withColumn(c, epoch_seconds(c))
+    return df
+
+
+def with_delay_label(df: DataFrame, prediction_col: str = "prediction", label_col: str = "label") -> DataFrame:
+    """Add the delay class text of ``prediction_col``."""
+    return df.withColumn(label_col, delay_label(prediction_col))
+
+
 def epoch_seconds(c: ColumnOrName) -> Column:
     """Whole seconds since 1970-01-01 00:00 UTC."""
     return F.unix_seconds(_col(c).cast("timestamp"))

@@ -95,6 +95,24 @@ def keyed_split(df: DataFrame, key: str = "FlightId", train_fraction: float = 0.
     return df.withColumn(split_col, F.when(bucket < cut, F.lit("train")).otherwise(F.lit("test")))
 
 
+def train_test_split(df: DataFrame, weights=(0.7, 0.3), seed: int = 0,
+                     key: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """(train, test).  With ``key`` the side is a function of the key and seed
+    (stable under any partitioning); without it, Spark's ``randomSplit``."""
+    if key is None:
+        train, test = df.randomSplit(list(weights), seed=seed)
+        return train, test
+    marked = keyed_split(df, key, weights[0] / sum(weights), seed, "_side")
+    return (marked.where(F.col("_side") == "train").drop("_side"),
+            marked.where(F.col("_side") == "test").drop("_side"))
+
+
+def index_categories(df: DataFrame, cols: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
+    """Add ``<col>_index`` for each category column, most frequent value first."""
+    source = df if "Route" not in cols or "Route" in df.columns else df.withColumn("Route", route())
+    return fit_category_indexer(source, cols).transform(source)
+
+
 def category_vocabulary(df: DataFrame, cols: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
     """``column, value, frequency, index``: each column's values, most frequent first.
 

@@ -80,6 +80,24 @@ def classification_metrics(predictions: DataFrame, label: str = LABEL) -> DataFr
     ).select("test_rows", "accuracy", (majority / F.col("test_rows")).alias("majority_share"))
 
 
+def classification_accuracy(predictions: DataFrame, label: str = LABEL) -> DataFrame:
+    """One row: the share of rows whose ``prediction`` equals the label."""
+    return predictions.agg(F.avg((F.col("prediction") == F.col(label)).cast("double")).alias("accuracy"))
+
+
+def score_prediction_tasks(model: PipelineModel, tasks: DataFrame, day) -> DataFrame:
+    """Score the tasks of one UTC day that carry DepDelay and a route Distance."""
+    of_day = tasks.where(F.col("task_day") == F.lit(day).cast("date"))
+    usable = of_day.where(F.col("DepDelay").isNotNull() & F.col("Distance").isNotNull())
+    return classify_delays(model, prepare_for_classifier(usable))
+
+
+def sample_predictions(df: DataFrame, fraction: float = 0.001, seed: int = 18, n: int = 6,
+                       order=("CRSDepTime",)) -> DataFrame:
+    """A sample without replacement, showing its first ``n`` rows by ``order``."""
+    return df.sample(withReplacement=False, fraction=fraction, seed=seed).orderBy(*order).limit(n)
+
+
 def training_rows(accepted: DataFrame) -> DataFrame:
     """Accepted export rows with Route and the delay class label."""
     return bucketize_delay(prepare_for_classifier(accepted))
@@ -151,6 +169,11 @@ def exact_median(df: DataFrame, column: str, accuracy: int = 10_000) -> float |
         width *= 4
 
 
+def regress_delays(model: PipelineModel, requests: DataFrame, numeric_cols: Sequence[str]) -> DataFrame:
+    """Add ``Delay``, the predicted arrival delay in minutes."""
+    return regress(model, requests, numeric_cols).withColumnRenamed("prediction", "Delay")
+
+
 def regression_metrics(predictions: DataFrame, label: str = "label") -> DataFrame:
     """``test_rows, median_abs_error, r2`` over scored rows with a label.
 

@@ -14,7 +14,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from contrail.functions import iso_utc_date, iso_utc_timestamp, route, strict_decimal, strict_int, with_date_parts
 from contrail.functions.columns import iso_date
 from contrail.operators.lookups import attach_distance
-from contrail.schemas import REQUEST_FIELDS
+from contrail.schemas import PREDICTION_TASK, REQUEST_FIELDS
+from contrail.sources import append_new_rows
 
 ENRICHED_ORDER = (
     "Carrier", "DayOfMonth", "DayOfWeek", "DayOfYear", "DepDelay", "Dest", "Distance", "FlightDate",
@@ -55,9 +56,23 @@ def enrich_requests(raw: DataFrame, distances: DataFrame, stamp: bool = True) ->
     """
     typed = with_date_parts(coerce_requests(distinct_requests(raw)))
     enriched = attach_distance(typed, distances)
-    if stamp:
-        enriched = enriched.withColumn("Timestamp", F.current_timestamp()).withColumn("UUID", F.uuid())
-    return enriched
+    return stamp_requests(enriched) if stamp else enriched
+
+
+def stamp_requests(df: DataFrame) -> DataFrame:
+    """Give each request the current Timestamp and a fresh random UUID.
+
+    Both change on every evaluation; store the stamped rows before anything
+    that may be replayed (a topic, a task queue) reads them.
+    """
+    return df.withColumn("Timestamp", F.current_timestamp()).withColumn("UUID", F.uuid())
+
+
+def append_prediction_tasks(requests: DataFrame, path: str) -> None:
+    """Queue enriched requests as tasks in the table at ``path``, partitioned by
+    the UTC day of submission; requests already queued are not added again."""
+    tasks = requests.withColumn("task_day", F.to_date("submitted_at")).select(*[f.name for f in PREDICTION_TASK.fields])
+    append_new_rows(tasks, path, ["request_id", "task_day"], partition_by="task_day")
 
 
 def request_message_values(enriched: DataFrame) -> DataFrame:

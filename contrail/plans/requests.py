@@ -51,9 +51,8 @@ def attach_route_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 def _queue_tasks(spark: SparkSession, data_dir: str) -> str:
     """Append the batch-form requests not queued yet to the day-partitioned task table."""
     enriched = rq.enrich_requests(_requests(spark, data_dir, "batch"), _distances(spark, data_dir))
-    tasks = enriched.withColumn("task_day", F.to_date("submitted_at")).select(*TASK_FIELDS)
     path = published_path(spark, data_dir, "prediction_tasks")
-    append_new_rows(tasks, path, ["request_id", "task_day"], partition_by="task_day")
+    rq.append_prediction_tasks(enriched, path)
     return path
 
 
@@ -122,17 +121,14 @@ def regress_requests(spark: SparkSession, data_dir: str) -> DataFrame:
                                   stamp=False)
     usable = enriched.where(F.col("DepDelay").isNotNull() & F.col("FlightDate").isNotNull()
                             & F.col("Distance").isNotNull())
-    scored = models.regress(model, usable, training.REQUEST_NUMERIC)
-    return scored.select("request_id", F.col("prediction").alias("Delay"))
+    return models.regress_delays(model, usable, training.REQUEST_NUMERIC).select("request_id", "Delay")
 
 
 def score_prediction_tasks(spark: SparkSession, data_dir: str, day: dt.date = dt.date(2016, 1, 2)) -> DataFrame:
     """Score one day's queued tasks and store the results, replacing that day's."""
     model = training.delay_classifier(spark, data_dir)
     tasks_path = _queue_tasks(spark, data_dir)
-    tasks = tasks_of_day(spark, tasks_path, day)
-    usable = tasks.where(F.col("DepDelay").isNotNull() & F.col("Distance").isNotNull())
-    scored = models.classify_delays(model, models.prepare_for_classifier(usable))
+    scored = models.score_prediction_tasks(model, tasks_of_day(spark, tasks_path, day), day)
     results_path = published_path(spark, data_dir, "prediction_task_results")
     day_results = scored.select("request_id", "Route", "prediction", "task_day")
     replace_partitions(day_results, results_path, "task_day")

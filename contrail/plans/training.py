@@ -135,9 +135,9 @@ def sample_scored_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     model = delay_classifier(spark, data_dir)
     rows = models.training_rows(accepted_features(spark, data_dir))
-    sample = rows.sample(withReplacement=False, fraction=0.001, seed=18)
+    sample = models.sample_predictions(rows, fraction=0.001, seed=18, n=6, order=("CRSDepTime", "FlightId"))
     scored = models.classify_delays(model, sample)
-    return scored.orderBy("CRSDepTime", "FlightId").limit(6).select(
+    return scored.orderBy("CRSDepTime", "FlightId").select(
         "FlightId", "CRSDepTime", "Carrier", "Origin", "Dest", "Route", "DepDelay", "ArrDelay", "ArrDelayBucket",
         "prediction",
     )

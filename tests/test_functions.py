@@ -88,3 +88,12 @@ def test_functions_stay_in_the_jvm(spark):
     df = one_col(spark, ["1"]).select(strict_int("v"), strict_decimal("v"), tokens("v"), iso_utc_date("v"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_frame_wrappers(spark):
+    from contrail.functions import parse_iso_times, with_delay_label, with_epoch_seconds
+
+    df = spark.createDataFrame([("2015-12-30T16:00:00.000-08:00", "1970-01-01T00:00:10Z", 3.0)],
+                               "d string, t string, prediction double")
+    r = with_delay_label(with_epoch_seconds(parse_iso_times(df, ["t"], dates=["d"]), ["t"])).first()
+    assert (r.d, r.t, r.label) == (dt.date(2015, 12, 31), 10, "Very Late (30+ Minutes Late)")

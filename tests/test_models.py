@@ -113,3 +113,14 @@ def test_exact_median_matches_numpy_with_ties_and_even_counts(spark):
         assert np.isclose(models.exact_median(df, "x", accuracy=100), np.median(values))
     empty = spark.createDataFrame([], "x double")
     assert models.exact_median(empty, "x") is None
+
+
+def test_split_wrappers_partition_the_rows(spark):
+    df = spark.range(0, 2000).withColumnRenamed("id", "FlightId")
+    for key in ("FlightId", None):
+        train, test = feat.train_test_split(df, (0.9, 0.1), seed=43, key=key)
+        a, b = {r.FlightId for r in train.collect()}, {r.FlightId for r in test.collect()}
+        assert not a & b and len(a | b) == 2000 and 0.85 < len(a) / 2000 < 0.95
+    indexed = feat.index_categories(spark.createDataFrame([("A", "B")], "Origin string, Dest string"),
+                                    ["Origin", "Dest", "Route"])
+    assert indexed.first().Route_index == 0.0

@@ -89,3 +89,8 @@ def test_unseen_categories_in_column_order(spark):
     training = spark.createDataFrame([("ZX", "A", "B")], "Carrier string, Origin string, Dest string")
     got = {r.request_id: r.unseen for r in rq.unseen_request_categories(raw_requests(spark), training).collect()}
     assert got == {2: ["Carrier", "Dest", "Route"], 3: ["Carrier", "Origin", "Dest", "Route"]}
+
+
+def test_stamps_are_fresh_ids(spark):
+    stamped = rq.stamp_requests(spark.range(0, 50)).collect()
+    assert len({r.UUID for r in stamped}) == 50 and all(r.Timestamp is not None for r in stamped)
