@@ -152,24 +152,39 @@ def usable_requests(decoded: DataFrame) -> DataFrame:
 
 def unseen_request_categories(requests: DataFrame, training: DataFrame) -> DataFrame:
     """``request_id, unseen``: the columns (Carrier, Origin, Dest, Route, in that
-    order) whose request value never occurs in ``training``; null counts as unseen.
+    order) whose request value never occurs in ``training``; null counts as unseen."""
+    vocab = training_vocabulary(training)
+    return unseen_against_vocabulary(requests, vocab)
+
+
+UNSEEN_COLUMNS = ("Carrier", "Origin", "Dest", "Route")
+
+
+def training_vocabulary(training: DataFrame) -> DataFrame:
+    """``column, value``: the distinct non-null Carrier, Origin, Dest and Route values."""
+    return _stack(training.select("Origin", "Dest", "Carrier"), []).where(F.col("value").isNotNull()) \
+        .select("column", "value").distinct()
+
+
+def _stack(df: DataFrame, key: list[str]) -> DataFrame:
+    with_route = df.withColumn("Route", route())
+    stacked = F.explode(F.array(*[
+        F.struct(F.lit(i).alias("ord"), F.lit(c).alias("column"), F.col(c).alias("value"))
+        for i, c in enumerate(UNSEEN_COLUMNS)
+    ]))
+    return with_route.select(*key, stacked.alias("p")).select(*key, "p.ord", "p.column", "p.value")
+
+
+def unseen_against_vocabulary(requests: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The unseen check against a stored ``column, value`` vocabulary.
 
     The four vocabularies are one table of (column, value) pairs, so the
     check is one join and one aggregate, not one join per column.
     """
-    cols = ("Carrier", "Origin", "Dest", "Route")
-    def pairs(df: DataFrame, key: list[str]) -> DataFrame:
-        with_route = df.withColumn("Route", route())
-        stacked = F.explode(F.array(*[
-            F.struct(F.lit(i).alias("ord"), F.lit(c).alias("column"), F.col(c).alias("value"))
-            for i, c in enumerate(cols)
-        ]))
-        return with_route.select(*key, stacked.alias("p")).select(*key, "p.ord", "p.column", "p.value")
-
-    vocab = pairs(training.select("Origin", "Dest", "Carrier"), []).where(F.col("value").isNotNull()) \
-        .select("column", "value").distinct().withColumn("_seen", F.lit(True))
-    asked = pairs(distinct_requests(requests).select("request_id", "Carrier", "Origin", "Dest"), ["request_id"])
-    flagged = asked.join(vocab, ["column", "value"], "left").where(F.col("_seen").isNull())
+    seen = vocabulary.where(F.col("column").isin(list(UNSEEN_COLUMNS))).select("column", "value") \
+        .withColumn("_seen", F.lit(True))
+    asked = _stack(distinct_requests(requests).select("request_id", "Carrier", "Origin", "Dest"), ["request_id"])
+    flagged = asked.join(seen, ["column", "value"], "left").where(F.col("_seen").isNull())
     return flagged.groupBy("request_id").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("ord", "column"))), lambda e: e["column"]).alias("unseen")
     )

@@ -109,8 +109,12 @@ def rejected_request_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unseen_request_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rq.unseen_request_categories(table(spark, data_dir, "delay_requests"),
-                                        table(spark, data_dir, "delay_features"))
+    """Requests with values the training export never holds, checked against the
+    published vocabularies of ``category_indexes`` (published first if absent)."""
+    path = published_path(spark, data_dir, "category_vocabulary")
+    if not path_exists(spark, path):
+        training.category_indexes(spark, data_dir)
+    return rq.unseen_against_vocabulary(table(spark, data_dir, "delay_requests"), spark.read.parquet(path))
 
 
 def regress_requests(spark: SparkSession, data_dir: str) -> DataFrame:
