@@ -7,7 +7,6 @@ processing-time ``trigger`` (e.g. ``"10 seconds"``) to run continuously.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from contrail.operators import lookups
 from contrail.operators import requests as rq

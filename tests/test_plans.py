@@ -85,3 +85,11 @@ def test_no_forced_broadcast_of_unbounded_sides(tables):
 def test_profile_joins_reuse_the_tail_partitioning(tables):
     p = plan(lookups.airplane_profiles(tables["on_time"], tables["aircraft"], tables["aircraft_images"]))
     assert p.count("hashpartitioning(TailNum") <= 4
+
+
+def test_route_distances_are_broadcast_once_measured_small(tables):
+    enriched = requests.enrich_requests(tables["delay_requests"], rollups.route_distances(tables["on_time"]),
+                                        stamp=False)
+    enriched.collect()
+    final = enriched._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in final
