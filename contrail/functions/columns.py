@@ -14,6 +14,7 @@ ColumnOrName = Column | str
 INT_TEXT = r"^[+-]?[0-9]+$"
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 # Delay classes of the four-class arrival delay model, as shown to users.
 DELAY_CLASS_LABELS = (
@@ -49,6 +50,13 @@ def strict_decimal(c: ColumnOrName) -> Column:
     return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
 
 
+def json_number(c: ColumnOrName) -> Column:
+    """Double from the text of a JSON number or of a string holding a number
+    (exponent allowed); anything else, such as booleans or words, gives null."""
+    t = trimmed(_col(c).cast("string"))
+    return F.when(t.rlike(NUMBER_TEXT), t.try_cast("double"))
+
+
 def iso_date(c: ColumnOrName) -> Column:
     """Date from text that, trimmed, is ``yyyy-mm-dd`` and a real calendar date."""
     t = trimmed(c)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from contrail.functions import iso_utc_date, iso_utc_timestamp, route, strict_decimal, strict_int, with_date_parts
-from contrail.functions.columns import iso_date
+from contrail.functions.columns import iso_date, json_number
 from contrail.operators.lookups import attach_distance
 from contrail.schemas import PREDICTION_TASK, REQUEST_FIELDS
 from contrail.sources import append_new_rows
@@ -114,9 +114,9 @@ def decode_request_messages(messages: DataFrame, keep_value: bool = False) -> Da
         strict_int(m("DayOfMonth")).alias("DayOfMonth"),
         strict_int(m("DayOfWeek")).alias("DayOfWeek"),
         strict_int(m("DayOfYear")).alias("DayOfYear"),
-        strict_decimal(m("DepDelay")).alias("DepDelay"),
+        json_number(m("DepDelay")).alias("DepDelay"),
         m("Dest").alias("Dest"),
-        strict_decimal(m("Distance")).alias("Distance"),
+        json_number(m("Distance")).alias("Distance"),
         iso_utc_date(m("FlightDate")).alias("FlightDate"),
         m("FlightNum").alias("FlightNum"),
         m("Origin").alias("Origin"),
@@ -134,8 +134,8 @@ def message_reasons(messages: DataFrame) -> DataFrame:
     )
     reason = (
         F.when(~F.col("_obj"), F.lit("malformed"))
-        .when(strict_decimal(F.col("_m.DepDelay")).isNull(), F.lit("missing_dep_delay"))
-        .when(strict_decimal(F.col("_m.Distance")).isNull(), F.lit("missing_distance"))
+        .when(json_number(F.col("_m.DepDelay")).isNull(), F.lit("missing_dep_delay"))
+        .when(json_number(F.col("_m.Distance")).isNull(), F.lit("missing_distance"))
     )
     return parsed.select("message_id", reason.alias("reason"), "value")
 

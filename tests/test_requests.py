@@ -94,3 +94,14 @@ def test_unseen_categories_in_column_order(spark):
 def test_stamps_are_fresh_ids(spark):
     stamped = rq.stamp_requests(spark.range(0, 50)).collect()
     assert len({r.UUID for r in stamped}) == 50 and all(r.Timestamp is not None for r in stamped)
+
+
+def test_message_numbers_may_use_exponents(spark):
+    # Made-up messages with numbers in several JSON forms.
+    values = ['{"DepDelay": 1e1, "Distance": "2.5E2"}', '{"DepDelay": "1.5", "Distance": -3}',
+              '{"DepDelay": "x1", "Distance": 1}']
+    msgs = frame(spark, schemas.REQUEST_MESSAGES,
+                 [dict(message_id=i, topic_partition=0, received_at=dt.datetime(2016, 1, 1), value=v)
+                  for i, v in enumerate(values)])
+    got = {r.message_id: (r.DepDelay, r.Distance) for r in rq.decode_request_messages(msgs).collect()}
+    assert got == {0: (10.0, 250.0), 1: (1.5, -3.0), 2: (None, 1.0)}
