@@ -15,10 +15,13 @@ is the field's token count, ``N`` counts records whose field is not null,
 ``n`` those containing ``t``, and ``avglen`` is the mean ``len`` over them.  A
 matched date criterion adds 1.0.
 
-Scoring needs only the query's own tokens, so a search is one scan: the
+Scoring needs only the query's own tokens, so ``search`` is one scan: the
 per-record term counts are computed in place, and the collection statistics
 (N, n, avglen) are one global aggregate read back as scalar subqueries, which
-Spark merges into a single job.
+Spark merges into a single job.  ``indexed_search`` gives the same page and
+scores from a published postings table (``build_search_index``) and its
+per-field statistics (``field_statistics``), reading only the postings of
+the query's terms.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
@@ -45,8 +49,6 @@ FLIGHT_SEARCH_FIELDS = ("Carrier", "FlightDate", "Origin", "Dest", "TailNum", "F
 
 def query_tokens(text: str) -> list[str]:
     """Distinct tokens of a criterion, in first-seen order (driver-side, tiny)."""
-    import regex
-
     seen: list[str] = []
     for t in regex.findall(r"[\p{L}\p{Nd}]+", text.lower()):
         if t not in seen:
