@@ -23,12 +23,16 @@ CLASSIFIER_SPLIT = {"train_fraction": 0.7, "seed": 7}
 REGRESSOR_SPLIT = {"train_fraction": 0.9, "seed": 43}
 FOREST_SEED = 42
 
+# Saved models live under a layout version, so that a change to the stages of a
+# pipeline never loads a model saved with the old stages.
+MODEL_LAYOUT = "v1"
+
 REQUEST_TEXT = ("Carrier", "Dest", "FlightNum", "Origin")
 REQUEST_NUMERIC = ("DepDelay", "Distance", "DayOfMonth", "DayOfWeek", "DayOfYear")
 
 
 def _model_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    return workspace(spark, data_dir, "models", name)
+    return workspace(spark, data_dir, "models", MODEL_LAYOUT, name)
 
 
 def accepted_features(spark: SparkSession, data_dir: str, quarantine: bool = False) -> DataFrame:
