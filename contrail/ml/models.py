@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -71,13 +72,18 @@ def classify_delays(model: PipelineModel, df: DataFrame) -> DataFrame:
 
 
 def classification_metrics(predictions: DataFrame, label: str = LABEL) -> DataFrame:
-    """``test_rows, accuracy, majority_share`` of scored rows with a label."""
-    per_class = predictions.groupBy(label).agg(F.count(F.lit(1)).alias("n"))
-    majority = per_class.select(F.max("n")).scalar()
-    return predictions.agg(
-        F.count(F.lit(1)).alias("test_rows"),
-        F.avg((F.col("prediction") == F.col(label)).cast("double")).alias("accuracy"),
-    ).select("test_rows", "accuracy", (majority / F.col("test_rows")).alias("majority_share"))
+    """``test_rows, accuracy, majority_share`` of scored rows with a label.
+
+    One pass: per-class row and hit counts (a partial-aggregated shuffle of at
+    most a few rows per task), then a global aggregate over the classes.
+    """
+    hit = (F.col("prediction") == F.col(label)).cast("long")
+    per_class = predictions.groupBy(label).agg(F.count(F.lit(1)).alias("n"), F.sum(hit).alias("hits"))
+    return per_class.agg(
+        F.sum("n").cast("long").alias("test_rows"),
+        (F.sum("hits") / F.sum("n")).alias("accuracy"),
+        (F.max("n") / F.sum("n")).alias("majority_share"),
+    )
 
 
 def classification_accuracy(predictions: DataFrame, label: str = LABEL) -> DataFrame:
@@ -178,16 +184,24 @@ def regression_metrics(predictions: DataFrame, label: str = "label") -> DataFram
     """``test_rows, median_abs_error, r2`` over scored rows with a label.
 
     The median is an exact distributed selection (``exact_median``); the
-    rest is one aggregate with SST taken as ``var_pop(label) * n``.
+    rest is one aggregate with SST taken as ``var_pop(label) * n``.  The
+    scored rows are persisted for these passes, so the model runs once.
     """
     err = F.col("prediction") - F.col(label)
     n = F.count(F.lit(1))
     scored = predictions.select(F.abs(err).alias("_abs_err"), err.alias("_err"), F.col(label))
-    median = exact_median(scored, "_abs_err")
-    return scored.agg(
-        n.alias("test_rows"),
-        (F.lit(1.0) - F.sum(F.col("_err") * F.col("_err")) / (F.var_pop(label) * n)).alias("r2"),
-    ).select("test_rows", F.lit(median).cast("double").alias("median_abs_error"), "r2")
+    scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        median = exact_median(scored, "_abs_err")
+        totals = scored.agg(
+            n.alias("test_rows"),
+            (F.lit(1.0) - F.sum(F.col("_err") * F.col("_err")) / (F.var_pop(label) * n)).alias("r2"),
+        ).first()
+    finally:
+        scored.unpersist()
+    return predictions.sparkSession.createDataFrame(
+        [(totals["test_rows"], median, totals["r2"])], "test_rows bigint, median_abs_error double, r2 double"
+    )
 
 
 def save_model(model: PipelineModel, path: str) -> None:
