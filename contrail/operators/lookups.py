@@ -22,14 +22,16 @@ FLIGHT_DETAIL_FIELDS = (
 
 
 def paginate(df: DataFrame, order: Sequence[Column], start: int, size: int,
-             position_col: str = "position", total_col: str = "total") -> DataFrame:
+             position_col: str = "position", total_col: str = "total", total: Column | None = None) -> DataFrame:
     """One page of ``df`` under ``order`` with its 1-based position and the match count.
 
     The page is one ``TakeOrderedAndProject`` with an offset (each task keeps
-    its best ``start + size`` rows); the total is a scalar subquery.  A start
-    past the end gives no rows.  End ``order`` with a unique key.
+    its best ``start + size`` rows); the total is a scalar subquery, or the
+    ``total`` column a caller already has.  A start past the end gives no
+    rows.  End ``order`` with a unique key.
     """
-    total = df.select(F.count(F.lit(1))).scalar()
+    if total is None:
+        total = df.select(F.count(F.lit(1))).scalar()
     page = df.orderBy(*order).offset(start).limit(size)
     numbered = page.withColumn(position_col, (F.row_number().over(Window.orderBy(*order)) + start).cast("int"))
     return numbered.withColumn(total_col, total)

@@ -85,6 +85,13 @@ def term_count(toks: Column, term: str) -> Column:
 
 def relevance_score(df: DataFrame, criteria: Mapping[str, object] | None) -> Column:
     """The BM25 score column of each record for ``criteria``."""
+    return _scored(df, criteria, with_total=False)[0]
+
+
+def _scored(df: DataFrame, criteria: Mapping[str, object] | None, with_total: bool) -> tuple[Column, Column | None]:
+    """(score column, match total column).  Every collection statistic, and the
+    number of matches when asked for, comes from one global aggregate read back
+    as a single scalar subquery."""
     score: Column = F.lit(0.0)
     stats = []
     for field, value in _active(criteria).items():
@@ -100,11 +107,11 @@ def relevance_score(df: DataFrame, criteria: Mapping[str, object] | None) -> Col
             tf = term_count(toks, t)
             n_t = F.count_if(present & F.array_contains(toks, F.lit(t)))
             stats.append((field, t, tf, length, n_docs, n_t, avglen))
-    if not stats:
-        return score
-    agg_cols = []
+    agg_cols = [F.count_if(match_filter(df, criteria)).alias("total")] if with_total else []
     for i, (_, _, _, _, n_docs, n_t, avglen) in enumerate(stats):
         agg_cols += [n_docs.alias(f"docs{i}"), n_t.alias(f"with_term{i}"), avglen.alias(f"avglen{i}")]
+    if not agg_cols:
+        return score, None
     collection = df.agg(F.struct(*agg_cols).alias("stats")).select("stats").scalar()
     for i, (field, t, tf, length, _, _, _) in enumerate(stats):
         big_n, small_n, avglen = collection[f"docs{i}"], collection[f"with_term{i}"], collection[f"avglen{i}"]
@@ -112,17 +119,19 @@ def relevance_score(df: DataFrame, criteria: Mapping[str, object] | None) -> Col
         norm = F.lit(K1) * (F.lit(1.0 - B) + F.lit(B) * length / avglen)
         term = idf * tf * F.lit(K1 + 1.0) / (tf + norm)
         score = score + F.when(F.col(field).isNotNull() & (tf > 0), term).otherwise(F.lit(0.0))
-    return score
+    return score, (collection["total"] if with_total else None)
 
 
 def search(df: DataFrame, criteria: Mapping[str, object] | None, order: Sequence[Column],
            start: int, size: int) -> DataFrame:
     """Matching records with ``score``, one page under ``order``, with ``total``.
 
+    Two passes over ``df``: the statistics-and-total aggregate, and the page.
     ``order`` may refer to ``score``; end it with a unique key.
     """
-    scored = df.withColumn("score", relevance_score(df, criteria)).where(match_filter(df, criteria))
-    return paginate(scored, order, start, size)
+    score, total = _scored(df, criteria, with_total=True)
+    scored = df.withColumn("score", score).where(match_filter(df, criteria))
+    return paginate(scored, order, start, size, total=total)
 
 
 def search_flights(flights: DataFrame, criteria: Mapping[str, object] | None, by_departure: bool = False,
