@@ -124,3 +124,19 @@ def test_split_wrappers_partition_the_rows(spark):
     indexed = feat.index_categories(spark.createDataFrame([("A", "B")], "Origin string, Dest string"),
                                     ["Origin", "Dest", "Route"])
     assert indexed.first().Route_index == 0.0
+
+
+def test_same_input_and_seed_give_the_same_forest(spark):
+    from contrail.session import ensure_parallelism
+
+    rng = np.random.default_rng(5)
+    rows = []
+    for i in range(600):
+        dep = float(rng.normal(scale=20))
+        rows.append(dict(FlightId=i, DepDelay=dep, Distance=float(rng.integers(100, 3000)), Carrier=f"C{i % 5}",
+                         DayOfMonth=1 + i % 28, DayOfWeek=1 + i % 7, DayOfYear=1 + i % 365, Origin=f"A{i % 9}",
+                         Dest=f"B{i % 4}", ArrDelay=dep + float(rng.normal(scale=8))))
+    df = models.training_rows(spark.createDataFrame(rows))
+    trees = [models.train_delay_classifier(ensure_parallelism(df), seed=42, num_trees=5).stages[-1]
+             .toDebugString.split("\n", 1)[1] for _ in range(2)]
+    assert trees[0] == trees[1]
