@@ -93,22 +93,27 @@ def is_json_object(value) -> F.Column:
     return F.json_object_keys(value).isNotNull()
 
 
-def decode_request_messages(messages: DataFrame, keep_value: bool = False) -> DataFrame:
-    """Typed twelve-field requests from messages whose value is a JSON object.
+DECODED_FIELDS = ("message_id", "received_at") + REQUEST_FIELDS
 
-    Fields are read by exact key; a missing key is null.  DepDelay and
-    Distance accept JSON numbers or numeric strings.  FlightDate is ISO date or
-    date-time text (UTC when no offset) turned into its UTC date; Timestamp is
-    ISO text read as UTC; day parts are copied as given.
+
+def triage_messages(messages: DataFrame) -> DataFrame:
+    """Every message once, decoded where it can be, with ``is_object`` and ``reason``.
+
+    Decoded fields are null for a message that is not a JSON object.
+    ``reason`` is null for a usable message, else the first that applies of
+    ``malformed``, ``missing_dep_delay`` and ``missing_distance``.  Decoding,
+    rejects and scoring all start from this one projection, so a stream
+    parses each message once.
     """
-    objects = messages.where(is_json_object(F.col("value")))
-    parsed = objects.withColumn("_m", F.from_json("value", MESSAGE_TEXT_SCHEMA))
+    is_object = is_json_object(F.col("value"))
+    parsed = messages.withColumn("is_object", is_object).withColumn(
+        "_m", F.when(F.col("is_object"), F.from_json("value", MESSAGE_TEXT_SCHEMA))
+    )
 
     def m(field: str) -> F.Column:
         return F.col(f"_m.{field}")
 
-    extra = ["value"] if keep_value else []
-    return parsed.select(
+    decoded = parsed.select(
         "message_id", "received_at",
         m("Carrier").alias("Carrier"),
         strict_int(m("DayOfMonth")).alias("DayOfMonth"),
@@ -122,22 +127,31 @@ def decode_request_messages(messages: DataFrame, keep_value: bool = False) -> Da
         m("Origin").alias("Origin"),
         iso_utc_timestamp(m("Timestamp")).alias("Timestamp"),
         m("UUID").alias("UUID"),
-        *extra,
+        "value", "is_object",
     )
+    reason = (
+        F.when(~F.col("is_object"), F.lit("malformed"))
+        .when(F.col("DepDelay").isNull(), F.lit("missing_dep_delay"))
+        .when(F.col("Distance").isNull(), F.lit("missing_distance"))
+    )
+    return decoded.withColumn("reason", reason)
+
+
+def decode_request_messages(messages: DataFrame, keep_value: bool = False) -> DataFrame:
+    """Typed twelve-field requests from messages whose value is a JSON object.
+
+    Fields are read by exact key; a missing key is null.  DepDelay and
+    Distance accept JSON numbers or numeric strings.  FlightDate is ISO date or
+    date-time text (UTC when no offset) turned into its UTC date; Timestamp is
+    ISO text read as UTC; day parts are copied as given.
+    """
+    extra = ["value"] if keep_value else []
+    return triage_messages(messages).where(F.col("is_object")).select(*DECODED_FIELDS, *extra)
 
 
 def message_reasons(messages: DataFrame) -> DataFrame:
-    """Every message with ``reason``: null when usable, else the first that applies
-    of ``malformed``, ``missing_dep_delay`` and ``missing_distance``."""
-    parsed = messages.withColumn("_obj", is_json_object(F.col("value"))).withColumn(
-        "_m", F.when(F.col("_obj"), F.from_json("value", MESSAGE_TEXT_SCHEMA))
-    )
-    reason = (
-        F.when(~F.col("_obj"), F.lit("malformed"))
-        .when(json_number(F.col("_m.DepDelay")).isNull(), F.lit("missing_dep_delay"))
-        .when(json_number(F.col("_m.Distance")).isNull(), F.lit("missing_distance"))
-    )
-    return parsed.select("message_id", reason.alias("reason"), "value")
+    """Every message with ``reason`` (null when usable) and its ``value``."""
+    return triage_messages(messages).select("message_id", "reason", "value")
 
 
 def rejected_request_messages(messages: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def publish_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_flight_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights per (Year, Month), published for the monthly traffic chart."""
     monthly = rollups.flights_by_month(table(spark, data_dir, "on_time"))
-    return publish(spark, data_dir, "flights_by_month", monthly, ["Year", "Month"])
+    return publish(spark, data_dir, "flights_by_month", monthly, ["Year", "Month"], clustering="sorted")
 
 
 def monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def monthly_chart_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekday_carrier_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean carrier-caused delay per day of week, published."""
     weekly = rollups.carrier_delay_by_weekday(table(spark, data_dir, "on_time"))
-    return publish(spark, data_dir, "flights_delay_weekly", weekly, "DayOfWeek")
+    return publish(spark, data_dir, "flights_delay_weekly", weekly, "DayOfWeek", clustering="sorted")
 
 
 def busiest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +98,7 @@ def route_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean distance per route: one JSON Lines file, and a table keyed by route."""
     distances = rollups.route_distances(table(spark, data_dir, "on_time"))
     write_jsonl(distances, workspace(spark, data_dir, "exports", "origin_dest_distances"), single_file=True)
-    return publish(spark, data_dir, "origin_dest_distances", distances, ["Origin", "Dest"])
+    return publish(spark, data_dir, "origin_dest_distances", distances, ["Origin", "Dest"], clustering="sorted")
 
 
 def route_distance_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +123,7 @@ def flights_per_airplane(spark: SparkSession, data_dir: str) -> DataFrame:
 def capped_airplane_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 4,898 histories in TailNum order, published."""
     capped = rollups.cap_airplane_histories(table(spark, data_dir, "on_time"), n=4898)
-    return publish(spark, data_dir, "flights_per_airplane_capped", capped, "TailNum")
+    return publish(spark, data_dir, "flights_per_airplane_capped", capped, "TailNum", clustering="sorted")
 
 
 def find_flight(spark: SparkSession, data_dir: str, carrier: str = "ZX", date: dt.date = dt.date(2016, 1, 2),

@@ -7,6 +7,7 @@ processing-time ``trigger`` (e.g. ``"10 seconds"``) to run continuously.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from contrail.operators import lookups
 from contrail.operators import requests as rq
@@ -33,44 +34,60 @@ def _sink(spark: SparkSession, data_dir: str, name: str) -> str:
     return workspace(spark, data_dir, "streams", name)
 
 
-def _read_sink(spark: SparkSession, sink: str, stream: DataFrame) -> DataFrame:
-    """The committed rows of a file sink, with the stream's schema even when empty."""
+def _read_sink(spark: SparkSession, sink: str, stream: DataFrame, kind: str | None = None,
+               columns=None) -> DataFrame:
+    """The committed rows of a file sink (one ``kind`` of a partitioned sink),
+    with the stream's schema even when empty."""
+    columns = list(columns or [c for c in stream.columns if c != "kind"])
+    schema = stream.select(*columns).schema
     if not path_exists(spark, sink):
-        return spark.createDataFrame([], stream.schema)
-    return spark.read.schema(stream.schema).parquet(sink).select(*stream.columns)
+        return spark.createDataFrame([], schema)
+    if kind is None:
+        return spark.read.schema(stream.schema).parquet(sink).select(*columns)
+    part = f"{sink}/kind={kind}"
+    if not path_exists(spark, part):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(sink).where(F.col("kind") == kind).select(*columns)
 
 
 def stream_decoded_requests(spark: SparkSession, data_dir: str, trigger: str = "available_now") -> DataFrame:
-    """Decode the request topic continuously; rejects go to a side output."""
-    decoded = rq.decode_request_messages(_messages(spark, data_dir))
-    rejected = rq.rejected_request_messages(_messages(spark, data_dir))
+    """Decode the request topic continuously; rejects go to a side output.
+
+    One query parses each message once and writes both outputs as the
+    ``decoded`` and ``rejected`` folders of one checkpointed sink.
+    """
+    triaged = stream_requests.triage_for_decoding(_messages(spark, data_dir))
+    sink = _sink(spark, data_dir, "decoded_requests")
+    _run([write_stream(triaged, sink, stream_checkpoint(spark, sink), trigger, partition_by="kind")], trigger)
+    return _read_sink(spark, sink, triaged, "decoded", rq.DECODED_FIELDS)
+
+
+def decoded_request_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The side output of ``stream_decoded_requests``: ``message_id, reason, value``."""
     sink = _sink(spark, data_dir, "decoded_requests")
-    side = _sink(spark, data_dir, "decoded_requests_rejected")
-    queries = [
-        write_stream(decoded, sink, stream_checkpoint(spark, sink), trigger),
-        write_stream(rejected, side, stream_checkpoint(spark, side), trigger),
-    ]
-    _run(queries, trigger)
-    return _read_sink(spark, sink, decoded)
+    triaged = stream_requests.triage_for_decoding(_messages(spark, data_dir))
+    return _read_sink(spark, sink, triaged, "rejected", ["message_id", "reason", "value"])
 
 
 def score_request_stream(spark: SparkSession, data_dir: str, trigger: str = "available_now") -> DataFrame:
     """Score the request topic continuously with the saved classifier.
 
-    The model is loaded once, when the query is built.  Rejected messages
-    and their reasons go to a side output.
+    The model is loaded once, when the query is built.  One query parses each
+    message once and writes responses and rejects (with their reasons) as the
+    ``response`` and ``rejected`` folders of one checkpointed sink.
     """
     model = training.delay_classifier(spark, data_dir)
-    responses = stream_requests.score_request_stream(model, _messages(spark, data_dir))
-    rejected = rq.rejected_request_messages(_messages(spark, data_dir))
+    triaged = stream_requests.triage_and_score(model, _messages(spark, data_dir))
+    sink = _sink(spark, data_dir, "responses")
+    _run([write_stream(triaged, sink, stream_checkpoint(spark, sink), trigger, partition_by="kind")], trigger)
+    return _read_sink(spark, sink, triaged, "response", stream_requests.RESPONSE_FIELDS)
+
+
+def response_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The side output of ``score_request_stream``: ``message_id, reason, value``."""
     sink = _sink(spark, data_dir, "responses")
-    side = _sink(spark, data_dir, "responses_rejected")
-    queries = [
-        write_stream(responses, sink, stream_checkpoint(spark, sink), trigger),
-        write_stream(rejected, side, stream_checkpoint(spark, side), trigger),
-    ]
-    _run(queries, trigger)
-    return _read_sink(spark, sink, responses)
+    triaged = rq.triage_messages(_messages(spark, data_dir))
+    return _read_sink(spark, sink, triaged, "rejected", ["message_id", "reason", "value"])
 
 
 def stream_prediction_status(spark: SparkSession, data_dir: str, trigger: str = "available_now") -> DataFrame:
@@ -80,7 +97,8 @@ def stream_prediction_status(spark: SparkSession, data_dir: str, trigger: str =
     polls is joined to that static table.
     """
     answers = publish(spark, data_dir, "prediction_answers",
-                      lookups.latest_results(table(spark, data_dir, "prediction_results")), "UUID")
+                      lookups.latest_results(table(spark, data_dir, "prediction_results")), "UUID",
+                      clustering="sorted")
     polls = spark.readStream.schema(STATUS_POLLS).option("pathGlobFilter", "status_polls.parquet").parquet(data_dir)
     status = lookups.prediction_status_from_answers(polls, answers)
     sink = _sink(spark, data_dir, "prediction_status")

@@ -74,6 +74,43 @@ def score_request_stream(model: PipelineModel, messages: DataFrame) -> DataFrame
     return scored.select(*RESPONSE_FIELDS)
 
 
+def triage_and_score(model: PipelineModel, messages: DataFrame) -> DataFrame:
+    """Every message once, with ``kind``: ``response`` (decoded, Route and
+    ``prediction``) for a usable message, ``rejected`` (with ``reason``) otherwise.
+
+    The topic is read and parsed once per micro-batch; both outputs come out
+    of one query and one checkpoint.  Rejected rows are scored with zeros in
+    place of their missing numbers and then lose the prediction, so the
+    model sees only complete vectors and a response equals batch scoring.
+    """
+    triaged = rq.triage_messages(messages)
+    usable = F.col("reason").isNull()
+    filled = (
+        triaged.withColumn("_dep_delay", F.col("DepDelay")).withColumn("_distance", F.col("Distance"))
+        .withColumn("DepDelay", F.coalesce(F.col("DepDelay"), F.lit(0.0)))
+        .withColumn("Distance", F.coalesce(F.col("Distance"), F.lit(0.0)))
+    )
+    scored = models.classify_delays(model, models.prepare_for_classifier(filled))
+    return scored.select(
+        *[F.col("_dep_delay").alias(c) if c == "DepDelay" else F.col("_distance").alias(c) if c == "Distance"
+          else F.when(usable, F.col(c)).alias(c) if c == "prediction" else F.col(c) for c in RESPONSE_FIELDS],
+        "reason", "value",
+        F.when(usable, F.lit("response")).otherwise(F.lit("rejected")).alias("kind"),
+    )
+
+
+def triage_for_decoding(messages: DataFrame) -> DataFrame:
+    """Every message once per output it belongs to, with ``kind``: ``decoded``
+    for a JSON object, ``rejected`` (with ``reason``) for an unusable message.
+    A JSON object lacking a number belongs to both."""
+    triaged = rq.triage_messages(messages)
+    kinds = F.filter(
+        F.array(F.when(F.col("is_object"), F.lit("decoded")), F.when(F.col("reason").isNotNull(), F.lit("rejected"))),
+        lambda k: k.isNotNull(),
+    )
+    return triaged.select(*rq.DECODED_FIELDS, "reason", "value", F.explode(kinds).alias("kind"))
+
+
 def _trigger(writer, trigger: str):
     if trigger == "available_now":
         return writer.trigger(availableNow=True)
@@ -81,14 +118,17 @@ def _trigger(writer, trigger: str):
 
 
 def write_stream(df: DataFrame, path: str, checkpoint: str, trigger: str = "10 seconds",
-                 name: str | None = None) -> StreamingQuery:
+                 name: str | None = None, partition_by: str | None = None) -> StreamingQuery:
     """Append each non-empty micro-batch to Parquet at ``path``, checkpointed.
 
     ``trigger`` is a processing-time interval such as ``"10 seconds"``, or
-    ``"available_now"`` to drain what is there and stop.
+    ``"available_now"`` to drain what is there and stop.  ``partition_by``
+    splits the sink into one folder per value, e.g. responses and rejects.
     """
     writer = df.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
     writer = writer.outputMode("append")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
     if name:
         writer = writer.queryName(name)
     return _trigger(writer, trigger).start()

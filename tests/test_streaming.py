@@ -58,14 +58,18 @@ def test_stream_job_equals_batch_backfill_and_rerun_adds_nothing(spark, sf001):
     assert n == backfill.count()
     assert first.select("message_id", "UUID", "Route", "prediction").exceptAll(backfill).count() == 0
     assert streams.score_request_stream(spark, sf001).count() == n
-    rejected = spark.read.parquet(streams._sink(spark, sf001, "responses_rejected"))
+    rejected = streams.response_rejects(spark, sf001)
     assert rejected.count() + n == spark.read.parquet(f"{sf001}/request_messages.parquet").count()
+    assert rejected.exceptAll(request_jobs.rejected_request_messages(spark, sf001)).count() == 0
 
 
 def test_decoded_stream_and_status_stream_match_batch(spark, sf001):
     decoded = streams.stream_decoded_requests(spark, sf001)
     batch = request_jobs.decode_request_messages(spark, sf001)
     assert decoded.count() == batch.count() and decoded.exceptAll(batch).count() == 0
+    rejects = streams.decoded_request_rejects(spark, sf001)
+    expected = request_jobs.rejected_request_messages(spark, sf001)
+    assert rejects.count() == expected.count() and rejects.exceptAll(expected).count() == 0
     status = streams.stream_prediction_status(spark, sf001)
     assert status.exceptAll(result_jobs.prediction_status(spark, sf001)).count() == 0
     assert streams.stream_prediction_status(spark, sf001).count() == status.count()
