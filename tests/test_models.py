@@ -140,3 +140,25 @@ def test_same_input_and_seed_give_the_same_forest(spark):
     trees = [models.train_delay_classifier(ensure_parallelism(df), seed=42, num_trees=5).stages[-1]
              .toDebugString.split("\n", 1)[1] for _ in range(2)]
     assert trees[0] == trees[1]
+
+
+def test_wide_vocabularies_can_enter_the_forest_as_numbers(spark, sf001, scratch):
+    import os
+    import tempfile
+
+    from contrail.session import ensure_parallelism
+    from contrail.streaming.requests import triage_and_score
+
+    rows = models.training_rows(training.accepted_features(spark, sf001))
+    train = ensure_parallelism(rows)
+    model = models.train_delay_classifier(train, seed=42, num_trees=3, continuous_above=100)
+    forest = model.stages[-1]
+    assert forest.getMaxBins() < 400
+    path = os.path.join(tempfile.mkdtemp(dir=scratch), "m")
+    models.save_model(model, path)
+    reloaded = models.load_model(path)
+    a = [r.prediction for r in models.classify_delays(model, rows).orderBy("FlightId").limit(50).collect()]
+    b = [r.prediction for r in models.classify_delays(reloaded, rows).orderBy("FlightId").limit(50).collect()]
+    assert a == b and set(a) <= {0.0, 1.0, 2.0, 3.0}
+    messages = spark.read.parquet(f"{sf001}/request_messages.parquet").limit(50)
+    assert triage_and_score(reloaded, messages).count() == 50
