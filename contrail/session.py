@@ -5,10 +5,10 @@ after the input folder, so that runs over different inputs never mix.  The
 warehouse is ``contrail.warehouse`` when set, else ``spark.sql.warehouse.dir``;
 on a cluster both point at shared storage.
 
-Checkpoints (``DataFrame.checkpoint`` and streaming state) go under the
-cluster's ``spark.checkpoint.dir``.  Only when the session has none does the
-library set one, inside the warehouse, so that lineage cuts still land on
-shared storage.
+Lineage cuts (``DataFrame.checkpoint``) go under the cluster's
+``spark.checkpoint.dir``.  Only when the session has none does the library set
+one, inside the warehouse, so that they still land on shared storage.  A
+streaming query's checkpoint sits beside its sink (``stream_checkpoint``).
 """
 
 from __future__ import annotations
@@ -69,11 +69,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 def stream_checkpoint(spark: SparkSession, sink: str) -> str:
     """Checkpoint location of the streaming query that writes ``sink``.
 
-    It is derived from the sink's path, so a checkpoint always belongs to the
-    output it records progress for: a new sink starts a new checkpoint.
+    It sits beside the sink, in the same published tree, so the two always
+    live and go together: a checkpoint can never outlive its output and make
+    a rerun skip messages whose responses are gone.
     """
-    name = re.sub(r"[^A-Za-z0-9_.-]", "_", sink.rstrip("/").split("/")[-1])
-    return "/".join([checkpoint_root(spark), "streams", f"{name}-{hashlib.sha1(sink.encode()).hexdigest()[:16]}"])
+    parent, _, name = sink.rstrip("/").rpartition("/")
+    return f"{parent}/_checkpoints/{name}"
 
 
 def ensure_parallelism(df: DataFrame) -> DataFrame:
