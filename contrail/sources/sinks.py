@@ -22,6 +22,18 @@ def _cols(key: str | Sequence[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
+def _one_writer_per_value(df: DataFrame, partition_by: str | Sequence[str]) -> DataFrame:
+    """Hash rows on the partition columns over a fixed number of writers.
+
+    Each partition value is written by one task, so a run adds one file per
+    value instead of one per input task and value.  The count is explicit
+    so that adaptive execution does not fold a small append into a single
+    writer that would then open every value's file in turn.
+    """
+    writers = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(writers, *_cols(partition_by))
+
+
 def publish_table(df: DataFrame, path: str, key: str | Sequence[str] | None = None,
                   clustering: str = "hash") -> None:
     """Overwrite ``path`` with ``df``, clustered on ``key`` for lookups by key.
@@ -74,8 +86,7 @@ def append_new_rows(
         held = df.sparkSession.read.parquet(path).select(*cols)
         new = df.join(held, on=cols, how="left_anti")
     if partition_by:
-        # One writer per partition value; adaptive execution splits a skewed value.
-        new = new.hint("rebalance", *_cols(partition_by))
+        new = _one_writer_per_value(new, partition_by)
     writer = new.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*_cols(partition_by))
@@ -85,7 +96,7 @@ def append_new_rows(
 def replace_partitions(df: DataFrame, path: str, partition_by: str | Sequence[str]) -> None:
     """Overwrite only the partitions of ``path`` that ``df`` has rows for."""
     (
-        df.hint("rebalance", *_cols(partition_by)).write.mode("overwrite")
+        _one_writer_per_value(df, partition_by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*_cols(partition_by))
         .parquet(path)
