@@ -174,7 +174,8 @@ def search_flights(spark: SparkSession, data_dir: str, criteria: dict | None = N
                    size: int = 15) -> DataFrame:
     """Flight search sorted by date then relevance, one page of 15 with the total."""
     criteria = criteria if criteria is not None else {"Origin": "sfg", "Carrier": "ZX", "FlightNum": "3438"}
-    page = search.search_flights(table(spark, data_dir, "on_time"), criteria, start=start, size=size)
+    flights = ensure_parallelism(table(spark, data_dir, "on_time"))
+    page = search.search_flights(flights, criteria, start=start, size=size)
     return page.select(*FLIGHT_RESULT_FIELDS, "TailNum")
 
 
@@ -182,8 +183,8 @@ def search_flights_by_departure(spark: SparkSession, data_dir: str, criteria: di
                                 start: int = 0, size: int = 15) -> DataFrame:
     """Flight search sorted by date, departure time, carrier, number, then relevance."""
     criteria = criteria if criteria is not None else {"Dest": "eaw", "FlightDate": dt.date(2016, 1, 2)}
-    page = search.search_flights(table(spark, data_dir, "on_time"), criteria, by_departure=True, start=start,
-                                 size=size)
+    flights = ensure_parallelism(table(spark, data_dir, "on_time"))
+    page = search.search_flights(flights, criteria, by_departure=True, start=start, size=size)
     return page.select(*FLIGHT_RESULT_FIELDS, "DepTime")
 
 
