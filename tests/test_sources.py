@@ -62,3 +62,14 @@ def test_keyed_append_adds_each_key_once_and_partition_replace(spark, scratch):
                        "task_day")
     got = sorted((r.request_id, r.v) for r in spark.read.parquet(path).collect())
     assert got == [(1, "a"), (9, "z")]
+
+
+def test_partitioned_append_writes_one_file_per_value(spark, scratch):
+    path = os.path.join(tempfile.mkdtemp(dir=scratch), "queue")
+    rows = [(i, dt.date(2016, 1, 1 + i % 20), "x") for i in range(400)]
+    df = spark.createDataFrame(rows, "request_id long, task_day date, v string").repartition(7)
+    append_new_rows(df, path, "request_id", partition_by="task_day")
+    days = [d for d in os.listdir(path) if d.startswith("task_day=")]
+    assert len(days) == 20
+    for d in days:
+        assert len([f for f in os.listdir(os.path.join(path, d)) if f.endswith(".parquet")]) == 1
