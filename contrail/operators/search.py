@@ -190,7 +190,7 @@ def build_search_index(df: DataFrame, id_col: str | Column, fields: Sequence[str
     ).select("field", F.col("p.term").alias("term"), "doc_id", F.col("p.tf").alias("tf"), "field_len", "copies")
 
 
-def row_digest(df: DataFrame, cols: Sequence[str]) -> Column:
+def row_digest(cols: Sequence[str]) -> Column:
     """A 64-bit digest of a whole record, shared by identical records."""
     return F.xxhash64(*[F.col(c) for c in cols])
 

@@ -94,7 +94,7 @@ def airplane_term_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     aircraft = table(spark, data_dir, "aircraft")
     publish(spark, data_dir, "airplane_term_statistics",
             search.field_statistics(aircraft, search.AIRPLANE_SEARCH_FIELDS))
-    postings = search.build_search_index(aircraft, search.row_digest(aircraft, AIRCRAFT_FIELDS),
+    postings = search.build_search_index(aircraft, search.row_digest(AIRCRAFT_FIELDS),
                                          search.AIRPLANE_SEARCH_FIELDS)
     return publish(spark, data_dir, "airplane_term_postings", postings, ["field", "term"])
 
@@ -110,7 +110,7 @@ def search_airplanes_indexed(spark: SparkSession, data_dir: str, criteria: dict
     aircraft = table(spark, data_dir, "aircraft")
     order = [F.col("score").desc(), F.col("TailNum").asc(), F.col("Owner").asc(), F.col("SerialNumber").asc()]
     page = search.indexed_search(spark.read.parquet(postings_path), spark.read.parquet(stats_path), aircraft,
-                                 search.row_digest(aircraft, AIRCRAFT_FIELDS), criteria, order, start, size)
+                                 search.row_digest(AIRCRAFT_FIELDS), criteria, order, start, size)
     return page.select("position", "total", "score", "TailNum", "Owner", "OwnerState", "Manufacturer", "Model",
                        "ManufacturerYear", "SerialNumber", "EngineManufacturer", "EngineModel")
 

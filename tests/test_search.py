@@ -92,7 +92,7 @@ def test_owner_order_puts_null_last_and_pages(spark):
 
 def test_postings_count_terms_and_copies(spark):
     df, rows = aircraft(spark)
-    postings = search.build_search_index(df, search.row_digest(df, schemas.AIRCRAFT_FIELDS), ["Owner"]).collect()
+    postings = search.build_search_index(df, search.row_digest(schemas.AIRCRAFT_FIELDS), ["Owner"]).collect()
     sundial = [p for p in postings if p.term == "sundial"]
     assert sorted((p.tf, p.field_len, p.copies) for p in sundial) == [(1, 2, 2), (1, 3, 1), (2, 3, 1)]
 
