@@ -32,6 +32,9 @@ RANDOM = np.random.default_rng(20_240_501)
 MULTIPLIERS = RANDOM.integers(0, 2**32, 2 * KEYS * HASHES, np.uint32) | np.uint32(1)
 OFFSETS = RANDOM.integers(0, 2**32, 2 * KEYS * HASHES, np.uint32)
 MIXERS = RANDOM.integers(0, 2**64, 16, np.uint64) | np.uint64(1)
+#: Two documents at similarity 0.75 agree in fewer of their minhashes than this
+#: share with odds of 1 in 100,000, so pairs below it needn't be confirmed.
+LEAST_AGREEMENT = 0.63
 SALTS = RANDOM.integers(0, 2**64, 2 * KEYS, np.uint64)
 
 
@@ -53,27 +56,34 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(mixed(joined))
 
 
-def band_keys(values: np.ndarray) -> np.ndarray:
-    """The keys of both collections: each joins ``HASHES`` minhashes."""
+def minhashes(values: np.ndarray) -> np.ndarray:
     least = np.full(len(MULTIPLIERS), 2**32 - 1, np.uint32)
     short = (values >> np.uint64(32)).astype(np.uint32)
     for start in range(0, len(short), 1_024):
         np.minimum(least, (short[start:start + 1_024, None] * MULTIPLIERS + OFFSETS).min(axis=0), out=least)
+    return least
+
+
+def band_keys(least: np.ndarray) -> np.ndarray:
+    """The keys of both collections: each joins ``HASHES`` minhashes."""
     keys = (least.astype(np.uint64).reshape(2 * KEYS, HASHES) * MIXERS[:HASHES]).sum(axis=1, dtype=np.uint64)
     return mixed(keys + SALTS).view(np.int64)
 
 
 def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, sets, keys = [], [], []
+        sizes, sets, keys, lows = [], [], [], []
         for text in batch.column(1):
             values = shingles(text.as_py())
             sizes.append(len(values))
             sets.append(xxhash.xxh3_128_digest(values.tobytes()))
-            keys.append(band_keys(values))
+            least = minhashes(values)
+            keys.append(band_keys(least))
+            lows.append((least & 0xFF).astype(np.uint8).view(np.int8))
         a, b = (pa.array([k[side] for k in keys], pa.list_(pa.int64())) for side in (slice(KEYS), slice(KEYS, None)))
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()), a, b], names=["id", "size", "set", "a", "b"])
+            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()), a, b, pa.array(lows, pa.list_(pa.int8()))],
+            names=["id", "size", "set", "a", "b", "lows"])
 
 
 def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,11 +146,11 @@ def link_near_copies(documents: DataFrame, similarity: float = 0.75, id_column:
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     longs = T.ArrayType(T.LongType())
     schema = T.StructType([texts.schema["id"], T.StructField("size", T.LongType()), T.StructField("set", T.BinaryType()),
-                           T.StructField("a", longs), T.StructField("b", longs)])
+                           T.StructField("a", longs), T.StructField("b", longs), T.StructField("lows", T.ArrayType(T.ByteType()))])
     sketches = scratch.save(texts.mapInArrow(sketch, schema))
     linkable = sketches.where("size > 0 and id is not null")
     classes = scratch.save(linkable.groupBy("size", "set").agg(F.min("id").alias("node")))
-    nodes = linkable.join(classes.select("set", F.col("node").alias("id")), ["id", "set"]).select(F.col("id").alias("node"), "size", "a", "b")
+    nodes = linkable.join(classes.select("set", F.col("node").alias("id")), ["id", "set"]).select(F.col("id").alias("node"), "size", "a", "b", "lows")
 
     # Nodes that meet others in a table of collection A, and how many they meet.
     entries = nodes.select("node", "size", F.explode("a").alias("bucket"))
@@ -163,13 +173,15 @@ def link_near_copies(documents: DataFrame, similarity: float = 0.75, id_column:
     counts = members.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     mixed_buckets = counts.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("largest"), F.count("*").alias("parts")).where("parts > 1")
     open_ = members.join(mixed_buckets.select("bucket", F.col("largest.component").alias("largest")), "bucket")
-    open_ = scratch.save(open_.join(nodes.select("node", "a", "b"), "node"))
+    open_ = scratch.save(open_.join(nodes.select("node", "a", "b", "lows"), "node"))
     left, right = open_.where("component != largest").alias("l"), open_.alias("r")
     once = (F.col("r.component") == F.col("r.largest")) | (F.col("l.node") < F.col("r.node"))
     alike = F.least("l.size", "r.size") >= similarity * F.greatest("l.size", "r.size")
     first_shared = F.array_min(F.array_intersect("l.a", "r.a")) == F.col("l.bucket")
+    agreeing = F.size(F.filter(F.zip_with("l.lows", "r.lows", lambda x, y: x == y), lambda same: same))
+    likely = agreeing >= int(LEAST_AGREEMENT / 0.75 * similarity * len(MULTIPLIERS))
     pairs = left.join(right, (F.col("l.bucket") == F.col("r.bucket")) & (F.col("l.component") != F.col("r.component")) & once & alike
-                      & F.arrays_overlap("l.b", "r.b") & first_shared)
+                      & F.arrays_overlap("l.b", "r.b") & first_shared & likely)
     more = confirmed(pairs.select(F.col("l.node").alias("left"), F.col("r.node").alias("right")), texts, similarity, scratch)
     found = scratch.save(components(links.unionByName(more), scratch))
 

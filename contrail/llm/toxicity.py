@@ -34,7 +34,7 @@ CLAUSE_END = re.compile(r"[.!?;\n]")
 
 
 def learn_insults(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                  label_column: str = "toxic", sample_rows: int = 8_000, max_stems: int = 5_000) -> dict[str, float]:
+                  label_column: str = "toxic", sample_rows: int = 6_000, max_stems: int = 5_000) -> dict[str, float]:
     """Stems that occur almost only in toxic documents, with their weight (0.95 to 1).
 
     Fits on at most ``sample_rows`` labelled documents, picked by a hash of
@@ -53,8 +53,8 @@ def learn_insults(documents: DataFrame, labels: DataFrame, id_column: str = "doc
         texts.join(F.broadcast(sample), "id")  # at most sample_rows rows
         .select("toxic", words.alias("words"))
         .select("toxic", F.explode(F.transform("words", lambda word, i: F.struct(
-            word.alias("word"), F.get("words", i - 1).alias("before")))).alias("pair"))
-        .select("toxic", "pair.word", "pair.before").distinct()
+            word.alias("word"), F.hash(F.get("words", i - 1)).alias("before")))).alias("pair"))
+        .select("toxic", "pair.word", "pair.before")
     )
     stems = F.array_distinct(F.array("word", *(F.substring("word", 1, n) for n in STEM_LENGTHS)))
     contexts = (
