@@ -32,9 +32,9 @@ RANDOM = np.random.default_rng(20_240_501)
 MULTIPLIERS = RANDOM.integers(0, 2**32, 2 * KEYS * HASHES, np.uint32) | np.uint32(1)
 OFFSETS = RANDOM.integers(0, 2**32, 2 * KEYS * HASHES, np.uint32)
 MIXERS = RANDOM.integers(0, 2**64, 16, np.uint64) | np.uint64(1)
-#: Two documents at similarity 0.75 agree in fewer of their minhashes than this
-#: share with odds of 1 in 100,000, so pairs below it needn't be confirmed.
-LEAST_AGREEMENT = 0.63
+#: Documents at similarity 0.75 agree in fewer than this share of all minhashes with
+#: odds of 1 in 4,000; only pairs that the star comparison left open are tested.
+LEAST_AGREEMENT = 0.65
 SALTS = RANDOM.integers(0, 2**64, 2 * KEYS, np.uint64)
 
 
@@ -92,21 +92,21 @@ def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), sets], names=["node", "shingles"])
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:
-    """The ``pairs`` (left, right) of ids whose full shingle sets are similar enough."""
-    pairs = scratch.save(pairs)
-    nodes = scratch.save(pairs.select(F.explode(F.array("left", "right")).alias("id")).distinct())
-    wanted = texts.join(broadcast_if_small(nodes), "id", "left_semi").select("id", "text")
+def shingle_sets(nodes: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
+    """(``node``, ``shingles``) of the wanted ``nodes``, read from their whole texts."""
+    wanted = texts.join(broadcast_if_small(scratch.save(nodes.select(F.col("node").alias("id")).distinct())), "id", "left_semi")
     schema = T.StructType([T.StructField("node", texts.schema["id"].dataType), T.StructField("shingles", T.ArrayType(T.LongType()))])
-    sets = scratch.save(wanted.mapInArrow(full_sets, schema))
+    return scratch.save(wanted.select("id", "text").mapInArrow(full_sets, schema).dropDuplicates(["node"]))
+
+
+def confirmed(pairs: DataFrame, sets: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:
+    """The ``pairs`` (left, right) of nodes whose full shingle sets are similar enough."""
     both = (
         pairs.join(sets.select(F.col("node").alias("left"), F.col("shingles").alias("l")), "left")
         .join(sets.select(F.col("node").alias("right"), F.col("shingles").alias("r")), "right")
         .select("left", "right", F.size(F.array_intersect("l", "r")).alias("common"), (F.size("l") + F.size("r")).alias("sum"))
     )
-    links = scratch.save(both.where(F.col("common") >= F.lit(similarity) * (F.col("sum") - F.col("common"))).select("left", "right"))
-    scratch.drop(sets)
-    return links
+    return scratch.save(both.where(F.col("common") >= F.lit(similarity) * (F.col("sum") - F.col("common"))).select("left", "right"))
 
 
 def components(links: DataFrame, scratch: Scratch) -> DataFrame:
@@ -164,7 +164,10 @@ def link_near_copies(documents: DataFrame, similarity: float = 0.75, id_column:
         ranked.join(best, "bucket").where((F.col("node") != F.col("best.node")) & alike)
         .groupBy("node").agg(F.max("best").alias("best")).select(F.col("node").alias("left"), F.col("best.node").alias("right"))
     )
-    links = confirmed(nearest, texts, similarity, scratch)
+    nearest = scratch.save(nearest)
+    sets = shingle_sets(nearest.select(F.explode(F.array("left", "right")).alias("node")), texts, scratch)
+    links = confirmed(nearest, sets, similarity, scratch)
+    scratch.drop(sets)
     settled = scratch.save(components(links, scratch))
 
     # What is left: members of a bucket outside its largest component, against all others in it.
@@ -173,16 +176,25 @@ def link_near_copies(documents: DataFrame, similarity: float = 0.75, id_column:
     counts = members.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     mixed_buckets = counts.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("largest"), F.count("*").alias("parts")).where("parts > 1")
     open_ = members.join(mixed_buckets.select("bucket", F.col("largest.component").alias("largest")), "bucket")
+    # A shingle that no other open node has is in no intersection, which bounds
+    # the similarity of a pair and leaves heavily edited copies without partners.
+    sets = shingle_sets(open_, texts, scratch)
+    own = (
+        sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
+        .agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n = 1").groupBy("node").agg(F.count("*").alias("own"))
+    )
+    open_ = open_.join(own, "node", "left").withColumn("common", F.col("size") - F.coalesce("own", F.lit(0))).drop("own")
     open_ = scratch.save(open_.join(nodes.select("node", "a", "b", "lows"), "node"))
     left, right = open_.where("component != largest").alias("l"), open_.alias("r")
     once = (F.col("r.component") == F.col("r.largest")) | (F.col("l.node") < F.col("r.node"))
     alike = F.least("l.size", "r.size") >= similarity * F.greatest("l.size", "r.size")
+    reachable = (1 + similarity) * F.least("l.common", "r.common") >= similarity * (F.col("l.size") + F.col("r.size"))
     first_shared = F.array_min(F.array_intersect("l.a", "r.a")) == F.col("l.bucket")
     agreeing = F.size(F.filter(F.zip_with("l.lows", "r.lows", lambda x, y: x == y), lambda same: same))
     likely = agreeing >= int(LEAST_AGREEMENT / 0.75 * similarity * len(MULTIPLIERS))
-    pairs = left.join(right, (F.col("l.bucket") == F.col("r.bucket")) & (F.col("l.component") != F.col("r.component")) & once & alike
+    pairs = left.join(right, (F.col("l.bucket") == F.col("r.bucket")) & (F.col("l.component") != F.col("r.component")) & once & alike & reachable
                       & F.arrays_overlap("l.b", "r.b") & first_shared & likely)
-    more = confirmed(pairs.select(F.col("l.node").alias("left"), F.col("r.node").alias("right")), texts, similarity, scratch)
+    more = confirmed(pairs.select(F.col("l.node").alias("left"), F.col("r.node").alias("right")), sets, similarity, scratch)
     found = scratch.save(components(links.unionByName(more), scratch))
 
     classes = classes.join(found, "node", "left").select("size", "set", F.coalesce("component", "node").alias("component"))
