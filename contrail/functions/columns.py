@@ -14,6 +14,7 @@ ColumnOrName = Column | str
 INT_TEXT = r"^[+-]?[0-9]+$"
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?$"
 NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 # Delay classes of the four-class arrival delay model, as shown to users.
@@ -69,7 +70,8 @@ def iso_utc_timestamp(c: ColumnOrName) -> Column:
     Needs the session time zone to be UTC (see ``contrail.session.ensure_utc``).
     Unparsable text, blank included, gives null.
     """
-    return trimmed(c).try_cast("timestamp")
+    t = trimmed(c)
+    return F.when(t.rlike(ISO_TIME_TEXT), t.try_cast("timestamp"))
 
 
 def iso_utc_date(c: ColumnOrName) -> Column:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,21 +23,11 @@ from contrail.ml.features import (
     FEATURE_SLOTS,
     bucketize_delay,
     feature_assembler,
-    vocabulary_sizes,
 )
 
 LABEL = "ArrDelayBucket"
 
 
-def forest_max_bins(indexer) -> int:
-    """Bins covering the largest category, plus the slot of unseen values."""
-    if isinstance(indexer, PipelineModel):
-        sizes = vocabulary_sizes(indexer)
-    else:
-        sizes = [len(labels) for labels in indexer.labelsArray]
-    return max(32, max(sizes) + 1)
-
-
 def category_indexer(cols: Sequence[str] = CATEGORY_COLUMNS) -> StringIndexer:
     """All category vocabularies in one fit: most frequent first, ties by text,
     unseen and null values at index n.  Spark counts every column in one pass."""
@@ -46,32 +36,20 @@ def category_indexer(cols: Sequence[str] = CATEGORY_COLUMNS) -> StringIndexer:
 
 
 def train_delay_classifier(train: DataFrame, seed: int = 42, num_trees: int = 20, max_depth: int = 5,
-                           cols: Sequence[str] = CATEGORY_COLUMNS,
-                           continuous_above: int | None = None) -> PipelineModel:
+                           cols: Sequence[str] = CATEGORY_COLUMNS) -> PipelineModel:
     """Fit vocabularies on ``train`` and a random forest of 20 trees, depth 5, gini.
 
     ``train`` holds accepted rows with ``Route`` and ``ArrDelayBucket``.
     Every index slot is a categorical feature, so ``maxBins`` follows the
-    largest vocabulary.  ``continuous_above`` bounds that at scale: a
-    vocabulary with more values is fed to the forest as its ordinal index
-    (most frequent first) instead, and no longer sets ``maxBins``.
+    largest vocabulary.
     """
     indexer = category_indexer(cols).fit(train)
-    sizes = dict(zip(cols, (len(labels) for labels in indexer.labelsArray)))
-    wide = [c for c in cols if continuous_above is not None and sizes[c] > continuous_above]
-    stages = [indexer]
-    slots = list(FEATURE_SLOTS)
-    if wide:
-        as_numbers = ", ".join(f"{c}_index + 0.0 AS {c}_ordinal" for c in wide)
-        stages.append(SQLTransformer(statement=f"SELECT *, {as_numbers} FROM __THIS__"))
-        slots = [f"{s[:-len('_index')]}_ordinal" if s[:-len("_index")] in wide else s for s in slots]
-    narrow = [n for c, n in sizes.items() if c not in wide]
-    max_bins = max(32, max(narrow, default=0) + 1)
+    max_bins = max(32, max(map(len, indexer.labelsArray)) + 1)
     forest = RandomForestClassifier(
         featuresCol="Features_vec", labelCol=LABEL, predictionCol="prediction", numTrees=num_trees,
         maxDepth=max_depth, impurity="gini", maxBins=max_bins, maxMemoryInMB=1024, seed=seed,
     )
-    return Pipeline(stages=stages + [feature_assembler(slots), forest]).fit(train)
+    return Pipeline(stages=[indexer, feature_assembler(FEATURE_SLOTS), forest]).fit(train)
 
 
 def prepare_for_classifier(df: DataFrame) -> DataFrame:

@@ -89,8 +89,11 @@ def request_message_values(enriched: DataFrame) -> DataFrame:
 
 
 def is_json_object(value) -> F.Column:
-    """True when the text is a JSON object (not another JSON value, not broken)."""
-    return F.json_object_keys(value).isNotNull()
+    """True when the whole text is one JSON object with nothing after it."""
+    # Within brackets, whatever follows the object breaks the text or adds an element.
+    listed = F.concat(F.lit("["), value, F.lit("]"))
+    one = F.try_parse_json(listed).isNotNull() & (F.json_array_length(listed) == 1)
+    return F.coalesce(one & F.json_object_keys(value).isNotNull(), F.lit(False))
 
 
 DECODED_FIELDS = ("message_id", "received_at") + REQUEST_FIELDS

@@ -221,3 +221,21 @@ def to_json_documents(df: DataFrame, doc_col: str = "document", keep: Sequence[s
     """One JSON object per row with every field, nulls written as JSON null."""
     doc = F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"})
     return df.select(*keep, doc.alias(doc_col))
+
+
+def carrier_punctuality(flights: DataFrame) -> DataFrame:
+    """Delay classes, cancellations and diversions per carrier and month.
+
+    ``rank`` orders the carriers of a month by their share of very late
+    flights, best first; carriers without any arrival have neither.
+    """
+    delay = F.col("ArrDelay")
+    classes = {"early": delay < -15, "slightly_early": (delay >= -15) & (delay < 0),
+               "slightly_late": (delay >= 0) & (delay < 30), "very_late": delay >= 30}
+    counted = flights.groupBy("Carrier", F.trunc("FlightDate", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("flights"), F.count_if(F.col("Cancelled") == 1).alias("cancelled"),
+        F.count_if(F.col("Diverted") == 1).alias("diverted"), *(F.count_if(c).alias(n) for n, c in classes.items()))
+    arrived = sum((F.col(n) for n in classes), F.lit(0))
+    shares = counted.withColumn("very_late_share", F.when(arrived > 0, F.col("very_late") / arrived))
+    by_share = Window.partitionBy("month").orderBy(F.col("very_late_share").asc_nulls_last())
+    return shares.withColumn("rank", F.when(F.col("very_late_share").isNotNull(), F.rank().over(by_share)))

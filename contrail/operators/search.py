@@ -246,7 +246,10 @@ def indexed_search(postings: DataFrame, stats: DataFrame, docs: DataFrame, doc_i
     weight = F.when(F.col("field").isin(date_fields), F.lit(1.0)).otherwise(bm25) if date_fields else bm25
     per_doc = (
         weighted.groupBy("doc_id")
-        .agg(F.sum(weight).alias("score"), F.count_distinct("field").alias("_matched"))
+        # One weight per term of the query, added in a fixed order so that ties stay ties.
+        .agg(F.sort_array(F.collect_list(F.struct("field", "term", weight.alias("weight")))).alias("_weights"),
+             F.count_distinct("field").alias("_matched"))
+        .withColumn("score", F.aggregate("_weights.weight", F.lit(0.0), lambda total, w: total + w)).drop("_weights")
         .where(F.col("_matched") == len(active))
         .drop("_matched")
     )

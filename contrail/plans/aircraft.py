@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators import lookups, registry, rollups, search
-from contrail.plans.common import publish, published_path, table
+from contrail.plans.common import publish, published, table
 from contrail.schemas import AIRCRAFT_FIELDS
-from contrail.session import ensure_parallelism, path_exists, workspace
+from contrail.session import workspace
 from contrail.sources import write_jsonl
 from contrail.sources.sinks import JSON_OPTIONS
 
@@ -46,7 +46,7 @@ def manufacturer_chart_document(spark: SparkSession, data_dir: str) -> DataFrame
 
 def extract_aircraft_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aircraft records of every complete registry page, exported as JSON Lines."""
-    records = registry.extract_aircraft_records(ensure_parallelism(table(spark, data_dir, "registry_pages")))
+    records = registry.extract_aircraft_records(table(spark, data_dir, "registry_pages"))
     path = workspace(spark, data_dir, "exports", "aircraft_records")
     write_jsonl(records, path)
     return spark.read.schema(records.schema).options(**JSON_OPTIONS).json(path)
@@ -54,7 +54,7 @@ def extract_aircraft_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def registry_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tail's description from its latest complete registry page, published."""
-    records = registry.extract_aircraft_records(ensure_parallelism(table(spark, data_dir, "registry_pages")))
+    records = registry.extract_aircraft_records(table(spark, data_dir, "registry_pages"))
     described = registry.registry_descriptions(records)
     return publish(spark, data_dir, "registry_descriptions", described, "TailNum", clustering="sorted")
 
@@ -93,23 +93,21 @@ def airplane_term_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     aircraft = table(spark, data_dir, "aircraft")
     publish(spark, data_dir, "airplane_term_statistics",
-            search.field_statistics(aircraft, search.AIRPLANE_SEARCH_FIELDS))
+            search.field_statistics(aircraft, search.AIRPLANE_SEARCH_FIELDS), inputs=["aircraft"])
     postings = search.build_search_index(aircraft, search.row_digest(AIRCRAFT_FIELDS),
                                          search.AIRPLANE_SEARCH_FIELDS)
-    return publish(spark, data_dir, "airplane_term_postings", postings, ["field", "term"])
+    return publish(spark, data_dir, "airplane_term_postings", postings, ["field", "term", "doc_id"], clustering="range", inputs=["aircraft"])
 
 
 def search_airplanes_indexed(spark: SparkSession, data_dir: str, criteria: dict | None = None, start: int = 0,
                              size: int = 5) -> DataFrame:
     """``search_airplanes`` answered from the published term index of this input."""
     criteria = criteria if criteria is not None else {"Owner": "sundial airlines", "Manufacturer": "aviora"}
-    postings_path = published_path(spark, data_dir, "airplane_term_postings")
-    stats_path = published_path(spark, data_dir, "airplane_term_statistics")
-    if not (path_exists(spark, postings_path) and path_exists(spark, stats_path)):
-        airplane_term_postings(spark, data_dir)
+    postings = published(spark, data_dir, "airplane_term_postings", ["aircraft"]) or airplane_term_postings(spark, data_dir)
+    statistics = published(spark, data_dir, "airplane_term_statistics", ["aircraft"])
     aircraft = table(spark, data_dir, "aircraft")
     order = [F.col("score").desc(), F.col("TailNum").asc(), F.col("Owner").asc(), F.col("SerialNumber").asc()]
-    page = search.indexed_search(spark.read.parquet(postings_path), spark.read.parquet(stats_path), aircraft,
+    page = search.indexed_search(postings, statistics, aircraft,
                                  search.row_digest(AIRCRAFT_FIELDS), criteria, order, start, size)
     return page.select("position", "total", "score", "TailNum", "Owner", "OwnerState", "Manufacturer", "Model",
                        "ManufacturerYear", "SerialNumber", "EngineManufacturer", "EngineModel")

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators import lookups, rollups, search
-from contrail.plans.common import publish, published_path, table
-from contrail.session import ensure_parallelism, path_exists, workspace
+from contrail.plans.common import publish, published, table
+from contrail.session import workspace
 from contrail.sources import write_jsonl
 
 
@@ -90,6 +90,11 @@ def approx_fleet_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def carrier_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each carrier's arrival delay classes per month, ranked by its share of very late flights."""
+    return rollups.carrier_punctuality(table(spark, data_dir, "on_time"))
+
+
 def list_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.list_carriers(table(spark, data_dir, "on_time"))
 
@@ -97,21 +102,19 @@ def list_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean distance per route: one JSON Lines file, and a table keyed by route."""
     distances = rollups.route_distances(table(spark, data_dir, "on_time"))
-    write_jsonl(distances, workspace(spark, data_dir, "exports", "origin_dest_distances"), single_file=True)
-    return publish(spark, data_dir, "origin_dest_distances", distances, ["Origin", "Dest"], clustering="sorted")
+    stored = publish(spark, data_dir, "origin_dest_distances", distances, ["Origin", "Dest"], clustering="sorted", inputs=["on_time"])
+    write_jsonl(stored, workspace(spark, data_dir, "exports", "origin_dest_distances"), single_file=True)
+    return stored
 
 
 def route_distance_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published route distances of this input, published first if absent.
+    """The published route distances, made anew if the flight table has changed since.
 
     Request enrichment looks distances up here instead of aggregating the
-    whole flight table for every batch of requests; rerun ``route_distances``
-    when new flights arrive.
+    whole flight table for every batch of requests.
     """
-    path = published_path(spark, data_dir, "origin_dest_distances")
-    if not path_exists(spark, path):
-        route_distances(spark, data_dir)
-    return spark.read.parquet(path).select("Origin", "Dest", "Distance")
+    stored = published(spark, data_dir, "origin_dest_distances", ["on_time"])
+    return (stored or route_distances(spark, data_dir)).select("Origin", "Dest", "Distance")
 
 
 def flights_per_airplane(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,18 +144,15 @@ def route_day_flights(spark: SparkSession, data_dir: str, origin: str = "SFG", d
 def flight_term_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flight search index: postings per (field, term, FlightId), published by
     term, beside the per-field statistics that BM25 needs."""
-    flights = ensure_parallelism(table(spark, data_dir, "on_time"))
-    publish(spark, data_dir, "flight_term_statistics", search.field_statistics(flights, search.FLIGHT_SEARCH_FIELDS))
+    flights = table(spark, data_dir, "on_time")
+    publish(spark, data_dir, "flight_term_statistics", search.field_statistics(flights, search.FLIGHT_SEARCH_FIELDS), inputs=["on_time"])
     postings = search.build_search_index(flights, "FlightId", search.FLIGHT_SEARCH_FIELDS)
-    return publish(spark, data_dir, "flight_term_postings", postings, ["field", "term"])
+    return publish(spark, data_dir, "flight_term_postings", postings, ["field", "term", "doc_id"], clustering="range", inputs=["on_time"])
 
 
 def _flight_index(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    postings_path = published_path(spark, data_dir, "flight_term_postings")
-    stats_path = published_path(spark, data_dir, "flight_term_statistics")
-    if not (path_exists(spark, postings_path) and path_exists(spark, stats_path)):
-        flight_term_postings(spark, data_dir)
-    return spark.read.parquet(postings_path), spark.read.parquet(stats_path)
+    postings = published(spark, data_dir, "flight_term_postings", ["on_time"]) or flight_term_postings(spark, data_dir)
+    return postings, published(spark, data_dir, "flight_term_statistics", ["on_time"])
 
 
 def search_flights_indexed(spark: SparkSession, data_dir: str, criteria: dict | None = None, start: int = 0,
@@ -174,7 +174,7 @@ def search_flights(spark: SparkSession, data_dir: str, criteria: dict | None = N
                    size: int = 15) -> DataFrame:
     """Flight search sorted by date then relevance, one page of 15 with the total."""
     criteria = criteria if criteria is not None else {"Origin": "sfg", "Carrier": "ZX", "FlightNum": "3438"}
-    flights = ensure_parallelism(table(spark, data_dir, "on_time"))
+    flights = table(spark, data_dir, "on_time")
     page = search.search_flights(flights, criteria, start=start, size=size)
     return page.select(*FLIGHT_RESULT_FIELDS, "TailNum")
 
@@ -183,10 +183,6 @@ def search_flights_by_departure(spark: SparkSession, data_dir: str, criteria: di
                                 start: int = 0, size: int = 15) -> DataFrame:
     """Flight search sorted by date, departure time, carrier, number, then relevance."""
     criteria = criteria if criteria is not None else {"Dest": "eaw", "FlightDate": dt.date(2016, 1, 2)}
-    flights = ensure_parallelism(table(spark, data_dir, "on_time"))
+    flights = table(spark, data_dir, "on_time")
     page = search.search_flights(flights, criteria, by_departure=True, start=start, size=size)
     return page.select(*FLIGHT_RESULT_FIELDS, "DepTime")
-
-
-def published_flights_path(spark: SparkSession, data_dir: str) -> str:
-    return published_path(spark, data_dir, "on_time")

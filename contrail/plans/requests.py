@@ -14,10 +14,10 @@ from contrail.operators import requests as rq
 from contrail.operators.lookups import attach_distance
 from contrail.plans import training
 from contrail.plans.flights import route_distance_table
-from contrail.plans.common import publish, published_path, table
+from contrail.plans.common import publish, published, published_path, table
 from contrail.schemas import PREDICTION_TASK
-from contrail.session import ensure_parallelism, path_exists, workspace
-from contrail.sources import append_new_rows, replace_partitions
+from contrail.session import path_exists, workspace
+from contrail.sources import append_new_rows
 from contrail.streaming.requests import publish_requests
 
 TASK_FIELDS = tuple(f.name for f in PREDICTION_TASK.fields)
@@ -48,9 +48,12 @@ def attach_route_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach_distance(requests, _distances(spark, data_dir)).select("request_id", "Origin", "Dest", "Distance")
 
 
-def _queue_tasks(spark: SparkSession, data_dir: str) -> str:
-    """Append the batch-form requests not queued yet to the day-partitioned task table."""
-    enriched = rq.enrich_requests(_requests(spark, data_dir, "batch"), _distances(spark, data_dir))
+def _queue_tasks(spark: SparkSession, data_dir: str, day: dt.date | None = None) -> str:
+    """Append the batch-form requests (of one ``day``) not queued yet to the day-partitioned task table."""
+    requests = _requests(spark, data_dir, "batch")
+    if day:
+        requests = requests.where(F.to_date("submitted_at") == F.lit(day))
+    enriched = rq.enrich_requests(requests, _distances(spark, data_dir))
     path = published_path(spark, data_dir, "prediction_tasks")
     rq.append_prediction_tasks(enriched, path)
     return path
@@ -73,7 +76,8 @@ def append_prediction_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     Timestamp) of their first queueing.
     """
     path = _queue_tasks(spark, data_dir)
-    return spark.read.parquet(path).select(*TASK_FIELDS)
+    submitted = _requests(spark, data_dir, "batch").select("request_id").distinct()
+    return spark.read.schema(PREDICTION_TASK).parquet(path).join(submitted, "request_id", "left_semi").select(*TASK_FIELDS)
 
 
 def publish_request_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,11 +89,11 @@ def publish_request_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     enriched = rq.enrich_requests(_requests(spark, data_dir, "realtime"), _distances(spark, data_dir))
     stamped_path = published_path(spark, data_dir, "realtime_requests")
     append_new_rows(enriched.select(*ENRICHED_FIELDS), stamped_path, "request_id")
-    stamped = spark.read.parquet(stamped_path)
-    messages = rq.request_message_values(stamped)
-    records = messages.join(stamped.select("request_id", "Timestamp"), "request_id").select(
+    submitted = _requests(spark, data_dir, "realtime").select("request_id").distinct()
+    messages = rq.request_message_values(spark.read.parquet(stamped_path).join(submitted, "request_id", "left_semi"))
+    records = messages.select(
         F.col("request_id").alias("message_id"), F.lit(0).alias("topic_partition"),
-        F.col("Timestamp").alias("received_at"), "value",
+        F.get_json_object("value", "$.Timestamp").cast("timestamp").alias("received_at"), "value",
     )
     publish_requests(records, request_topic_path(spark, data_dir))
     return messages
@@ -110,11 +114,9 @@ def rejected_request_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unseen_request_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests with values the training export never holds, checked against the
-    published vocabularies of ``category_indexes`` (published first if absent)."""
-    path = published_path(spark, data_dir, "category_vocabulary")
-    if not path_exists(spark, path):
-        training.category_indexes(spark, data_dir)
-    return rq.unseen_against_vocabulary(table(spark, data_dir, "delay_requests"), spark.read.parquet(path))
+    published vocabularies of ``category_indexes`` (published first if absent or outdated)."""
+    vocabulary = published(spark, data_dir, "category_vocabulary", ["delay_features"]) or training.category_indexes(spark, data_dir)
+    return rq.unseen_against_vocabulary(table(spark, data_dir, "delay_requests"), vocabulary)
 
 
 def regress_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,21 +133,16 @@ def regress_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_prediction_tasks(spark: SparkSession, data_dir: str, day: dt.date = dt.date(2016, 1, 2)) -> DataFrame:
     """Score one day's queued tasks and store the results, replacing that day's."""
     model = training.delay_classifier(spark, data_dir)
-    tasks_path = _queue_tasks(spark, data_dir)
+    tasks_path = _queue_tasks(spark, data_dir, day)
     scored = models.score_prediction_tasks(model, tasks_of_day(spark, tasks_path, day), day)
-    results_path = published_path(spark, data_dir, "prediction_task_results")
-    day_results = scored.select("request_id", "Route", "prediction", "task_day")
-    replace_partitions(day_results, results_path, "task_day")
-    day_path = f"{results_path}/task_day={day.isoformat()}"
-    if not path_exists(spark, day_path):
-        return day_results.select("request_id", "Route", "prediction").limit(0)
-    return spark.read.parquet(day_path).select("request_id", "Route", "prediction")
+    # A day's results are a table of their own: an empty new result replaces them too.
+    return publish(spark, data_dir, f"prediction_task_results/{day.isoformat()}", scored.select("request_id", "Route", "prediction"))
 
 
 def classify_request_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill: score every usable stored message in one batch run."""
     model = training.delay_classifier(spark, data_dir)
-    messages = ensure_parallelism(table(spark, data_dir, "request_messages"))
+    messages = table(spark, data_dir, "request_messages")
     decoded = rq.usable_requests(rq.decode_request_messages(messages))
     scored = models.classify_delays(model, models.prepare_for_classifier(decoded))
     responses = scored.select("message_id", "UUID", "Route", "prediction")

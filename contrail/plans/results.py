@@ -7,9 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from contrail.operators import lookups, results
-from contrail.plans.common import published_path, table
-from contrail.session import checkpoint_root, path_exists
-from contrail.sources import overwrite_table
+from contrail.plans.common import publish, published_path, table
+from contrail.sources.versions import current_version
 
 
 def prediction_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,16 +27,16 @@ def label_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_prediction_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the results into the current-results table keyed by UUID.
 
-    The merged set (held rows plus incoming rows, reduced per UUID) is
-    checkpointed before it overwrites the table, so the write never reads
-    the files it replaces.
+    Held and incoming rows are reduced per UUID into a new version of the
+    table, so a stopped merge leaves the old one in place.
     """
     incoming = table(spark, data_dir, "prediction_results")
-    path = published_path(spark, data_dir, "prediction_results_current")
-    merged_input = incoming
-    if path_exists(spark, path):
-        merged_input = incoming.unionByName(spark.read.parquet(path).select(*incoming.columns))
-    checkpoint_root(spark)
-    merged = results.current_results(merged_input).checkpoint(eager=True)
-    overwrite_table(merged.repartitionByRange("UUID").sortWithinPartitions("UUID"), path)
-    return spark.read.parquet(path).select(*results.RESULT_FIELDS)
+    return merge_results(spark, data_dir, incoming)
+
+
+def merge_results(spark: SparkSession, data_dir: str, incoming: DataFrame) -> DataFrame:
+    held = current_version(spark, published_path(spark, data_dir, "prediction_results_current"))
+    if held:
+        incoming = incoming.unionByName(spark.read.parquet(held).select(*incoming.columns))
+    merged = results.current_results(incoming)
+    return publish(spark, data_dir, "prediction_results_current", merged, "UUID", clustering="sorted").select(*results.RESULT_FIELDS)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from contrail.operators import lookups
 from contrail.operators import requests as rq
+from contrail.operators.results import RESULT_FIELDS, current_results
 from contrail.plans import training
 from contrail.plans.common import publish, table
 from contrail.schemas import STATUS_POLLS
@@ -21,7 +22,12 @@ from contrail.streaming.requests import read_request_stream, write_stream
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_utc(spark)
-    return read_request_stream(spark, data_dir, "parquet", file_name="request_messages.parquet")
+    return read_request_stream(spark, stream_path(data_dir, "request_messages"), "parquet")
+
+
+def stream_path(data_dir: str, name: str) -> str:
+    """A pattern that only the table matches: a stream then takes a single file as well as a folder."""
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
 
 
 def _run(queries, trigger: str) -> None:
@@ -90,6 +96,26 @@ def response_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read_sink(spark, sink, triaged, "rejected", ["message_id", "reason", "value"])
 
 
+def merge_stream_responses(spark: SparkSession, data_dir: str, trigger: str = "available_now") -> DataFrame:
+    """Fold the scorer's responses into the current results that status polls look up.
+
+    A response replaces any stored result of its request, and of several the
+    one with the greatest message id counts.  ``written_at`` is the time of
+    the sink's file, so merging the same responses again changes nothing.
+    """
+    score_request_stream(spark, data_dir, trigger)
+    stored = current_results(table(spark, data_dir, "prediction_results"))
+    sink = _sink(spark, data_dir, "responses")
+    merged = stored
+    if path_exists(spark, f"{sink}/kind=response"):
+        responses = spark.read.parquet(sink).where((F.col("kind") == "response") & F.col("UUID").isNotNull()).select(
+            "*", F.col("_metadata.file_modification_time").alias("written_at"))
+        fields = F.struct("message_id", *[c for c in RESULT_FIELDS if c != "UUID"])
+        latest = responses.groupBy("UUID").agg(F.max(fields).alias("last")).select("UUID", "last.*").select(*RESULT_FIELDS)
+        merged = latest.unionByName(stored.join(latest.select("UUID"), "UUID", "left_anti"))
+    return publish(spark, data_dir, "prediction_results_current", merged, "UUID").select(*RESULT_FIELDS)
+
+
 def stream_prediction_status(spark: SparkSession, data_dir: str, trigger: str = "available_now") -> DataFrame:
     """Answer status polls as they arrive from the stored results.
 
@@ -99,7 +125,7 @@ def stream_prediction_status(spark: SparkSession, data_dir: str, trigger: str =
     answers = publish(spark, data_dir, "prediction_answers",
                       lookups.latest_results(table(spark, data_dir, "prediction_results")), "UUID",
                       clustering="sorted")
-    polls = spark.readStream.schema(STATUS_POLLS).option("pathGlobFilter", "status_polls.parquet").parquet(data_dir)
+    polls = spark.readStream.schema(STATUS_POLLS).parquet(stream_path(data_dir, "status_polls"))
     status = lookups.prediction_status_from_answers(polls, answers)
     sink = _sink(spark, data_dir, "prediction_status")
     _run([write_stream(status, sink, stream_checkpoint(spark, sink), trigger)], trigger)

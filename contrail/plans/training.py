@@ -12,12 +12,14 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.functions.columns import iso_utc_date
 from contrail.ml import features as feat
 from contrail.ml import models
 from contrail.operators import rollups
-from contrail.plans.common import publish, table
-from contrail.session import ensure_parallelism, path_exists, workspace
-from contrail.sources import overwrite_table
+from contrail.plans.common import publish, state_of, table
+from contrail.session import workspace
+from contrail.sources import overwrite_table, read_features, write_jsonl
+from contrail.sources.versions import current_version, make_current, new_version
 
 CLASSIFIER_SPLIT = {"train_fraction": 0.7, "seed": 7}
 REGRESSOR_SPLIT = {"train_fraction": 0.9, "seed": 43}
@@ -27,6 +29,10 @@ FOREST_SEED = 42
 # pipeline never loads a model saved with the old stages.
 MODEL_LAYOUT = "v1"
 
+# Partitions of the rows that a model is fitted on.  Another number gives other
+# trees; raise it with the size of the training export.
+TRAINING_PARTITIONS = 32
+
 REQUEST_TEXT = ("Carrier", "Dest", "FlightNum", "Origin")
 REQUEST_NUMERIC = ("DepDelay", "Distance", "DayOfMonth", "DayOfWeek", "DayOfYear")
 
@@ -35,6 +41,23 @@ def _model_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return workspace(spark, data_dir, "models", MODEL_LAYOUT, name)
 
 
+def in_fixed_order(rows: DataFrame) -> DataFrame:
+    """Rows in the same partitions and order on any cluster, so that a seed gives the same model."""
+    return rows.repartition(TRAINING_PARTITIONS, "FlightId").sortWithinPartitions("FlightId")
+
+
+def _save(spark: SparkSession, data_dir: str, name: str, model) -> None:
+    version = new_version(_model_path(spark, data_dir, name))
+    models.save_model(model, version)
+    make_current(spark, version, state_of(spark, data_dir, ["delay_features"]))
+
+
+def _saved(spark: SparkSession, data_dir: str, name: str) -> PipelineModel | None:
+    """The newest model that was trained on the training export as it is now."""
+    path = current_version(spark, _model_path(spark, data_dir, name), state_of(spark, data_dir, ["delay_features"]))
+    return models.load_model(path) if path else None
+
+
 def accepted_features(spark: SparkSession, data_dir: str, quarantine: bool = False) -> DataFrame:
     accepted, rejected = feat.split_accepted(table(spark, data_dir, "delay_features"))
     if quarantine:
@@ -48,6 +71,13 @@ def validate_flight_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted_features(spark, data_dir, quarantine=True)
 
 
+def load_training_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the training rows as bzip2-compressed JSON Lines and load them as trainers do."""
+    path = workspace(spark, data_dir, "exports", "delay_features")
+    write_jsonl(table(spark, data_dir, "delay_features"), path, compression="bzip2")
+    return read_features(spark, path).withColumn("FlightDate", iso_utc_date("FlightDate"))
+
+
 def delay_null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null counts per column of the training export, in one scan."""
     return rollups.null_audit(table(spark, data_dir, "delay_features"))
@@ -61,9 +91,9 @@ def category_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category vocabularies over all training rows, saved as a table and as a
     fitted indexer for scoring."""
     vocabulary = feat.category_vocabulary(table(spark, data_dir, "delay_features"))
-    published = publish(spark, data_dir, "category_vocabulary", vocabulary, ["column", "index"])
+    published = publish(spark, data_dir, "category_vocabulary", vocabulary, ["column", "index"], inputs=["delay_features"])
     indexer = feat.indexer_from_vocabulary(published)
-    indexer.write().overwrite().save(_model_path(spark, data_dir, "category_indexer"))
+    _save(spark, data_dir, "category_indexer", indexer)
     return published.select("column", "value", "frequency", "index")
 
 
@@ -97,13 +127,13 @@ def train_delay_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = table(spark, data_dir, "delay_features")
     publish(spark, data_dir, "delay_features_null_audit", rollups.null_audit(raw))
     rows = classifier_rows(spark, data_dir, quarantine=True)
-    train = ensure_parallelism(rows.where(F.col("split") == "train")).persist(StorageLevel.MEMORY_AND_DISK)
+    train = in_fixed_order(rows.where(F.col("split") == "train")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = models.train_delay_classifier(train, seed=FOREST_SEED)
         train_rows = train.count()
     finally:
         train.unpersist()
-    models.save_model(model, _model_path(spark, data_dir, "delay_classifier"))
+    _save(spark, data_dir, "delay_classifier", model)
     test = rows.where(F.col("split") == "test")
     metrics = models.classification_metrics(models.classify_delays(model, test))
     return metrics.select(F.lit(train_rows).cast("long").alias("train_rows"), "test_rows", "accuracy",
@@ -112,10 +142,11 @@ def train_delay_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delay_classifier(spark: SparkSession, data_dir: str) -> PipelineModel:
     """The saved classifier of this input; trained and saved first if absent."""
-    path = _model_path(spark, data_dir, "delay_classifier")
-    if not path_exists(spark, f"{path}/metadata"):
+    model = _saved(spark, data_dir, "delay_classifier")
+    if model is None:
         train_delay_classifier(spark, data_dir)
-    return models.load_model(path)
+        model = _saved(spark, data_dir, "delay_classifier")
+    return model
 
 
 def classifier_holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,13 +185,13 @@ def regression_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fit_regressor(spark: SparkSession, data_dir: str, name: str, text, numeric) -> DataFrame:
     rows = regression_rows(spark, data_dir)
-    train = ensure_parallelism(rows.where(F.col("split") == "train")).persist(StorageLevel.MEMORY_AND_DISK)
+    train = in_fixed_order(rows.where(F.col("split") == "train")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = models.train_delay_regressor(train, text, numeric)
         train_rows = train.count()
     finally:
         train.unpersist()
-    models.save_model(model, _model_path(spark, data_dir, name))
+    _save(spark, data_dir, name, model)
     test = rows.where(F.col("split") == "test")
     metrics = models.regression_metrics(models.regress(model, test, numeric))
     return metrics.select(F.lit(train_rows).cast("long").alias("train_rows"), "test_rows", "median_abs_error",
@@ -173,10 +204,11 @@ def train_delay_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _saved_regressor(spark: SparkSession, data_dir: str, name: str, text, numeric) -> PipelineModel:
-    path = _model_path(spark, data_dir, name)
-    if not path_exists(spark, f"{path}/metadata"):
+    model = _saved(spark, data_dir, name)
+    if model is None:
         _fit_regressor(spark, data_dir, name, text, numeric)
-    return models.load_model(path)
+        model = _saved(spark, data_dir, name)
+    return model
 
 
 def regression_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

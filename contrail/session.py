@@ -77,19 +77,6 @@ def stream_checkpoint(spark: SparkSession, sink: str) -> str:
     return f"{parent}/_checkpoints/{name}"
 
 
-def ensure_parallelism(df: DataFrame) -> DataFrame:
-    """Spread ``df`` over the cluster's cores when it has fewer partitions than that.
-
-    Inputs of real size already have many splits and pass through unchanged;
-    a small input stored as one Parquet row group otherwise runs its per-row
-    work (tokenising, parsing, model training and scoring) in one task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system (local, HDFS, object store)."""
     jvm = spark.sparkContext._jvm

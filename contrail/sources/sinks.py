@@ -59,7 +59,7 @@ def overwrite_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_jsonl(df: DataFrame, path: str, single_file: bool = False) -> None:
+def write_jsonl(df: DataFrame, path: str, single_file: bool = False, compression: str = "none") -> None:
     """Overwrite a JSON Lines export; null fields are written as JSON null.
 
     ``single_file`` gathers the rows into one part file.  It shuffles the
@@ -67,7 +67,7 @@ def write_jsonl(df: DataFrame, path: str, single_file: bool = False) -> None:
     per-route tables, never for row-level data.
     """
     out = df.repartition(1) if single_file else df
-    out.write.mode("overwrite").options(**JSON_OPTIONS).json(path)
+    out.write.mode("overwrite").options(**JSON_OPTIONS, compression=compression).json(path)
 
 
 def append_new_rows(
@@ -83,7 +83,7 @@ def append_new_rows(
     cols = _cols(key)
     new = df
     if path_exists(df.sparkSession, path):
-        held = df.sparkSession.read.parquet(path).select(*cols)
+        held = df.sparkSession.read.schema(df.select(*cols).schema).parquet(path)  # it may be empty yet
         new = df.join(held, on=cols, how="left_anti")
     if partition_by:
         new = _one_writer_per_value(new, partition_by)

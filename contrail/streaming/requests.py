@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from contrail.ml import models
 from contrail.operators import requests as rq
 from contrail.schemas import REQUEST_MESSAGES
+from contrail.session import path_exists
 
 RESPONSE_FIELDS = ("message_id", "UUID", "Carrier", "DayOfMonth", "DayOfWeek", "DayOfYear", "DepDelay", "Dest",
                    "Distance", "FlightDate", "FlightNum", "Origin", "Timestamp", "Route", "prediction")
@@ -34,23 +35,26 @@ def publish_requests(messages: DataFrame, target: str, format: str = "parquet",
     ``format="kafka"`` appends the ``value`` of each to a Kafka topic
     (``options`` name the brokers and topic; Kafka assigns offsets and
     times).  A file format writes the topic folder as message records that
-    ``read_request_stream`` consumes, replacing the previous set.
+    ``read_request_stream`` consumes, and adds only those it doesn't hold yet.
     """
     writer_options = options or {}
     if format == "kafka":
         messages.select("value").write.options(**writer_options).format("kafka").save()
     else:
         records = messages.select(*[f.name for f in REQUEST_MESSAGES.fields])
-        records.write.options(**writer_options).mode("overwrite").format(format).save(target)
+        if path_exists(messages.sparkSession, target):
+            sent = messages.sparkSession.read.schema(REQUEST_MESSAGES).format(format).load(target)
+            records = records.join(sent.select("message_id"), "message_id", "left_anti").select(records.columns)
+        records.write.options(**writer_options).mode("append").format(format).save(target)
 
 
 def read_request_stream(spark: SparkSession, source: str, format: str = "parquet",
-                        options: Mapping[str, str] | None = None, file_name: str | None = None) -> DataFrame:
+                        options: Mapping[str, str] | None = None) -> DataFrame:
     """Subscribe to the request topic as ``message_id, topic_partition, received_at, value``.
 
     For Kafka, ``message_id`` is derived from (partition, offset), which is
     unique and stable across replays.  For files the declared message schema
-    is used; ``file_name`` picks one table file out of a folder of tables.
+    is used.  ``options`` such as ``maxFilesPerTrigger`` set the batch size.
     """
     reader = spark.readStream.options(**(options or {}))
     if format == "kafka":
@@ -61,10 +65,7 @@ def read_request_stream(spark: SparkSession, source: str, format: str = "parquet
             F.col("timestamp").alias("received_at"),
             F.col("value").cast("string").alias("value"),
         )
-    reader = reader.schema(REQUEST_MESSAGES)
-    if file_name:
-        reader = reader.option("pathGlobFilter", file_name)
-    return reader.format(format).load(source)
+    return reader.schema(REQUEST_MESSAGES).format(format).load(source)
 
 
 def score_request_stream(model: PipelineModel, messages: DataFrame) -> DataFrame:

@@ -48,8 +48,8 @@ def test_iso_timestamp_without_offset_is_utc(spark):
 
 
 def test_route_is_null_when_a_side_is_null(spark):
-    df = spark.createDataFrame([("TUS", "SAN"), (None, "SAN"), ("TUS", None)], "Origin string, Dest string")
-    assert [r[0] for r in df.select(route()).collect()] == ["TUS-SAN", None, None]
+    df = spark.createDataFrame([("SFG", "EAW"), (None, "EAW"), ("SFG", None)], "Origin string, Dest string")
+    assert [r[0] for r in df.select(route()).collect()] == ["SFG-EAW", None, None]
 
 
 def test_day_parts_monday_numbering(spark):

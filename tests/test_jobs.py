@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import json
+import tempfile
 
 from pyspark.sql import functions as F
 
 from contrail.ml import models
-from contrail.plans import aircraft, flights, requests, results, training
+from contrail.operators import lookups
+from contrail.plans import aircraft, flights, requests, results, streams, training
 from contrail.plans.common import published_path, table
 from contrail.session import workspace
 
@@ -54,7 +56,8 @@ def test_published_messages_replay_the_same_ids(spark, fresh_warehouse, sf001):
 
 
 def test_day_scoring_reads_one_day_and_replaces_it(spark, fresh_warehouse, sf001):
-    day = dt.date(2016, 1, 2)
+    day = dt.date(2016, 1, 4)
+    assert requests.score_prediction_tasks(spark, sf001, dt.date(2014, 1, 1)).count() == 0  # before any request
     scored = requests.score_prediction_tasks(spark, sf001, day).collect()
     tasks = spark.read.parquet(published_path(spark, sf001, "prediction_tasks"))
     expected = tasks.where((F.col("task_day") == F.lit(day)) & F.col("DepDelay").isNotNull()
@@ -112,3 +115,50 @@ def test_registry_export_round_trips(spark, fresh_warehouse, sf001):
     records = aircraft.extract_aircraft_records(spark, sf001)
     assert records.count() == table(spark, sf001, "registry_pages").where("html IS NOT NULL").count() - \
         spark.read.parquet(f"{sf001}/registry_pages.parquet").where("html IS NOT NULL AND html NOT LIKE '%<table%<table%<table%<table%<table%<table%'").count()
+
+
+def test_queue_and_topic_answer_for_their_own_input(spark, fresh_warehouse, sf0001):
+    queued = requests.append_prediction_tasks(spark, sf0001)
+    batch = table(spark, sf0001, "delay_requests").where("form = 'batch'").select("request_id").distinct()
+    first = sorted(map(tuple, queued.collect()))
+    assert len(first) == batch.count()
+    assert sorted(map(tuple, requests.append_prediction_tasks(spark, sf0001).collect())) == first
+    sent = requests.publish_request_messages(spark, sf0001).count()
+    requests.publish_request_messages(spark, sf0001)
+    assert spark.read.parquet(requests.request_topic_path(spark, sf0001)).count() == sent
+
+
+def test_stored_distances_follow_the_flight_table(spark, fresh_warehouse, sf0001, scratch):
+    folder = tempfile.mkdtemp(prefix="changed-", dir=scratch)
+    on_time = spark.read.parquet(f"{sf0001}/on_time.parquet")
+    on_time.write.parquet(f"{folder}/on_time.parquet")
+    before = {(r.Origin, r.Dest): r.Distance for r in flights.route_distance_table(spark, folder).collect()}
+    on_time.withColumn("Distance", F.col("Distance") * 2).write.mode("overwrite").parquet(f"{folder}/on_time.parquet")
+    after = {(r.Origin, r.Dest): r.Distance for r in flights.route_distance_table(spark, folder).collect()}
+    assert all(after[route] is None or abs(after[route] - 2 * distance) < 1e-6 for route, distance in before.items() if distance)
+
+
+def test_training_export_loads_as_the_table(spark, fresh_warehouse, sf0001):
+    loaded = training.load_training_export(spark, sf0001)
+    stored = table(spark, sf0001, "delay_features")
+    assert loaded.drop("FlightDate").exceptAll(stored.drop("FlightDate")).count() == 0 and loaded.count() == stored.count()
+
+
+def test_carrier_punctuality_counts_every_leg(spark, sf0001):
+    rows = flights.carrier_punctuality(spark, sf0001).collect()
+    assert sum(r.flights for r in rows) == table(spark, sf0001, "on_time").count()
+    for r in rows:
+        better = [x for x in rows if x.month == r.month and x.very_late_share is not None and r.very_late_share is not None
+                  and x.very_late_share < r.very_late_share]
+        assert r.rank == (None if r.very_late_share is None else 1 + len(better))
+
+
+def test_merged_responses_answer_polls(spark, fresh_warehouse, sf0001):
+    merged = streams.merge_stream_responses(spark, sf0001)
+    rows = sorted(map(tuple, merged.collect()), key=repr)
+    responses = streams.score_request_stream(spark, sf0001).where("UUID is not null")
+    polls = responses.select(F.col("message_id").alias("poll_id"), "UUID", F.current_timestamp().alias("polled_at"))
+    assert {r.status for r in lookups.prediction_status(polls, merged).select("status").distinct().collect()} == {"OK"}
+    ids = responses.select("UUID").union(table(spark, sf0001, "prediction_results").select("UUID")).distinct()
+    assert len(rows) == ids.count()
+    assert sorted(map(tuple, streams.merge_stream_responses(spark, sf0001).collect()), key=repr) == rows

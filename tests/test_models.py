@@ -127,8 +127,6 @@ def test_split_wrappers_partition_the_rows(spark):
 
 
 def test_same_input_and_seed_give_the_same_forest(spark):
-    from contrail.session import ensure_parallelism
-
     rng = np.random.default_rng(5)
     rows = []
     for i in range(600):
@@ -137,28 +135,15 @@ def test_same_input_and_seed_give_the_same_forest(spark):
                          DayOfMonth=1 + i % 28, DayOfWeek=1 + i % 7, DayOfYear=1 + i % 365, Origin=f"A{i % 9}",
                          Dest=f"B{i % 4}", ArrDelay=dep + float(rng.normal(scale=8))))
     df = models.training_rows(spark.createDataFrame(rows))
-    trees = [models.train_delay_classifier(ensure_parallelism(df), seed=42, num_trees=5).stages[-1]
-             .toDebugString.split("\n", 1)[1] for _ in range(2)]
+    trees = [models.train_delay_classifier(training.in_fixed_order(df.repartition(n)), seed=42, num_trees=5).stages[-1]
+             .toDebugString.split("\n", 1)[1] for n in (2, 5)]
     assert trees[0] == trees[1]
 
 
-def test_wide_vocabularies_can_enter_the_forest_as_numbers(spark, sf001, scratch):
-    import os
-    import tempfile
-
-    from contrail.session import ensure_parallelism
-    from contrail.streaming.requests import triage_and_score
-
-    rows = models.training_rows(training.accepted_features(spark, sf001))
-    train = ensure_parallelism(rows)
-    model = models.train_delay_classifier(train, seed=42, num_trees=3, continuous_above=100)
-    forest = model.stages[-1]
-    assert forest.getMaxBins() < 400
-    path = os.path.join(tempfile.mkdtemp(dir=scratch), "m")
-    models.save_model(model, path)
-    reloaded = models.load_model(path)
-    a = [r.prediction for r in models.classify_delays(model, rows).orderBy("FlightId").limit(50).collect()]
-    b = [r.prediction for r in models.classify_delays(reloaded, rows).orderBy("FlightId").limit(50).collect()]
-    assert a == b and set(a) <= {0.0, 1.0, 2.0, 3.0}
-    messages = spark.read.parquet(f"{sf001}/request_messages.parquet").limit(50)
-    assert triage_and_score(reloaded, messages).count() == 50
+def test_saved_models_keep_serving_while_a_new_one_is_saved(spark, fresh_warehouse, sf0001):
+    first = training.delay_classifier(spark, sf0001)
+    rows = models.prepare_for_classifier(training.accepted_features(spark, sf0001))
+    scored = models.classify_delays(first, rows)
+    training.train_delay_classifier(spark, sf0001)
+    again = models.classify_delays(training.delay_classifier(spark, sf0001), rows)
+    assert scored.select("FlightId", "prediction").exceptAll(again.select("FlightId", "prediction")).count() == 0

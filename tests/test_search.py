@@ -13,7 +13,7 @@ from contrail.operators import search
 from tests.frames import frame
 
 # Made-up aircraft records for the test.
-OWNERS = ["SOUTHWEST AIRLINES CO", "southwest", "Sundial Airlines", "SUNDIAL AIR & CARGO", None, "  Northgate  ",
+OWNERS = ["WESTERLY AIRLINES CO", "westerly", "Sundial Airlines", "SUNDIAL AIR & CARGO", None, "  Northgate  ",
           "Søndervik Air", "SUNDIAL AIRLINES SUNDIAL"]
 MAKERS = ["AVIORA", "Aviora", "aviora jets", "NORDWING", "AVIORA", None, "AVIORA", "AVIORA"]
 
@@ -71,7 +71,7 @@ def test_scores_equal_brute_force(spark):
 
 def test_any_token_matches_within_a_field(spark):
     df, _ = aircraft(spark)
-    got = {r.TailNum for r in search.search_airplanes(df, {"Owner": "southwest"}, size=100).collect()}
+    got = {r.TailNum for r in search.search_airplanes(df, {"Owner": "westerly"}, size=100).collect()}
     assert got == {"N0", "N1"}
 
 

@@ -29,16 +29,16 @@ def test_jsonl_round_trip_keeps_nested_values_and_nulls(spark, scratch):
 
 def test_training_export_reads_from_bzip2_json_lines(spark, scratch):
     # A made-up training record in the export's JSON layout.
-    rows = [dict(FlightId=1, ArrDelay=5.0, Carrier="WN", DayOfMonth=31, DayOfWeek=4, DayOfYear=365, DepDelay=14.0,
-                 Dest="SAN", Distance=368.0, FlightDate="2015-12-30T16:00:00.000-08:00", FlightNum="6109",
-                 Origin="TUS", CRSArrTime=dt.datetime(2015, 12, 31, 12), CRSDepTime=dt.datetime(2015, 12, 31, 11))]
+    rows = [dict(FlightId=1, ArrDelay=5.0, Carrier="ZX", DayOfMonth=12, DayOfWeek=2, DayOfYear=102, DepDelay=3.5,
+                 Dest="EAW", Distance=741.0, FlightDate="2016-04-11T19:00:00.000-05:00", FlightNum="27",
+                 Origin="SFG", CRSArrTime=dt.datetime(2016, 4, 12, 9), CRSDepTime=dt.datetime(2016, 4, 12, 7))]
     df = frame(spark, schemas.DELAY_FEATURES, rows)
     path = os.path.join(tempfile.mkdtemp(dir=scratch), "features")
     df.write.option("compression", "bzip2").json(path)
     assert any(p.endswith(".bz2") for p in os.listdir(path))
     back = read_features(spark, path).first()
-    assert (back.Carrier, back.Distance, back.FlightDate, back.DayOfWeek) == ("WN", 368.0,
-                                                                          "2015-12-30T16:00:00.000-08:00", 4)
+    assert (back.Carrier, back.Distance, back.FlightDate, back.DayOfWeek) == ("ZX", 741.0,
+                                                                          "2016-04-11T19:00:00.000-05:00", 2)
 
 
 def test_published_tables_round_trip_and_overwrite(spark, scratch):

@@ -94,3 +94,20 @@ def test_published_requests_are_scored_by_the_stream(spark, fresh_warehouse, sf0
     assert responses.count() == usable.count()
     assert {r.message_id for r in responses.select("message_id").collect()} == \
         {r.request_id for r in usable.select("request_id").collect()}
+
+
+def test_streams_read_tables_stored_as_folders(spark, fresh_warehouse, sf0001, scratch):
+    folder = tempfile.mkdtemp(prefix="parts-", dir=scratch)
+    for name in ("request_messages", "status_polls", "prediction_results"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(2).write.parquet(f"{folder}/{name}.parquet")
+    batch = request_jobs.decode_request_messages(spark, folder)
+    decoded = streams.stream_decoded_requests(spark, folder)
+    assert decoded.count() == batch.count() > 0 and decoded.exceptAll(batch).count() == 0
+    assert streams.stream_prediction_status(spark, folder).count() == result_jobs.prediction_status(spark, folder).count() > 0
+
+
+def test_only_a_whole_json_object_is_a_message(spark):
+    # Made-up message texts, broken on purpose.
+    texts = ['{"a": 1}', ' {"a": {"b": [1]}} ', '{"a": 1} more', '{"a": 1}{"b": 2}', '{"a": 1}, {"b": 2}', "{'a': 1}", "[1]", "{", "", None]
+    got = spark.createDataFrame([(t,) for t in texts], "value string").select(rq.is_json_object(F.col("value")).alias("ok")).collect()
+    assert [r.ok for r in got] == [True, True] + [False] * 8
