@@ -91,7 +91,7 @@ class Words(dict):
 class Codec:
     """Encodes and decodes texts; keeps the ids of at most ``kept`` words."""
 
-    def __init__(self, vocabulary: Vocabulary, kept: int = 600_000):
+    def __init__(self, vocabulary: Vocabulary, kept: int = 400_000):
         self.vocabulary, self.kept = vocabulary, kept
         self.words = Words(self)
         self.part = lru_cache(100_000)(self.merge)
@@ -167,19 +167,27 @@ def share_vocabulary(documents: DataFrame, path: str | None):
 
 
 def encode_documents(documents: DataFrame, vocabulary: str | None = None, text_column: str = "text",
-                     output: str = "token_ids") -> DataFrame:
-    """Add ``output``, the token ids of every whole text; null and empty texts have none."""
+                     output: str = "token_ids", decoded: str | None = None) -> DataFrame:
+    """Add ``output``, the token ids of every whole text; null and empty texts have none.
+
+    ``decoded`` names a column for the text that the ids stand for, made in the
+    same pass to check the round trip.  Columns with these names are replaced.
+    """
     definition = share_vocabulary(documents, vocabulary)
-    kept = [c for c in documents.columns if c != output]
-    schema = T.StructType([documents.schema[c] for c in kept] + [T.StructField(output, T.ArrayType(T.IntegerType()))])
+    kept = [c for c in documents.columns if c not in (output, decoded)]
+    added = [T.StructField(output, T.ArrayType(T.IntegerType())), *([T.StructField(decoded, T.StringType())] if decoded else [])]
+    schema = T.StructType([documents.schema[c] for c in kept] + added)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = worker_codec(definition.value)
         for batch in batches:
             for rows in blocks(batch, text_column):
                 texts = rows.column(text_column).to_pylist()
-                ids = pa.array([np.array(codec.encode(text), np.int32) for text in texts], pa.list_(pa.int32()))
-                yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in kept), ids], names=[*kept, output])
+                ids = [np.array(codec.encode(text), np.int32) for text in texts]
+                columns = [*(rows.column(c) for c in kept), pa.array(ids, pa.list_(pa.int32()))]
+                if decoded:
+                    columns.append(pa.array([codec.decode(i.tolist()) for i in ids], pa.string()))
+                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     return documents.mapInArrow(encode, schema)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm.bpe import decode_documents, encode_documents
+from contrail.llm.bpe import encode_documents
 from contrail.llm.exact_dedup import group_copies, without_white_space
 from contrail.llm.language_id import identify_languages, learn_languages
 from contrail.llm.line_dedup import drop_repeated_lines
@@ -52,7 +52,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of all documents after encoding and decoding them."""
     documents = read(spark, data_dir, "documents").select("doc_id", "text")
-    decoded = decode_documents(encode_documents(documents).drop("text"))
+    decoded = encode_documents(documents, decoded="decoded").drop("text")
     ids = F.concat_ws(",", F.col("token_ids").cast("array<string>"))
     return decoded.select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),

@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm.bpe import decode_documents, encode_documents
+from contrail.llm.bpe import encode_documents
 from contrail.llm.line_dedup import drop_repeated_lines
 from contrail.llm.mixing import mix_sources
 from contrail.llm.near_dedup import link_near_copies
@@ -48,7 +48,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every text, and whether decoding them gives the text again."""
-    decoded = decode_documents(encode_documents(docs))
+    decoded = encode_documents(docs, decoded="decoded")
     same = F.col("decoded") == F.coalesce("text", F.lit(""))
     return decoded.select("doc_id", "lang", "source", F.size("token_ids").alias("n_tokens"), "token_ids", same.alias("round_trip"))
 

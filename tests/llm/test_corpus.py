@@ -167,8 +167,9 @@ def test_tokens_round_trip_and_equal_the_tokenizers_library(spark):
 
     library = Tokenizer.from_file(default_vocabulary())
     rows = [*ODD, (1, "it's  DON'T \x1c\x85 ñ 日本語 ²½\n\n 👩‍👩‍👧 <|endoftext|> end "), (2, prose(1, 300)), (3, "!!! ... a\tb  ")]
-    decoded = decode_documents(encode_documents(table(spark, rows))).collect()
+    decoded = decode_documents(encode_documents(table(spark, rows), decoded="same")).collect()
     for r in decoded:
+        assert r.same == r.decoded
         assert r.token_ids == library.encode(r.text or "", add_special_tokens=False).ids
         assert r.decoded == (r.text or "")
 
