@@ -89,9 +89,9 @@ class Words(dict):
 
 
 class Codec:
-    """Encodes and decodes texts; keeps the ids of at most ``kept`` words."""
+    """Encodes and decodes texts; keeps the ids of at most ``kept`` words (about 200 bytes each)."""
 
-    def __init__(self, vocabulary: Vocabulary, kept: int = 400_000):
+    def __init__(self, vocabulary: Vocabulary, kept: int = 1_200_000):
         self.vocabulary, self.kept = vocabulary, kept
         self.words = Words(self)
         self.part = lru_cache(100_000)(self.merge)
