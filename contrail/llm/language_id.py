@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contrail.llm.tables import find_package
+from contrail.llm.tables import Scratch, find_package
 
 ORDER = 4
 DISCOUNT = 0.75
@@ -127,6 +127,7 @@ def learn_languages(documents: DataFrame, text_column: str = "text", language_co
         F.col(language_column).alias("language"), F.col(text_column).alias("text"), F.pmod(F.xxhash64(id_column), F.lit(1_000_000)).alias("draw"))
     shares = known.groupBy("language").agg((F.lit(1e6 * sample_rows) / F.count("*")).alias("share"))
     sample = known.join(F.broadcast(shares), "language").where("draw < share").select("language", "text")  # one row per language
+    sample = Scratch(documents.sparkSession).save(sample)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
