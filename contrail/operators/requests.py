@@ -96,6 +96,12 @@ def is_json_object(value) -> F.Column:
     return F.coalesce(one & F.json_object_keys(value).isNotNull(), F.lit(False))
 
 
+def hourly_requests(decoded: DataFrame) -> DataFrame:
+    """``hour, Carrier, requests``: distinct request ids per hour of their own Timestamp."""
+    return decoded.where("Timestamp is not null and UUID is not null").groupBy(
+        F.date_trunc("hour", "Timestamp").alias("hour"), "Carrier").agg(F.count_distinct("UUID").alias("requests"))
+
+
 DECODED_FIELDS = ("message_id", "received_at") + REQUEST_FIELDS
 
 

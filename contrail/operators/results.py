@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions import delay_label
+from contrail.ml.features import bucketize_delay
 from contrail.schemas import PREDICTION_RESULTS
 
 RESULT_FIELDS = tuple(f.name for f in PREDICTION_RESULTS.fields)
@@ -23,3 +24,19 @@ def current_results(results: DataFrame) -> DataFrame:
 def label_predictions(results: DataFrame) -> DataFrame:
     """``UUID, prediction, label`` with the delay class text shown to users."""
     return results.select("UUID", "prediction", delay_label("prediction").alias("label"))
+
+
+def prediction_outcomes(results: DataFrame, flights: DataFrame) -> DataFrame:
+    """``prediction, actual, predictions``: how often each predicted class met each real one.
+
+    Copies of a stored result count once.  ``actual`` is the delay class of the
+    flight with the same carrier, date, number and airports, the earliest of
+    several; it is null where no flight or no arrival delay is known.  Only
+    flights that some prediction names are grouped.
+    """
+    key = ["Carrier", "FlightDate", "FlightNum", "Origin", "Dest"]
+    predicted = results.distinct()
+    first = F.min_by("ArrDelay", F.struct("CRSDepTime", "FlightId")).alias("ArrDelay")
+    flown = flights.join(predicted.select(*key).distinct(), key, "left_semi").groupBy(*key).agg(first)
+    compared = bucketize_delay(predicted.select(*key, "prediction").join(flown, key, "left"), output_col="actual")
+    return compared.groupBy("prediction", "actual").agg(F.count("*").alias("predictions"))

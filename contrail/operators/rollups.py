@@ -195,6 +195,19 @@ def manufacturer_share(aircraft: DataFrame, k: int = 10) -> DataFrame:
     return top_k(shares, order, k, rank_col="rank").select("Manufacturer", "Total", "PercentageTotal", "rank")
 
 
+def resolve_makers(aircraft: DataFrame) -> DataFrame:
+    """Every record with ``Manufacturer`` in the most frequent spelling of its maker.
+
+    Spellings that differ only in case or white space name one maker; ties go
+    to the smallest in binary order.  Null stays null.
+    """
+    maker = F.lower(F.regexp_replace(F.regexp_replace("Manufacturer", r"^\s+|\s+$", ""), r"\s+", " "))
+    spellings = aircraft.where("Manufacturer is not null").groupBy("Manufacturer").agg(F.count("*").alias("n"))
+    names = spellings.groupBy(maker.alias("_maker")).agg(F.min_by("Manufacturer", F.struct(-F.col("n"), "Manufacturer")).alias("_name"))
+    resolved = aircraft.withColumn("_maker", maker).join(names, "_maker", "left")
+    return resolved.withColumn("Manufacturer", F.col("_name")).select(*aircraft.columns)
+
+
 def manufacturer_chart_document(shares: DataFrame) -> DataFrame:
     """One row: ``data``, the ranked shares as the ordered array the chart reads."""
     entry = F.struct("rank", "Manufacturer", "Total", "PercentageTotal")

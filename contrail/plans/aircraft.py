@@ -10,7 +10,7 @@ from contrail.operators import lookups, registry, rollups, search
 from contrail.plans.common import publish, published, table
 from contrail.schemas import AIRCRAFT_FIELDS
 from contrail.session import workspace
-from contrail.sources import write_jsonl
+from contrail.sources import read_jsonl, write_jsonl
 from contrail.sources.sinks import JSON_OPTIONS
 
 
@@ -44,6 +44,16 @@ def manufacturer_chart_document(spark: SparkSession, data_dir: str) -> DataFrame
     return publish(spark, data_dir, "airplane_manufacturer_totals", document)
 
 
+def resolve_aircraft_makers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Aircraft records with one spelling per maker, exported as JSON Lines for the
+    manufacturer chart and read back as a loader without a schema does."""
+    resolved = rollups.resolve_makers(table(spark, data_dir, "aircraft"))
+    path = workspace(spark, data_dir, "exports", "resolved_aircraft")
+    write_jsonl(resolved, path)
+    loaded = read_jsonl(spark, path)
+    return loaded.select(*AIRCRAFT_FIELDS) if loaded.columns else resolved  # no rows, nothing to infer from
+
+
 def extract_aircraft_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aircraft records of every complete registry page, exported as JSON Lines."""
     records = registry.extract_aircraft_records(table(spark, data_dir, "registry_pages"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators import lookups, rollups, search
-from contrail.plans.common import publish, published, table
+from contrail.plans.common import publish, published, published_path, table
 from contrail.session import workspace
 from contrail.sources import write_jsonl
 
@@ -24,6 +24,25 @@ def publish_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(spark, data_dir, "on_time", flights, ["Carrier", "FlightDate", "FlightNum"], clustering="range")
 
 
+def load_monthly_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed into the flight table by month, and report fed and stored rows.
+
+    A delivery holds a whole month and replaces what the table held for it, so
+    loading it again, or after a stop, neither loses nor repeats a flight.
+    Other months stay as they were.
+    """
+    feed = table(spark, data_dir, "on_time").withColumn("feed_month", F.trunc("FlightDate", "month"))
+    path = published_path(spark, data_dir, "flight_feed")
+    # Range partitioning splits a large month over tasks and also serves the deduplication.
+    once = feed.repartitionByRange("feed_month", "FlightId").dropDuplicates(["feed_month", "FlightId"])
+    once.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("feed_month").parquet(path)
+    held = spark.read.schema("FlightId long, feed_month date").parquet(path)
+    stored = held.groupBy("feed_month").agg(F.count("*").alias("stored_rows"))
+    fed = feed.groupBy("feed_month").agg(F.count("*").alias("feed_rows"))
+    loads = fed.join(stored, "feed_month").select(F.col("feed_month").alias("month"), "feed_rows", "stored_rows")
+    return publish(spark, data_dir, "flight_feed_loads", loads, "month")
+
+
 def monthly_flight_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights per (Year, Month), published for the monthly traffic chart."""
     monthly = rollups.flights_by_month(table(spark, data_dir, "on_time"))

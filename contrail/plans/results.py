@@ -24,6 +24,11 @@ def label_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.label_predictions(table(spark, data_dir, "prediction_results"))
 
 
+def served_prediction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored predictions against how late the flights really arrived."""
+    return results.prediction_outcomes(table(spark, data_dir, "prediction_results"), table(spark, data_dir, "on_time"))
+
+
 def merge_prediction_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the results into the current-results table keyed by UUID.
 

@@ -68,6 +68,18 @@ def stream_decoded_requests(spark: SparkSession, data_dir: str, trigger: str = "
     return _read_sink(spark, sink, triaged, "decoded", rq.DECODED_FIELDS)
 
 
+def stream_hourly_requests(spark: SparkSession, data_dir: str, trigger: str = "available_now") -> DataFrame:
+    """Requests per hour and carrier, counted over all that the stream has delivered.
+
+    The stream only decodes and appends, so it keeps no state that would grow
+    with late messages; retries are counted once when the sink is read.
+    """
+    requests = rq.triage_messages(_messages(spark, data_dir)).where("is_object").select("Timestamp", "Carrier", "UUID")
+    sink = _sink(spark, data_dir, "hourly_requests")
+    _run([write_stream(requests, sink, stream_checkpoint(spark, sink), trigger)], trigger)
+    return rq.hourly_requests(_read_sink(spark, sink, requests))
+
+
 def decoded_request_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The side output of ``stream_decoded_requests``: ``message_id, reason, value``."""
     sink = _sink(spark, data_dir, "decoded_requests")

@@ -7,6 +7,8 @@ model, and train it first only when none has been saved yet.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +26,8 @@ from contrail.sources.versions import current_version, make_current, new_version
 CLASSIFIER_SPLIT = {"train_fraction": 0.7, "seed": 7}
 REGRESSOR_SPLIT = {"train_fraction": 0.9, "seed": 43}
 FOREST_SEED = 42
+# Trees and depth of the forests that tuning compares; the first is the served one.
+FOREST_SETTINGS = ((20, 5), (10, 5), (20, 3))
 
 # Saved models live under a layout version, so that a change to the stages of a
 # pipeline never loads a model saved with the old stages.
@@ -140,6 +144,39 @@ def train_delay_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
                           "majority_share")
 
 
+def tune_delay_classifier(spark: SparkSession, data_dir: str, settings: Sequence[tuple[int, int]] = FOREST_SETTINGS,
+                          folds: int = 3) -> DataFrame:
+    """Cross-validate forests of each (trees, depth), then train, test and save the best.
+
+    A row's fold depends on its FlightId alone, and each fit learns its own
+    vocabularies, so neither held-out nor test rows reach a model.
+    """
+    rows = classifier_rows(spark, data_dir).withColumn("fold", F.pmod(F.xxhash64("FlightId", F.lit(FOREST_SEED)), F.lit(folds)))
+    train = in_fixed_order(rows.where(F.col("split") == "train")).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def fit(part: DataFrame, setting: tuple[int, int]) -> PipelineModel:
+        return models.train_delay_classifier(part, seed=FOREST_SEED, num_trees=setting[0], max_depth=setting[1])
+
+    def accuracy(model: PipelineModel, part: DataFrame) -> float | None:
+        return models.classification_accuracy(models.classify_delays(model, part)).first().accuracy
+
+    try:
+        means = {}
+        for setting in settings:
+            shares = [accuracy(fit(train.where(F.col("fold") != fold), setting), train.where(F.col("fold") == fold))
+                      for fold in range(folds)]
+            means[setting] = sum(shares) / folds
+        best = min(means, key=lambda setting: (-means[setting], *setting))
+        model = fit(train, best)
+    finally:
+        train.unpersist()
+    _save(spark, data_dir, "tuned_delay_classifier", model)
+    tested = accuracy(model, rows.where(F.col("split") == "test"))
+    return spark.createDataFrame(
+        [(*setting, mean, setting == best, tested if setting == best else None) for setting, mean in means.items()],
+        "num_trees int, max_depth int, mean_accuracy double, chosen boolean, test_accuracy double")
+
+
 def delay_classifier(spark: SparkSession, data_dir: str) -> PipelineModel:
     """The saved classifier of this input; trained and saved first if absent."""
     model = _saved(spark, data_dir, "delay_classifier")

@@ -10,8 +10,8 @@ import tempfile
 from pyspark.sql import functions as F
 
 from contrail.ml import models
-from contrail.operators import lookups
-from contrail.plans import aircraft, flights, requests, results, streams, training
+from contrail.operators import lookups, rollups
+from contrail.plans import aircraft, flights, requests, results, serving, streams, training
 from contrail.plans.common import published_path, table
 from contrail.session import workspace
 
@@ -162,3 +162,45 @@ def test_merged_responses_answer_polls(spark, fresh_warehouse, sf0001):
     ids = responses.select("UUID").union(table(spark, sf0001, "prediction_results").select("UUID")).distinct()
     assert len(rows) == ids.count()
     assert sorted(map(tuple, streams.merge_stream_responses(spark, sf0001).collect()), key=repr) == rows
+
+
+def test_feed_loads_twice_and_keeps_other_months(spark, fresh_warehouse, sf0001, scratch):
+    folder = tempfile.mkdtemp(dir=scratch)
+    feed = spark.read.parquet(f"{sf0001}/on_time.parquet")
+    feed.unionByName(feed.limit(50)).write.parquet(f"{folder}/on_time.parquet")
+    first = flights.load_monthly_feed(spark, folder).orderBy("month").collect()
+    assert flights.load_monthly_feed(spark, folder).orderBy("month").collect() == first
+    assert sum(row.stored_rows for row in first) == feed.select("FlightId").distinct().count()
+    feed.where(F.trunc("FlightDate", "month") == F.lit(first[0].month)).write.mode("overwrite").parquet(f"{folder}/on_time.parquet")
+    assert flights.load_monthly_feed(spark, folder).count() == 1
+    table = spark.read.parquet(published_path(spark, folder, "flight_feed"))
+    assert table.count() == sum(row.stored_rows for row in first)
+    assert table.drop("feed_month").exceptAll(feed.distinct()).isEmpty()
+
+
+def test_resolving_makers_again_changes_nothing(spark):
+    # Made-up aircraft makers in differing spellings.
+    names = ["Acme  Air", "acme air", "acme air ", "acme air", "Élan", "élan", "Elan", "", None]
+    aircraft_rows = spark.createDataFrame([(str(i), name) for i, name in enumerate(names)], "TailNum string, Manufacturer string")
+    once = rollups.resolve_makers(aircraft_rows)
+    found = dict(once.collect())
+    assert [found[str(i)] for i in range(len(names))] == ["acme air"] * 4 + ["Élan", "Élan", "Elan", "", None]
+    assert sorted(rollups.resolve_makers(once).collect(), key=str) == sorted(once.collect(), key=str)
+
+
+def test_serving_store_holds_what_its_jobs_return(spark, fresh_warehouse, sf0001):
+    held = dict(serving.refresh_serving_store(spark, sf0001).collect())
+    assert list(held) == list(serving.COLLECTIONS)
+    assert held["airplane_manufacturer_totals"] == 1
+    assert held["flights_by_month"] == flights.monthly_flight_counts(spark, sf0001).count()
+    assert dict(serving.refresh_serving_store(spark, sf0001).collect()) == held
+
+
+def test_tuning_chooses_and_saves_one_forest(spark, fresh_warehouse, sf0001):
+    rows = training.tune_delay_classifier(spark, sf0001, settings=((4, 2), (2, 3), (2, 2))).collect()
+    chosen = [row for row in rows if row.chosen]
+    assert len(rows) == 3 and len(chosen) == 1
+    assert chosen[0].mean_accuracy == max(row.mean_accuracy for row in rows)
+    assert [row.test_accuracy is None for row in rows] == [not row.chosen for row in rows]
+    model = training._saved(spark, sf0001, "tuned_delay_classifier")
+    assert model.stages[-1].getNumTrees == chosen[0].num_trees
