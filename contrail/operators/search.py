@@ -30,7 +30,7 @@ import datetime as dt
 from collections.abc import Mapping, Sequence
 
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
@@ -44,6 +44,7 @@ AIRPLANE_SEARCH_FIELDS = (
     "TailNum", "Owner", "OwnerState", "Manufacturer", "Model", "ManufacturerYear", "SerialNumber",
     "EngineManufacturer", "EngineModel",
 )
+POSTING_FIELDS = ("field", "term", "doc_id", "tf", "field_len", "copies")
 FLIGHT_SEARCH_FIELDS = ("Carrier", "FlightDate", "Origin", "Dest", "TailNum", "FlightNum")
 
 
@@ -160,7 +161,7 @@ def search_airplanes(aircraft: DataFrame, criteria: Mapping[str, object] | None,
     return search(aircraft, criteria, order, start, size)
 
 
-def build_search_index(df: DataFrame, id_col: str | Column, fields: Sequence[str]) -> DataFrame:
+def build_search_index(df: DataFrame, id_col: str | Column, fields: Sequence[str], sort_fields: Sequence[str] = ()) -> DataFrame:
     """Term postings ``field, term, doc_id, tf, field_len, copies`` of ``fields``.
 
     One row per (field, term, document).  Identical documents share a
@@ -168,6 +169,8 @@ def build_search_index(df: DataFrame, id_col: str | Column, fields: Sequence[str
     ``field_len`` is the field's token count; date fields are indexed by
     their ISO text.  Term counts are taken inside each record, so the only
     shuffle is the one that folds identical documents together.
+    ``sort_fields``, some of ``fields``, are added to each posting as text, so
+    that a search can pick its page without reading the documents.
     """
     doc_id = F.col(id_col) if isinstance(id_col, str) else id_col
     dates = [f for f in fields if _is_date_field(df, f)]
@@ -176,18 +179,21 @@ def build_search_index(df: DataFrame, id_col: str | Column, fields: Sequence[str
         .groupBy("doc_id", *fields)
         .agg(F.count(F.lit(1)).alias("copies"))
     )
-    long_form = docs.unpivot(["doc_id", "copies"], list(fields), "field", "text").where(F.col("text").isNotNull())
+    keys = [F.col(f).alias(f"sort_{f}") for f in sort_fields]
+    kept = ["doc_id", "copies", *[f"sort_{f}" for f in sort_fields]]
+    long_form = docs.select("*", *keys).unpivot(kept, list(fields), "field", "text").where(F.col("text").isNotNull())
     field_tokens = F.when(F.col("field").isin(dates), F.array("text")).otherwise(tokens("text")) if dates \
         else tokens("text")
-    with_tokens = long_form.select("field", "doc_id", "copies", field_tokens.alias("toks"))
+    with_tokens = long_form.select("field", *kept, field_tokens.alias("toks"))
     toks = F.col("toks")
     counted = F.transform(
         F.array_distinct(toks),
         lambda t: F.struct(t.alias("term"), F.size(F.filter(toks, lambda x: x == t)).cast("long").alias("tf")),
     )
     return with_tokens.select(
-        "field", "doc_id", "copies", F.size(toks).alias("field_len"), F.explode(counted).alias("p")
-    ).select("field", F.col("p.term").alias("term"), "doc_id", F.col("p.tf").alias("tf"), "field_len", "copies")
+        "field", *kept, F.size(toks).alias("field_len"), F.explode(counted).alias("p")
+    ).select("field", F.col("p.term").alias("term"), "doc_id", F.col("p.tf").alias("tf"), "field_len", "copies",
+             *[F.col(f"sort_{f}").alias(f) for f in sort_fields])
 
 
 def row_digest(cols: Sequence[str]) -> Column:
@@ -222,14 +228,15 @@ def indexed_search(postings: DataFrame, stats: DataFrame, docs: DataFrame, doc_i
 
     Only the postings of the query's own (field, term) pairs are read, an
     ``IN`` filter that reaches the index scan, which is sorted by (field,
-    term).  Term and field statistics are bounded by the query's terms and
-    fields.  Per document, the BM25 weights are summed and the matched
-    criteria counted; the matching documents are then joined back to
-    ``docs`` for display, every copy of a document included.
+    term).  Per document, the BM25 weights are summed and the matched criteria
+    counted.  ``order`` names ``score`` and the sort fields that the postings
+    carry; ``doc_id`` settles ties.  The ids on the page, ``size`` at most,
+    are then looked up in ``docs``, every copy of a document included.
     """
     active = _active(criteria)
     if not active:
-        return paginate(docs.withColumn("score", F.lit(0.0)), order, start, size)
+        everything = docs.withColumn("score", F.lit(0.0)).withColumn("doc_id", doc_id)
+        return paginate(everything, [*order, F.col("doc_id")], start, size).drop("doc_id")
     wanted = None
     date_fields = [f for f, v in active.items() if _is_date_field(docs, f)]
     for field, value in active.items():
@@ -244,14 +251,26 @@ def indexed_search(postings: DataFrame, stats: DataFrame, docs: DataFrame, doc_i
     bm25 = idf * F.col("tf") * F.lit(K1 + 1.0) / (
         F.col("tf") + F.lit(K1) * (F.lit(1.0 - B) + F.lit(B) * F.col("field_len") / avglen))
     weight = F.when(F.col("field").isin(date_fields), F.lit(1.0)).otherwise(bm25) if date_fields else bm25
-    per_doc = (
+    sort_fields = [c for c in postings.columns if c not in POSTING_FIELDS]
+    matched = (
         weighted.groupBy("doc_id")
         # One weight per term of the query, added in a fixed order so that ties stay ties.
         .agg(F.sort_array(F.collect_list(F.struct("field", "term", weight.alias("weight")))).alias("_weights"),
-             F.count_distinct("field").alias("_matched"))
-        .withColumn("score", F.aggregate("_weights.weight", F.lit(0.0), lambda total, w: total + w)).drop("_weights")
+             F.count_distinct("field").alias("_matched"), F.max("copies").alias("copies"), *[F.min(c).alias(c) for c in sort_fields])
         .where(F.col("_matched") == len(active))
-        .drop("_matched")
+        .withColumn("score", F.aggregate("_weights.weight", F.lit(0.0), lambda total, w: total + w))
+        .select("doc_id", "copies", "score", *sort_fields)
     )
-    matched = docs.withColumn("doc_id", doc_id).join(per_doc, "doc_id").drop("doc_id")
-    return paginate(matched, order, start, size)
+    order = [*order, F.col("doc_id")]
+    earlier = F.sum("copies").over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
+    on_page = (
+        matched.orderBy(*order).limit(start + size).withColumn("before", F.coalesce(earlier, F.lit(0)))
+        .where((F.col("before") < start + size) & (F.col("before") + F.col("copies") > start))
+        .select("doc_id", "score", "before", matched.select(F.sum("copies")).scalar().alias("total"))
+    ).collect()
+    before, total = min(((row.before, row.total) for row in on_page), default=(start, 0))
+    scores = docs.sparkSession.createDataFrame(
+        [(row.doc_id, row.score) for row in on_page], f"doc_id {postings.schema['doc_id'].dataType.simpleString()}, score double")
+    found = docs.withColumn("doc_id", doc_id).where(F.col("doc_id").isin([row.doc_id for row in on_page])).join(scores, "doc_id")
+    page = paginate(found, order, start - before, size, total=F.lit(total).cast("long")).drop("doc_id")
+    return page.withColumn("position", (F.col("position") + before).cast("int"))

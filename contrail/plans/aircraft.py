@@ -105,16 +105,18 @@ def airplane_term_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     publish(spark, data_dir, "airplane_term_statistics",
             search.field_statistics(aircraft, search.AIRPLANE_SEARCH_FIELDS), inputs=["aircraft"])
     postings = search.build_search_index(aircraft, search.row_digest(AIRCRAFT_FIELDS),
-                                         search.AIRPLANE_SEARCH_FIELDS)
-    return publish(spark, data_dir, "airplane_term_postings", postings, ["field", "term", "doc_id"], clustering="range", inputs=["aircraft"])
+                                         search.AIRPLANE_SEARCH_FIELDS, sort_fields=["TailNum", "Owner", "SerialNumber"])
+    index = publish(spark, data_dir, "airplane_search_index", postings, ["field", "term", "doc_id"], clustering="range", inputs=["aircraft"])
+    return index.select(*search.POSTING_FIELDS)
 
 
 def search_airplanes_indexed(spark: SparkSession, data_dir: str, criteria: dict | None = None, start: int = 0,
                              size: int = 5) -> DataFrame:
     """``search_airplanes`` answered from the published term index of this input."""
     criteria = criteria if criteria is not None else {"Owner": "sundial airlines", "Manufacturer": "aviora"}
-    postings = published(spark, data_dir, "airplane_term_postings", ["aircraft"]) or airplane_term_postings(spark, data_dir)
-    statistics = published(spark, data_dir, "airplane_term_statistics", ["aircraft"])
+    if not published(spark, data_dir, "airplane_search_index", ["aircraft"]):
+        airplane_term_postings(spark, data_dir)
+    postings, statistics = (published(spark, data_dir, name, ["aircraft"]) for name in ("airplane_search_index", "airplane_term_statistics"))
     aircraft = table(spark, data_dir, "aircraft")
     order = [F.col("score").desc(), F.col("TailNum").asc(), F.col("Owner").asc(), F.col("SerialNumber").asc()]
     page = search.indexed_search(postings, statistics, aircraft,

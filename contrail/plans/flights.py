@@ -21,7 +21,13 @@ def publish_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
     skip almost everything through min/max statistics.
     """
     flights = table(spark, data_dir, "on_time")
-    return publish(spark, data_dir, "on_time", flights, ["Carrier", "FlightDate", "FlightNum"], clustering="range")
+    return publish(spark, data_dir, "on_time", flights, ["Carrier", "FlightDate", "FlightNum"], clustering="range", inputs=["on_time"])
+
+
+def clustered_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published flight table if it holds the flights as they are now, else the input itself."""
+    flights = table(spark, data_dir, "on_time")
+    return published(spark, data_dir, "on_time", ["on_time"]) or flights
 
 
 def load_monthly_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,36 +157,35 @@ def capped_airplane_histories(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_flight(spark: SparkSession, data_dir: str, carrier: str = "ZX", date: dt.date = dt.date(2016, 1, 2),
                 number: str = "3438") -> DataFrame:
     """The flight detail lookup: one flight by carrier, date and number."""
-    return lookups.find_flight(table(spark, data_dir, "on_time"), carrier, date, number)
+    return lookups.find_flight(clustered_flights(spark, data_dir), carrier, date, number)
 
 
 def route_day_flights(spark: SparkSession, data_dir: str, origin: str = "SFG", dest: str = "EAW",
                       date: dt.date = dt.date(2016, 1, 2), start: int = 0, size: int = 15) -> DataFrame:
     """One page of a route's flights on one day, with the total."""
-    return lookups.list_route_flights(table(spark, data_dir, "on_time"), origin, dest, date, start, size)
+    return lookups.list_route_flights(clustered_flights(spark, data_dir), origin, dest, date, start, size)
 
 
 def flight_term_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flight search index: postings per (field, term, FlightId), published by
-    term, beside the per-field statistics that BM25 needs."""
+    term with the date that pages are sorted by, beside the per-field statistics
+    that BM25 needs."""
     flights = table(spark, data_dir, "on_time")
     publish(spark, data_dir, "flight_term_statistics", search.field_statistics(flights, search.FLIGHT_SEARCH_FIELDS), inputs=["on_time"])
-    postings = search.build_search_index(flights, "FlightId", search.FLIGHT_SEARCH_FIELDS)
-    return publish(spark, data_dir, "flight_term_postings", postings, ["field", "term", "doc_id"], clustering="range", inputs=["on_time"])
-
-
-def _flight_index(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    postings = published(spark, data_dir, "flight_term_postings", ["on_time"]) or flight_term_postings(spark, data_dir)
-    return postings, published(spark, data_dir, "flight_term_statistics", ["on_time"])
+    postings = search.build_search_index(flights, "FlightId", search.FLIGHT_SEARCH_FIELDS, sort_fields=["FlightDate"])
+    index = publish(spark, data_dir, "flight_search_index", postings, ["field", "term", "doc_id"], clustering="range", inputs=["on_time"])
+    return index.select(*search.POSTING_FIELDS)
 
 
 def search_flights_indexed(spark: SparkSession, data_dir: str, criteria: dict | None = None, start: int = 0,
                            size: int = 15) -> DataFrame:
     """``search_flights`` answered from the published term index of this input."""
     criteria = criteria if criteria is not None else {"Origin": "sfg", "Carrier": "ZX", "FlightNum": "3438"}
-    postings, stats = _flight_index(spark, data_dir)
-    order = [F.col("FlightDate").asc(), F.col("score").desc(), F.col("FlightId").asc()]
-    docs = table(spark, data_dir, "on_time").select(*search.FLIGHT_SEARCH_FIELDS, "FlightId", "DepTime")
+    if not published(spark, data_dir, "flight_search_index", ["on_time"]):
+        flight_term_postings(spark, data_dir)
+    postings, stats = (published(spark, data_dir, name, ["on_time"]) for name in ("flight_search_index", "flight_term_statistics"))
+    order = [F.col("FlightDate").asc(), F.col("score").desc()]
+    docs = table(spark, data_dir, "on_time").select(*search.FLIGHT_SEARCH_FIELDS, "FlightId")
     page = search.indexed_search(postings, stats, docs, F.col("FlightId"), criteria, order, start, size)
     return page.select(*FLIGHT_RESULT_FIELDS, "TailNum")
 

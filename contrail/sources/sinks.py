@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from contrail.session import path_exists
 
@@ -22,16 +23,16 @@ def _cols(key: str | Sequence[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
-def _one_writer_per_value(df: DataFrame, partition_by: str | Sequence[str]) -> DataFrame:
-    """Hash rows on the partition columns over a fixed number of writers.
+def _spread_writers(df: DataFrame, partition_by: str | Sequence[str], key: str | Sequence[str]) -> DataFrame:
+    """Deal ranges of (partition value, key) to a fixed number of writers.
 
-    Each partition value is written by one task, so a run adds one file per
-    value instead of one per input task and value.  The count is explicit
+    A large partition value is split among several tasks, while a small one
+    stays in one task or two, so a run adds few files.  The count is explicit
     so that adaptive execution does not fold a small append into a single
     writer that would then open every value's file in turn.
     """
     writers = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(writers, *_cols(partition_by))
+    return df.repartitionByRange(writers, *dict.fromkeys(_cols(partition_by) + _cols(key)))
 
 
 def publish_table(df: DataFrame, path: str, key: str | Sequence[str] | None = None,
@@ -78,25 +79,33 @@ def append_new_rows(
 ) -> None:
     """Append the rows of ``df`` whose key the table at ``path`` does not hold yet.
 
-    Rerunning after a stop, or on the same input, appends nothing twice.
+    Rerunning after a stop, or on the same input, appends nothing twice.  When
+    the key holds the single partition column, only the partitions that ``df``
+    has rows for are read; their values reach the driver, one per folder.
     """
     cols = _cols(key)
     new = df
     if path_exists(df.sparkSession, path):
         held = df.sparkSession.read.schema(df.select(*cols).schema).parquet(path)  # it may be empty yet
+        folders = _cols(partition_by or ())
+        if len(folders) == 1 and folders[0] in cols:
+            held = held.where(F.col(folders[0]).isin([row[0] for row in df.select(*folders).distinct().collect()]))
         new = df.join(held, on=cols, how="left_anti")
     if partition_by:
-        new = _one_writer_per_value(new, partition_by)
+        new = _spread_writers(new, partition_by, key)
     writer = new.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*_cols(partition_by))
     writer.parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: str | Sequence[str]) -> None:
-    """Overwrite only the partitions of ``path`` that ``df`` has rows for."""
+def replace_partitions(df: DataFrame, path: str, partition_by: str | Sequence[str], key: str | Sequence[str]) -> None:
+    """Overwrite only the partitions of ``path`` that ``df`` has rows for.
+
+    ``key`` tells the rows of a partition apart, to split a large one among writers.
+    """
     (
-        _one_writer_per_value(df, partition_by).write.mode("overwrite")
+        _spread_writers(df, partition_by, key).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*_cols(partition_by))
         .parquet(path)

@@ -106,16 +106,33 @@ def test_index_search_equals_scan_search(spark):
                 origin=["SFG", "EAW", "SFG X"][i % 3], dest="EAW", FlightId=i, DepTime=900 + i) for i in range(60)]
     rows += [dict(rows[4])]  # a repeated record keeps its FlightId
     df = flights(spark, rows)
-    postings = search.build_search_index(df, "FlightId", search.FLIGHT_SEARCH_FIELDS)
+    postings = search.build_search_index(df, "FlightId", search.FLIGHT_SEARCH_FIELDS, sort_fields=["FlightDate"])
     stats = search.field_statistics(df, search.FLIGHT_SEARCH_FIELDS)
     order = [F.col("FlightDate").asc(), F.col("score").desc(), F.col("FlightId").asc()]
     for criteria in ({"Origin": "sfg", "Carrier": "ZX"}, {"Dest": "eaw", "FlightDate": dt.date(2016, 1, 2)},
                      {"TailNum": "n3", "FlightNum": "3"}, {}):
         scan = search.search(df, criteria, order, 0, 100).collect()
-        indexed = search.indexed_search(postings, stats, df, F.col("FlightId"), criteria, order, 0,
+        indexed = search.indexed_search(postings, stats, df, F.col("FlightId"), criteria, order[:-1], 0,
                                         100).collect()
         scan.sort(key=lambda r: r.position)
         indexed.sort(key=lambda r: r.position)
         assert [(r.position, r.total, r.FlightId) for r in scan] == [(r.position, r.total, r.FlightId) for r in indexed]
         for a, b in zip(scan, indexed):
             assert math.isclose(a.score, b.score, rel_tol=1e-9, abs_tol=1e-12)
+        # Pages of four cut between the copies of a record, too; one past the end is empty.
+        pages = [search.indexed_search(postings, stats, df, F.col("FlightId"), criteria, order[:-1], start, 4).collect()
+                 for start in range(0, min(len(scan), 12) + 1, 4)]
+        paged = sorted((r.position, r.total, r.FlightId) for page in pages for r in page)
+        assert paged == [(r.position, r.total, r.FlightId) for r in scan][:len(paged)] and len(paged) >= min(len(scan), 12)
+
+
+def test_index_search_looks_up_only_the_ids_of_its_page(spark, scratch):
+    from tests.frames import flights, leg
+
+    path = f"{scratch}/indexed-flights"
+    flights(spark, [leg("N1", origin="SFG", FlightId=i) for i in range(50)]).write.parquet(path)
+    stored = spark.read.parquet(path)
+    postings = search.build_search_index(stored, "FlightId", search.FLIGHT_SEARCH_FIELDS, sort_fields=["FlightDate"])
+    stats = search.field_statistics(stored, search.FLIGHT_SEARCH_FIELDS)
+    page = search.indexed_search(postings, stats, stored, F.col("FlightId"), {"Origin": "sfg"}, [F.col("FlightDate").asc()], 10, 3)
+    assert "In(FlightId, [10,11,12])" in page._jdf.queryExecution().toString()

@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from contrail import schemas
 from contrail.sources import append_new_rows, publish_table, read_features, read_jsonl, replace_partitions, write_jsonl
 from contrail.sources.sinks import JSON_OPTIONS
@@ -59,17 +61,23 @@ def test_keyed_append_adds_each_key_once_and_partition_replace(spark, scratch):
     got = sorted((r.request_id, r.v) for r in spark.read.parquet(path).collect())
     assert got == [(1, "a"), (2, "b"), (3, "c")]
     replace_partitions(spark.createDataFrame([(9, day2, "z")], "request_id long, task_day date, v string"), path,
-                       "task_day")
+                       "task_day", "request_id")
     got = sorted((r.request_id, r.v) for r in spark.read.parquet(path).collect())
     assert got == [(1, "a"), (9, "z")]
 
 
-def test_partitioned_append_writes_one_file_per_value(spark, scratch):
+def test_partitioned_append_writes_few_files_and_splits_a_large_value(spark, scratch):
     path = os.path.join(tempfile.mkdtemp(dir=scratch), "queue")
     rows = [(i, dt.date(2016, 1, 1 + i % 20), "x") for i in range(400)]
     df = spark.createDataFrame(rows, "request_id long, task_day date, v string").repartition(7)
     append_new_rows(df, path, "request_id", partition_by="task_day")
     days = [d for d in os.listdir(path) if d.startswith("task_day=")]
     assert len(days) == 20
-    for d in days:
-        assert len([f for f in os.listdir(os.path.join(path, d)) if f.endswith(".parquet")]) == 1
+    files = [f for d in days for f in os.listdir(os.path.join(path, d)) if f.endswith(".parquet")]
+    assert len(files) < 20 + 8  # eight writers, so at most seven days are cut
+    large = os.path.join(tempfile.mkdtemp(dir=scratch), "queue")
+    one_day = df.withColumn("task_day", F.lit(dt.date(2016, 1, 1)))
+    append_new_rows(one_day, large, ["request_id", "task_day"], partition_by="task_day")
+    assert len([f for f in os.listdir(os.path.join(large, "task_day=2016-01-01")) if f.endswith(".parquet")]) == 8
+    append_new_rows(one_day, large, ["request_id", "task_day"], partition_by="task_day")
+    assert spark.read.parquet(large).count() == 400
