@@ -3,11 +3,13 @@
 Every line gets an integer id and a document is the sequence of its lines.
 Prefix doubling ranks the suffixes of all sequences by their first 1, 2, 4, ...
 lines: each round joins the ranks of two halves and refines the order.
-Suffixes that share a whole run form one interval of the suffix array.  A run
-counts once it holds ``min_words`` words, so every suffix is followed only as
-deep as its own run needs, and suffixes that no other shares drop out.  In each
-interval the first copy stays and the lines of the later ones are deleted;
-overlapping runs join to maximal ones.
+Suffixes that share a whole run form one interval of the suffix array.  In each
+interval the first copy stays and the lines of the later ones are deleted.
+
+Two kinds of runs are compared: the shortest with ``min_words`` words from each
+line on, and the shortest that ends with each line.  Inside a longer repeated
+run the first kind reaches back to its first line and the second kind on to its
+last, so together they cover it whole, and no suffix is followed any deeper.
 """
 
 from __future__ import annotations
@@ -25,7 +27,9 @@ def read_lines(documents: DataFrame, id_column: str, text_column: str, min_words
 
     ``place`` numbers the lines that have words.  ``run`` is how many such
     lines from here on reach ``min_words`` words (null if the document ends
-    before) and ``end`` is the last line of that run.
+    before) and ``end`` is the last line of that run.  ``tail`` is how many
+    such lines up to here reach ``min_words`` words (null if that is already
+    the run of the line where it starts).
     """
     lines = documents.select(
         document_key(id_column, text_column).alias("key"), F.posexplode(F.split(text_column, "\n")).alias("at", "line"))
@@ -36,7 +40,12 @@ def read_lines(documents: DataFrame, id_column: str, text_column: str, min_words
     placed = hashed.distinct().withColumns({"place": F.sum(filled).over(in_order), "before": F.sum("words").over(in_order) - F.col("words")})
     ahead = Window.partitionBy("key").orderBy("before").rangeBetween(0, min_words - 1)
     starts = (F.col("words") > 0) & (F.sum("words").over(ahead) >= min_words)
-    return placed.withColumns({"run": F.when(starts, F.sum(filled).over(ahead)), "end": F.when(starts, F.max("at").over(ahead))})
+    runs = placed.withColumns({"run": F.when(starts, F.sum(filled).over(ahead)), "end": F.when(starts, F.max("at").over(ahead)),
+                               "after": F.col("before") + F.col("words")})
+    behind = Window.partitionBy("key").orderBy("after").rangeBetween(Window.unboundedPreceding, -min_words)
+    skipped_words, skipped = (F.coalesce(F.max(name).over(behind), F.lit(0)) for name in ("after", "place"))
+    longer = (F.col("words") > 0) & (F.col("before") - skipped_words >= min_words)
+    return runs.withColumn("tail", F.when(longer, F.col("place") - skipped)).drop("before", "after")
 
 
 def ranked(suffixes: DataFrame, first: str, then: str, bucket, scratch: Scratch) -> DataFrame:
@@ -59,18 +68,22 @@ def later_copies(runs: DataFrame, names: list[str]) -> DataFrame:
 
 def repeated_runs(lines: DataFrame, min_words: int, scratch: Scratch) -> DataFrame:
     """Later copies of line runs with at least ``min_words`` words, as (``key``, ``at``, ``end``)."""
-    deepest = F.max("run").over(Window.partitionBy("key"))
+    deepest = F.max(F.greatest("run", "tail")).over(Window.partitionBy("key"))
     suffixes = scratch.save(lines.where("words > 0").select("key", "at", "place", "end", "run", "hash", "check", deepest.alias("deepest")))
+    tails = scratch.save(lines.where("tail is not null").select(
+        "key", (F.col("place") - F.col("tail") + 1).alias("place"), F.col("at").alias("end"), F.col("tail").alias("run")))
     by_hash = F.shiftrightunsigned("hash", 52)  # 4,096 buckets; any fixed order of lines will do
     level = ranked(suffixes, "hash", "check", by_hash.cast("long"), scratch)
     found, depth = [later_copies(level.where("run = 1"), ["rank"])], 1
     while depth < min_words:
-        if level.where(F.col("run") > depth).isEmpty():
-            break
         level = level.where(F.col("deepest") > depth)
+        if level.isEmpty():
+            break
         other = level.select(F.col("key"), F.col("place").alias("other_place"), F.col("rank").alias("then"))
         # Runs between depth and twice that: two halves that overlap name them.
-        runs = level.where((F.col("run") > depth) & (F.col("run") <= 2 * depth)).withColumn("other_place", F.col("place") + F.col("run") - depth)
+        due = (F.col("run") > depth) & (F.col("run") <= 2 * depth)
+        ending = tails.where(due).join(level.select("key", "place", "at", "rank"), ["key", "place"])
+        runs = level.where(due).select(ending.columns).unionByName(ending).withColumn("other_place", F.col("place") + F.col("run") - depth)
         runs = runs.join(other, ["key", "other_place"]).withColumnRenamed("rank", "start")
         found.append(later_copies(scratch.save(runs.select("key", "at", "end", "run", "start", "then")), ["run", "start", "then"]))
         pairs = level.withColumn("other_place", F.col("place") + depth).join(other, ["key", "other_place"]).drop("other_place")

@@ -81,24 +81,19 @@ def test_exact_copies_match_grouping_by_text(spark):
 
 
 def without_repeats(rows, least):
-    """Keep the first copy of every window of lines that just reaches ``least`` words."""
-    seen, out = set(), {}
-    for i, text in rows:
-        lines = text.split("\n")
-        full = [(at, line) for at, line in enumerate(lines) if line.split()]
-        dropped = set()
-        for s in range(len(full)):
-            words, run = 0, []
-            for at, line in full[s:]:
-                run.append(line)
-                words += len(line.split())
-                if words >= least:
-                    if tuple(run) in seen:
-                        dropped.update(range(full[s][0], at + 1))
-                    seen.add(tuple(run))
-                    break
-        out[i] = "\n".join(line for at, line in enumerate(lines) if at not in dropped)
-    return out
+    """Delete every run of ``least`` words or more that also starts at an earlier line, as far as both places agree."""
+    lines = {i: text.split("\n") for i, text in rows}
+    full = {i: [at for at, line in enumerate(all_) if line.split()] for i, all_ in lines.items()}
+    starts = [(i, n) for i in sorted(full) for n in range(len(full[i]))]
+    dropped = defaultdict(set)
+    for later, (i, n) in enumerate(starts):
+        for j, m in starts[:later]:
+            same = 0
+            while n + same < len(full[i]) and m + same < len(full[j]) and lines[i][full[i][n + same]] == lines[j][full[j][m + same]]:
+                same += 1
+            if sum(len(lines[i][at].split()) for at in full[i][n:n + same]) >= least:
+                dropped[i].update(range(full[i][n], full[i][n + same - 1] + 1))
+    return {i: "\n".join(line for at, line in enumerate(all_) if at not in dropped[i]) for i, all_ in lines.items()}
 
 
 def test_repeated_line_runs_match_a_scan(spark):
@@ -110,6 +105,12 @@ def test_repeated_line_runs_match_a_scan(spark):
     assert got == without_repeats(rows, 20)
 
 
+def test_repeated_runs_go_up_to_their_last_line(spark):
+    text = "\n".join(prose(seed, words) for seed, words in enumerate((10, 22, 93, 2)))
+    got = {r.doc_id: (r.text, r.lines_removed) for r in drop_repeated_lines(table(spark, [(1, text), (2, text), (3, text + "\nnew")])).collect()}
+    assert got == {1: (text, 0), 2: ("", 4), 3: ("new", 4)}
+
+
 def test_repeated_lines_leave_odd_rows(spark):
     got = drop_repeated_lines(table(spark, ODD)).collect()
     assert sorted((r.doc_id or 0, r.text or "") for r in got) == sorted((i or 0, t or "") for i, t in ODD)
