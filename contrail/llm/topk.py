@@ -49,10 +49,11 @@ def matrix(values: np.ndarray, rows: int) -> np.ndarray:
 
 
 def scored_pairs(queries: np.ndarray, vectors: np.ndarray, chosen: np.ndarray, scores: np.ndarray, k: int) -> pd.DataFrame:
-    """The k best of the chosen pairs per query, ties to the smaller vector id."""
+    """The k best of the chosen pairs per query, each vector id once, ties to the smaller id."""
     row, column = np.nonzero(chosen & (queries[:, None] != vectors[None, :]))
     found = pd.DataFrame({"query_id": queries[row], "vec_id": vectors[column], "score": scores[row, column].astype(np.int64)})
-    return found.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True]).groupby("query_id").head(k)
+    best_first = found.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
+    return best_first.drop_duplicates(["query_id", "vec_id"]).groupby("query_id").head(k)
 
 
 def search(k: int, first: bool):
@@ -85,7 +86,9 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, id_column: str =
     Components count as ``floor(scale * x)``.  A query is no answer to itself,
     ties go to the smaller id, and fewer than ``k`` others give fewer rows.
     Vectors that are null or hold null or non-finite components take no part,
-    nor do rows without id; shorter vectors count as padded by zeros.
+    nor do rows without id; shorter vectors count as padded by zeros.  Rows
+    that are stored twice count once, and an id with several vectors counts
+    with the pair that scores highest.
     """
     find_package(vectors.sparkSession)
     scratch = Scratch(vectors.sparkSession)
@@ -93,7 +96,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, id_column: str =
     def whole(rows: DataFrame) -> DataFrame:
         scaled = F.transform(vector_column, lambda x: F.floor(x.cast("double") * scale))
         return scratch.save(rows.where(usable(vector_column) & F.col(id_column).isNotNull()).select(
-            F.col(id_column).cast("long").alias("id"), scaled.alias("vector")))
+            F.col(id_column).cast("long").alias("id"), scaled.alias("vector")).distinct())
 
     candidates, asked = whole(vectors), whole(queries)
     dimensions = candidates.unionByName(asked).agg(F.max(F.size("vector"))).first()[0] or 1
@@ -105,14 +108,15 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, id_column: str =
 
     def phase(questions: DataFrame, first: bool) -> DataFrame:
         pairs = dealt.join(questions, "query_block").repartition("query_block", "vector_block")
-        return pairs.mapInPandas(search(k, first), BLOCK_SCHEMA)
+        scored = pairs.mapInPandas(search(k, first), BLOCK_SCHEMA).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+        return scored.withColumn("rank", F.row_number().over(best))
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    lists = phase(query_blocks, True).distinct().withColumn("rank", F.row_number().over(best))
+    lists = phase(query_blocks, True)
     lowest = F.lit(-(2**62)).cast("long")
     cutoffs = scratch.save(lists.where(F.col("rank") == k).select("query_id", F.col("score").alias("cutoff")))
     asked_again = query_blocks.select("query_block", F.posexplode("query_ids").alias("at", "query_id")).join(cutoffs, "query_id", "left")
     in_order = asked_again.groupBy("query_block").agg(F.sort_array(F.collect_list(F.struct("at", F.coalesce("cutoff", lowest).alias("cutoff")))).alias("all"))
     questions = query_blocks.join(in_order.select("query_block", F.col("all.cutoff").alias("cutoffs")), "query_block")
-    found = phase(questions, False).distinct().withColumn("rank", F.row_number().over(best))
+    found = phase(questions, False)
     return found.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -163,6 +163,21 @@ def test_top_k_matches_all_scores(spark):
         assert got[q] == [(i, -s) for s, i in scores[:5]]
 
 
+def test_top_k_counts_repeated_rows_once(spark):
+    rng = random.Random(9)
+    rows = [(i, [rng.gauss(0, 1) for _ in range(6)]) for i in range(40)]
+    repeated = [*rows, rows[0], rows[0], *rows[10:30], (5, rows[6][1]), (20, rows[21][1])]  # the last two give an id a second vector
+    vectors = spark.createDataFrame(repeated, "vec_id long, embedding array<double>")
+    got = defaultdict(list)
+    for r in top_k(vectors, vectors.where("vec_id in (0, 5, 20)"), 10).orderBy("query_id", "rank").collect():
+        got[r.query_id].append((r.vec_id, r.score))
+    for q in (0, 5, 20):
+        best = defaultdict(lambda: -math.inf)
+        for a, b in ((a, b) for i, a in repeated if i == q for b in repeated if b[0] != q):
+            best[b[0]] = max(best[b[0]], sum(math.floor(1024 * x) * math.floor(1024 * y) for x, y in zip(a, b[1])))
+        assert got[q] == sorted(best.items(), key=lambda pair: (-pair[1], pair[0]))[:10]
+
+
 def test_tokens_round_trip_and_equal_the_tokenizers_library(spark):
     from tokenizers import Tokenizer
 
