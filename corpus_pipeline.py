@@ -35,9 +35,15 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
-    dropped = link_near_copies(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(COLUMNS)
+    """One document of each group of near copies.
+
+    A document is named by its id and text, so different texts that share an id
+    or have none are told apart, and of rows that are equal in both one stays.
+    A group keeps its smallest id, and a document without id only if none has one.
+    """
+    keyed = docs.withColumn("_key", F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", F.xxhash64("text").alias("text_hash")))
+    dropped = link_near_copies(keyed, id_column="_key").where(~F.col("kept")).select("_key").distinct()
+    return keyed.join(dropped, "_key", "left_anti").dropDuplicates(["_key"]).select(COLUMNS)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from contrail.llm.bpe import decode_documents, default_vocabulary, encode_documents
 from contrail.llm.exact_dedup import group_copies
 from contrail.llm.language_id import identify_languages, learn_languages
@@ -68,6 +69,17 @@ def test_near_copies_match_all_pairs(spark):
     assert all(r.n_shingles == len(sets[i]) and r.kept == (i == component[i]) for i, r in got.items())
 
 
+def test_pipeline_keeps_one_row_of_each_group_of_near_copies(spark):
+    first, clean, twice, nameless = (prose(seed, 100) for seed in range(4))
+    rows = [(1, first), (2, first + " edited"), (2, clean), (3, twice), (3, twice), (None, nameless), (None, nameless), (None, nameless + " edited"),
+            (None, first + " again"), (4, None), (5, "")]
+    docs = table(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
+    got = [(r.doc_id, r.text) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()]
+    unnamed = [text for i, text in got if i is None]
+    assert len(unnamed) == 1 and unnamed[0] in (nameless, nameless + " edited")
+    assert sorted((i, t or "") for i, t in got if i is not None) == [(1, first), (2, clean), (3, twice), (4, ""), (5, "")]
+
+
 def test_exact_copies_match_grouping_by_text(spark):
     long = prose(1, 4_000)
     rows = [*ODD, (1, long), (2, long.replace(" ", "\n")), (3, long + "!"), (4, long[:-1]), (5, "a b"), (6, "ab"), (7, "a  b"), (8, "ba")]
