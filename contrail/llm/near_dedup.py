@@ -33,8 +33,8 @@ MULTIPLIERS = RANDOM.integers(0, 2**32, 2 * KEYS * HASHES, np.uint32) | np.uint3
 OFFSETS = RANDOM.integers(0, 2**32, 2 * KEYS * HASHES, np.uint32)
 MIXERS = RANDOM.integers(0, 2**64, 16, np.uint64) | np.uint64(1)
 #: Documents at similarity 0.75 agree in fewer than this share of all minhashes with
-#: odds of 1 in 4,000; only pairs that the star comparison left open are tested.
-LEAST_AGREEMENT = 0.65
+#: odds of 1 in 100,000; only pairs that the star comparison left open are tested.
+LEAST_AGREEMENT = 0.63
 SALTS = RANDOM.integers(0, 2**64, 2 * KEYS, np.uint64)
 
 
