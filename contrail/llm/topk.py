@@ -1,12 +1,12 @@
-"""Exact top-k search by inner product, with a uniform threshold in three phases.
+"""Exact top-k search by inner product, in two passes over all pairs.
 
 The dimensions are split into slices, and a slice's partial scores over a block
 of vectors form one list.  First every list gives its highest entries; their
 full scores set a cutoff that the k best must reach.  A vector at or above the
-cutoff has at least the cutoff's even share in some slice, so the second phase
-collects just the entries with that share.  The third resolves their full
-scores and keeps the k best.  Queries and vectors meet in blocks, so no task
-holds either table whole.
+cutoff has at least the cutoff's even share in some slice, so the second pass
+keeps the k best of the entries with that share.  Both passes compute every
+score, as matrix products; the cutoff only limits what is sorted and returned.
+Queries and vectors meet in blocks, so no task holds either table whole.
 """
 
 from __future__ import annotations
