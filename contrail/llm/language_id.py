@@ -9,6 +9,7 @@ odder than the texts it was trained on is rejected.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,17 +25,20 @@ DISCOUNT = 0.75
 SPACE = 32
 #: A text is rejected when its cross-entropy is this many deviations above its language's mean.
 REJECT_DEVIATIONS = 6.0
+#: Characters that take two 16-bit code units, and halves of such pairs.
+PAIRED = re.compile("[\ud800-\udfff\U00010000-\U0010ffff]")
 
 
 @lru_cache(1)
 def letters() -> np.ndarray:
-    """Whether each 16-bit code unit is a letter; halves of surrogate pairs count as letters."""
+    """Whether each 16-bit code unit is a letter; surrogate halves are, as ``ngrams`` leaves only those of letters."""
     return np.array([0xD800 <= c < 0xE000 or chr(c).isalpha() for c in range(2**16)])
 
 
 def ngrams(text: str | None) -> np.ndarray:
     """The packed n-grams that end at each character; anything but letters is one space."""
-    codes = np.frombuffer((text or "").lower().encode("utf-16-le", "surrogatepass"), np.uint16)
+    lower = PAIRED.sub(lambda found: found[0] if found[0].isalpha() else " ", (text or "").lower())
+    codes = np.frombuffer(lower.encode("utf-16-le", "surrogatepass"), np.uint16)
     is_letter = letters()[codes]
     codes = np.where(is_letter, codes, SPACE)[is_letter | np.append(True, is_letter[:-1])[:len(codes)]]
     if not is_letter.any():

@@ -248,8 +248,8 @@ def test_languages_on_held_out_texts(spark, sf001):
     models = learn_languages(documents.where(~held_out))
     judged = identify_languages(documents.where(held_out), models)
     assert judged.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.95
-    odd = {r.text: r.lang_pred for r in identify_languages(table(spark, [*ODD, (1, "12 %")]), models).collect()}
-    assert odd[None] == odd[""] == odd["12 %"] == "und" != odd["one"]
+    odd = {r.text: r.lang_pred for r in identify_languages(table(spark, [*ODD, (1, "12 %"), (2, "😀 🎉🎉"), (3, "one 😀"), (4, "one 12")]), models).collect()}
+    assert odd[None] == odd[""] == odd["12 %"] == odd["😀 🎉🎉"] == "und" != odd["one"] and odd["one 😀"] == odd["one 12"]
 
 
 def test_empty_tables_give_empty_results(spark):
