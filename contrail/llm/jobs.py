@@ -9,6 +9,7 @@ from contrail.llm.bpe import encode_documents
 from contrail.llm.exact_dedup import group_copies, without_white_space
 from contrail.llm.language_id import identify_languages, learn_languages
 from contrail.llm.line_dedup import drop_repeated_lines
+from contrail.llm.merkle import build_manifest, prove, row_digest
 from contrail.llm.mixing import mix_sources
 from contrail.llm.near_dedup import link_near_copies
 from contrail.llm.sharding import assign_shards
@@ -89,3 +90,13 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest-scoring vectors for every hundredth vector."""
     vectors = read(spark, data_dir, "embeddings").select("vec_id", "embedding")
     return top_k(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A proof of every document against the manifest of all, a third of them with their text in lower case."""
+    capitals = "".join(map(chr, range(ord("A"), ord("Z") + 1)))
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    claimed = F.when(changed, row_digest(["doc_id", "source", "lang", "n_chars", F.translate("text", capitals, capitals.lower())]))
+    manifest = build_manifest(read(spark, data_dir, "documents"), ["doc_id", "source", "lang", "n_chars", "text"], carried={"claimed": claimed})
+    return prove(manifest, claimed=F.coalesce("carried.claimed", "leaf")).select(
+        F.col("id").alias("doc_id"), "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")

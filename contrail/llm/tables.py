@@ -87,3 +87,23 @@ def running_total(df: DataFrame, bucket: str, order: list[str], value: Column, n
         .withColumn(name, F.col(name) + F.col("_offset"))
         .drop("_offset")
     )
+
+
+def number_rows(df: DataFrame, order: list[str], name: str, scratch: Scratch) -> DataFrame:
+    """Save ``df`` with ``name``: each row's place in ``order``, from 0 without gaps.
+
+    Rows are dealt by ranges and sorted within them; the sizes of the ranges
+    then give where each one starts, so no task orders the whole table.
+    """
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = scratch.save(ranged.withColumn(name, F.monotonically_increasing_id()))
+    # The number is the partition's, shifted by 33 bits, and the row's place in it.
+    part = F.shiftright(name, 33)
+    sizes = placed.groupBy(part.alias("_part")).agg(F.count("*").alias("_size"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_part", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_start"))
+    return (
+        placed.join(F.broadcast(starts), part == F.col("_part"))  # one row per partition
+        .withColumn(name, F.col("_start") + F.col(name).bitwiseAND(2**33 - 1))
+        .drop("_part", "_start")
+    )
