@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from contrail.llm.bpe import encode_documents
 from contrail.llm.exact_dedup import group_copies, without_white_space
+from contrail.llm.hard_negatives import mine_hard_negatives
 from contrail.llm.language_id import identify_languages, learn_languages
 from contrail.llm.line_dedup import drop_repeated_lines
 from contrail.llm.merkle import build_manifest, prove, row_digest
@@ -15,7 +16,7 @@ from contrail.llm.near_dedup import link_near_copies
 from contrail.llm.sharding import assign_shards
 from contrail.llm.tables import read
 from contrail.llm.token_counts import count_tokens, masking_edits
-from contrail.llm.topk import top_k
+from contrail.llm.topk import top_k, usable
 from contrail.llm.toxicity import learn_insults, score_toxicity
 
 
@@ -100,3 +101,11 @@ def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
     manifest = build_manifest(read(spark, data_dir, "documents"), ["doc_id", "source", "lang", "n_chars", "text"], carried={"claimed": claimed})
     return prove(manifest, claimed=F.coalesce("carried.claimed", "leaf")).select(
         F.col("id").alias("doc_id"), "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector, with every seventh vector's label moved on by one."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read(spark, data_dir, "embeddings").where(usable("embedding")).select(
+        "vec_id", label.alias("label"), F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
+    return mine_hard_negatives(vectors, vectors.where("vec_id % 100 = 0"))
