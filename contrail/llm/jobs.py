@@ -10,6 +10,7 @@ from contrail.llm.exact_dedup import group_copies, without_white_space
 from contrail.llm.hard_negatives import mine_hard_negatives
 from contrail.llm.language_id import identify_languages, learn_languages
 from contrail.llm.line_dedup import drop_repeated_lines
+from contrail.llm.line_quality import learn_quality, score_quality
 from contrail.llm.merkle import build_manifest, prove, row_digest
 from contrail.llm.mixing import mix_sources
 from contrail.llm.near_dedup import link_near_copies
@@ -109,3 +110,12 @@ def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = read(spark, data_dir, "embeddings").where(usable("embedding")).select(
         "vec_id", label.alias("label"), F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
     return mine_hard_negatives(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned from four fifths of the labelled ones."""
+    documents = read(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = learn_quality(documents, read(spark, data_dir, "labels").where(~held_out))
+    scored = score_quality(documents, model, output="score")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
