@@ -8,7 +8,9 @@ Candidates are confirmed on their full shingle sets.
 Groups of copies can be huge, so pairs within a group are never listed.
 Documents with equal sets are one node.  Each node is first compared with the
 best connected node that it meets, which settles most of a group.  Pairs are
-listed only between nodes that are still in different components.
+listed only between nodes that are still in different components, and only where
+their numbers of shingles per cell, which bound the shingles that two sets can
+share, allow a link.
 """
 
 from __future__ import annotations
@@ -32,9 +34,8 @@ RANDOM = np.random.default_rng(20_240_501)
 MULTIPLIERS = RANDOM.integers(0, 2**32, 2 * KEYS * HASHES, np.uint32) | np.uint32(1)
 OFFSETS = RANDOM.integers(0, 2**32, 2 * KEYS * HASHES, np.uint32)
 MIXERS = RANDOM.integers(0, 2**64, 16, np.uint64) | np.uint64(1)
-#: Documents at similarity 0.75 agree in fewer than this share of all minhashes with
-#: odds of 1 in 100,000; only pairs that the star comparison left open are tested.
-LEAST_AGREEMENT = 0.63
+#: A set's shingles are counted in this many cells, up to ``FULL`` in each.
+CELLS, FULL = 256, 127
 SALTS = RANDOM.integers(0, 2**64, 2 * KEYS, np.uint64)
 
 
@@ -72,18 +73,17 @@ def band_keys(least: np.ndarray) -> np.ndarray:
 
 def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, sets, keys, lows = [], [], [], []
+        sizes, sets, keys, cells = [], [], [], []
         for text in batch.column(1):
             values = shingles(text.as_py())
             sizes.append(len(values))
             sets.append(xxhash.xxh3_128_digest(values.tobytes()))
-            least = minhashes(values)
-            keys.append(band_keys(least))
-            lows.append((least & 0xFF).astype(np.uint8).view(np.int8))
+            keys.append(band_keys(minhashes(values)))
+            cells.append(np.bincount((values % np.uint64(CELLS)).astype(np.int64), minlength=CELLS).clip(max=FULL).astype(np.int8))
         a, b = (pa.array([k[side] for k in keys], pa.list_(pa.int64())) for side in (slice(KEYS), slice(KEYS, None)))
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()), a, b, pa.array(lows, pa.list_(pa.int8()))],
-            names=["id", "size", "set", "a", "b", "lows"])
+            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()), a, b, pa.array(cells, pa.list_(pa.int8()))],
+            names=["id", "size", "set", "a", "b", "cells"])
 
 
 def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,11 +146,11 @@ def link_near_copies(documents: DataFrame, similarity: float = 0.75, id_column:
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     longs = T.ArrayType(T.LongType())
     schema = T.StructType([texts.schema["id"], T.StructField("size", T.LongType()), T.StructField("set", T.BinaryType()),
-                           T.StructField("a", longs), T.StructField("b", longs), T.StructField("lows", T.ArrayType(T.ByteType()))])
+                           T.StructField("a", longs), T.StructField("b", longs), T.StructField("cells", T.ArrayType(T.ByteType()))])
     sketches = scratch.save(texts.mapInArrow(sketch, schema))
     linkable = sketches.where("size > 0 and id is not null")
     classes = scratch.save(linkable.groupBy("size", "set").agg(F.min("id").alias("node")))
-    nodes = linkable.join(classes.select("set", F.col("node").alias("id")), ["id", "set"]).select(F.col("id").alias("node"), "size", "a", "b", "lows")
+    nodes = linkable.join(classes.select("set", F.col("node").alias("id")), ["id", "set"]).select(F.col("id").alias("node"), "size", "a", "b", "cells")
 
     # Nodes that meet others in a table of collection A, and how many they meet.
     entries = nodes.select("node", "size", F.explode("a").alias("bucket"))
@@ -184,14 +184,16 @@ def link_near_copies(documents: DataFrame, similarity: float = 0.75, id_column:
         .agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n = 1").groupBy("node").agg(F.count("*").alias("own"))
     )
     open_ = open_.join(own, "node", "left").withColumn("common", F.col("size") - F.coalesce("own", F.lit(0))).drop("own")
-    open_ = scratch.save(open_.join(nodes.select("node", "a", "b", "lows"), "node"))
+    open_ = scratch.save(open_.join(nodes.select("node", "a", "b", "cells"), "node"))
     left, right = open_.where("component != largest").alias("l"), open_.alias("r")
     once = (F.col("r.component") == F.col("r.largest")) | (F.col("l.node") < F.col("r.node"))
     alike = F.least("l.size", "r.size") >= similarity * F.greatest("l.size", "r.size")
     reachable = (1 + similarity) * F.least("l.common", "r.common") >= similarity * (F.col("l.size") + F.col("r.size"))
     first_shared = F.array_min(F.array_intersect("l.a", "r.a")) == F.col("l.bucket")
-    agreeing = F.size(F.filter(F.zip_with("l.lows", "r.lows", lambda x, y: x == y), lambda same: same))
-    likely = agreeing >= int(LEAST_AGREEMENT / 0.75 * similarity * len(MULTIPLIERS))
+    # Two sets share at most the lesser count of each cell; full cells may hold more.
+    smaller = F.least("l.size", "r.size")
+    in_cells = F.zip_with("l.cells", "r.cells", lambda x, y: F.when(F.least(x, y) == FULL, smaller).otherwise(F.least(x, y).cast("long")))
+    likely = (1 + similarity) * F.aggregate(in_cells, F.lit(0).cast("long"), lambda total, n: total + n) >= similarity * (F.col("l.size") + F.col("r.size"))
     pairs = left.join(right, (F.col("l.bucket") == F.col("r.bucket")) & (F.col("l.component") != F.col("r.component")) & once & alike & reachable
                       & F.arrays_overlap("l.b", "r.b") & first_shared & likely)
     more = confirmed(pairs.select(F.col("l.node").alias("left"), F.col("r.node").alias("right")), sets, similarity, scratch)

@@ -66,9 +66,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
 def document_key(id_column: str, text_column: str) -> Column:
     """Names a document by its id and text, so null and repeated ids stay apart.
 
-    Rows equal in both are one document that is stored twice.
+    Rows equal in both are one document that is stored twice.  The text's hash
+    has 128 bits, so that texts without id don't meet by chance in any corpus.
     """
-    return F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"))
+    return F.struct(F.col(id_column).alias("id"), text_name(text_column).alias("text_hash"))
+
+
+def text_name(text_column: str) -> Column:
+    return F.unhex(F.md5(F.col(text_column).cast("binary")))
 
 
 def running_total(df: DataFrame, bucket: str, order: list[str], value: Column, name: str) -> DataFrame:

@@ -15,7 +15,7 @@ from contrail.llm.bpe import encode_documents
 from contrail.llm.line_dedup import drop_repeated_lines
 from contrail.llm.mixing import mix_sources
 from contrail.llm.near_dedup import link_near_copies
-from contrail.llm.tables import Scratch, read
+from contrail.llm.tables import Scratch, read, text_name
 from contrail.llm.toxicity import learn_insults, score_toxicity
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -41,7 +41,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     or have none are told apart, and of rows that are equal in both one stays.
     A group keeps its smallest id, and a document without id only if none has one.
     """
-    keyed = docs.withColumn("_key", F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", F.xxhash64("text").alias("text_hash")))
+    keyed = docs.withColumn("_key", F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", text_name("text").alias("text_hash")))
     dropped = link_near_copies(keyed, id_column="_key").where(~F.col("kept")).select("_key").distinct()
     return keyed.join(dropped, "_key", "left_anti").dropDuplicates(["_key"]).select(COLUMNS)
 

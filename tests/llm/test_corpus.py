@@ -8,6 +8,7 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,6 +70,44 @@ def test_near_copies_match_all_pairs(spark):
     assert all(r.n_shingles == len(sets[i]) and r.kept == (i == component[i]) for i, r in got.items())
 
 
+def test_large_group_of_edited_copies_matches_all_pairs(spark):
+    """2,000 copies of one text with up to 45 of 150 words changed: most are linked, many just fail to be."""
+    rng, base, rows = random.Random(8), prose(99, 150).split(), []
+    for i in range(2_000):
+        words = list(base)
+        for at in rng.sample(range(150), rng.randrange(46) if i % 4 else 3):
+            words[at] = rng.choice(WORDS)
+        rows.append((i, " ".join(words)))
+    sets = [text_set(text) for _, text in rows]
+    numbers = {shingle: n for n, shingle in enumerate(sorted(set().union(*sets)))}
+    holds = np.zeros((len(sets), len(numbers)), np.float32)
+    for i, shingles in enumerate(sets):
+        holds[i, [numbers[shingle] for shingle in shingles]] = 1
+    common, sizes = holds @ holds.T, holds.sum(axis=1)
+    linked = 100 * common >= 75 * (sizes[:, None] + sizes - common)
+    component = np.arange(len(sets))
+    while ((least := np.array([component[row].min() for row in linked])) != component).any():
+        component = least
+    got = {r.doc_id: r.component_id for r in link_near_copies(table(spark, rows)).collect()}
+    assert got == dict(enumerate(component.tolist()))
+    assert 200 < len(set(got.values())) < 1_800
+
+
+def test_pairs_close_to_the_threshold_are_found(spark):
+    rng, rows, alike = random.Random(9), [], []
+    for pair in range(400):
+        words = prose(1_000 + pair, 200).split()
+        edited = list(words)
+        for at in rng.sample(range(200), 5):
+            edited[at] = f"edit{rng.random()}"
+        rows += [(2 * pair, " ".join(words)), (2 * pair + 1, " ".join(edited))]
+        a, b = text_set(rows[-2][1]), text_set(rows[-1][1])
+        if 0.75 <= len(a & b) / len(a | b) < 0.8:
+            alike.append(2 * pair + 1)
+    got = {r.doc_id: r.component_id for r in link_near_copies(table(spark, rows)).collect()}
+    assert len(alike) > 200 and sum(got[i] == i - 1 for i in alike) >= 0.99 * len(alike)
+
+
 def test_pipeline_keeps_one_row_of_each_group_of_near_copies(spark):
     first, clean, twice, nameless = (prose(seed, 100) for seed in range(4))
     rows = [(1, first), (2, first + " edited"), (2, clean), (3, twice), (3, twice), (None, nameless), (None, nameless), (None, nameless + " edited"),
