@@ -97,9 +97,14 @@ def is_json_object(value) -> F.Column:
 
 
 def hourly_requests(decoded: DataFrame) -> DataFrame:
-    """``hour, Carrier, requests``: distinct request ids per hour of their own Timestamp."""
-    return decoded.where("Timestamp is not null and UUID is not null").groupBy(
-        F.date_trunc("hour", "Timestamp").alias("hour"), "Carrier").agg(F.count_distinct("UUID").alias("requests"))
+    """``hour, Carrier, requests``: each request id once per hour of its own Timestamp and carrier.
+
+    On a stream, the ids seen are kept for good, since messages may be any time
+    late; keep the state on disk (RocksDB) where it outgrows memory.
+    """
+    dated = decoded.where("Timestamp is not null and UUID is not null")
+    once = dated.select(F.date_trunc("hour", "Timestamp").alias("hour"), "Carrier", "UUID").dropDuplicates(["hour", "Carrier", "UUID"])
+    return once.groupBy("hour", "Carrier").agg(F.count("*").alias("requests"))
 
 
 DECODED_FIELDS = ("message_id", "received_at") + REQUEST_FIELDS

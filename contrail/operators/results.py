@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from contrail.functions import delay_label
 from contrail.ml.features import bucketize_delay
@@ -12,13 +13,25 @@ from contrail.schemas import PREDICTION_RESULTS
 RESULT_FIELDS = tuple(f.name for f in PREDICTION_RESULTS.fields)
 
 
-def current_results(results: DataFrame) -> DataFrame:
-    """One row per UUID: the version with the latest written_at; among those
-    the greatest prediction, nulls last.  One partial-aggregated shuffle."""
-    rest = [c for c in RESULT_FIELDS if c not in ("UUID", "written_at", "prediction")]
-    version = F.struct("written_at", "prediction", *rest)
-    kept = results.groupBy("UUID").agg(F.max(version).alias("_v"))
-    return kept.select(*[F.col("UUID") if c == "UUID" else F.col(f"_v.{c}").alias(c) for c in RESULT_FIELDS])
+#: Where a held result came from.  Of several results of a request, the one of the greatest origin counts.
+STORED, BACKFILLED, STREAMED = 0, 1, 2
+HELD_RESULTS = T.StructType([*PREDICTION_RESULTS.fields, T.StructField("came_from", T.IntegerType()), T.StructField("message_id", T.LongType())])
+
+#: Of the results of one origin, the greatest in these columns is the newest.
+RESULT_VERSION = ("message_id", "written_at", "prediction")
+
+
+def with_origin(results: DataFrame, origin: int) -> DataFrame:
+    """Results as they are held: with their origin, and the message that they answer if there is one."""
+    message = F.col("message_id") if "message_id" in results.columns else F.lit(None).cast("long")
+    return results.select(*RESULT_FIELDS, F.lit(origin).alias("came_from"), message.alias("message_id"))
+
+
+def served_results(held: DataFrame) -> DataFrame:
+    """One result per UUID from all its versions: the newest one of the greatest origin."""
+    order = list(dict.fromkeys(["came_from", *RESULT_VERSION, *HELD_RESULTS.names]))
+    latest = held.groupBy("UUID").agg(F.max(F.struct(*(c for c in order if c != "UUID"))).alias("_latest"))
+    return latest.select("UUID", *(f"_latest.{c}" for c in RESULT_FIELDS if c != "UUID"))
 
 
 def label_predictions(results: DataFrame) -> DataFrame:

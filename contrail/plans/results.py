@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from contrail.operators import lookups, results
-from contrail.plans.common import publish, published_path, table
-from contrail.sources.versions import current_version
+from contrail.plans.common import published_path, state_of, table
+from contrail.sources.merges import MergedTable
 
 
 def prediction_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,19 +31,31 @@ def served_prediction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.prediction_outcomes(table(spark, data_dir, "prediction_results"), table(spark, data_dir, "on_time"))
 
 
+def results_table(spark: SparkSession, data_dir: str) -> MergedTable:
+    """The results that status polls read, one per request and origin."""
+    return MergedTable(spark, published_path(spark, data_dir, "results_by_request"), results.HELD_RESULTS, key=["UUID", "came_from"],
+                       version=results.RESULT_VERSION, lookup="UUID")
+
+
+def merge_stored_results(spark: SparkSession, data_dir: str) -> MergedTable:
+    """Merge the stored results, unless they are held as they are now."""
+    held = results_table(spark, data_dir)
+    stored = results.with_origin(table(spark, data_dir, "prediction_results"), results.STORED)
+    held.merge(stored, f"stored-{state_of(spark, data_dir, ['prediction_results'])}")
+    return held
+
+
 def merge_prediction_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the results into the current-results table keyed by UUID.
+    """Upsert the stored results into the table that status polls read, and return their current versions.
 
-    Held and incoming rows are reduced per UUID into a new version of the
-    table, so a stopped merge leaves the old one in place.
+    A merge writes only its own rows.  Results that the table got otherwise, or
+    from other deliveries, stay as they are.
     """
-    incoming = table(spark, data_dir, "prediction_results")
-    return merge_results(spark, data_dir, incoming)
+    held = merge_stored_results(spark, data_dir).read(F.col("came_from") == results.STORED)
+    delivered = table(spark, data_dir, "prediction_results").select("UUID").distinct()
+    return held.join(delivered, "UUID", "left_semi").select(*results.RESULT_FIELDS)
 
 
-def merge_results(spark: SparkSession, data_dir: str, incoming: DataFrame) -> DataFrame:
-    held = current_version(spark, published_path(spark, data_dir, "prediction_results_current"))
-    if held:
-        incoming = incoming.unionByName(spark.read.parquet(held).select(*incoming.columns))
-    merged = results.current_results(incoming)
-    return publish(spark, data_dir, "prediction_results_current", merged, "UUID", clustering="sorted").select(*results.RESULT_FIELDS)
+def served_predictions(spark: SparkSession, data_dir: str, ids: Sequence[str]) -> DataFrame:
+    """The results that polls for a few requests get; their ids reach the scan."""
+    return results.served_results(results_table(spark, data_dir).versions(F.col("UUID").isin(list(ids))))

@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from contrail.operators import lookups
 from contrail.operators import requests as rq
-from contrail.operators.results import RESULT_FIELDS, current_results
+from contrail.operators.results import RESULT_FIELDS, STREAMED, served_results, with_origin
 from contrail.plans import training
 from contrail.plans.common import publish, table
+from contrail.plans.results import merge_stored_results
 from contrail.schemas import STATUS_POLLS
 from contrail.session import ensure_utc, path_exists, stream_checkpoint, workspace
+from contrail.sources.merges import MergedTable
 from contrail.streaming import requests as stream_requests
-from contrail.streaming.requests import read_request_stream, write_stream
+from contrail.streaming.requests import merge_stream, read_request_stream, write_stream
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,15 +71,18 @@ def stream_decoded_requests(spark: SparkSession, data_dir: str, trigger: str = "
 
 
 def stream_hourly_requests(spark: SparkSession, data_dir: str, trigger: str = "available_now") -> DataFrame:
-    """Requests per hour and carrier, counted over all that the stream has delivered.
+    """Requests per hour and carrier, kept up as messages arrive.
 
-    The stream only decodes and appends, so it keeps no state that would grow
-    with late messages; retries are counted once when the sink is read.
+    The stream's state holds the request ids of each hour and the counts; Spark
+    commits it with the batch.  A batch reads and changes only the counts of the
+    hours that it has new requests for, however late they are, and merges them
+    under the batch's number, so a repeated batch changes nothing.
     """
-    requests = rq.triage_messages(_messages(spark, data_dir)).where("is_object").select("Timestamp", "Carrier", "UUID")
-    sink = _sink(spark, data_dir, "hourly_requests")
-    _run([write_stream(requests, sink, stream_checkpoint(spark, sink), trigger)], trigger)
-    return rq.hourly_requests(_read_sink(spark, sink, requests))
+    counts = rq.hourly_requests(rq.triage_messages(_messages(spark, data_dir)).where("is_object"))
+    sink = _sink(spark, data_dir, "requests_by_hour")
+    held = MergedTable(spark, sink, counts.schema, key=["hour", "Carrier"], version=["requests"])
+    _run([merge_stream(counts, held, stream_checkpoint(spark, sink), trigger, mode="update")], trigger)
+    return held.read()
 
 
 def decoded_request_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,23 +114,25 @@ def response_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_stream_responses(spark: SparkSession, data_dir: str, trigger: str = "available_now") -> DataFrame:
-    """Fold the scorer's responses into the current results that status polls look up.
+    """Fold the scorer's responses into the results that status polls look up.
 
     A response replaces any stored result of its request, and of several the
     one with the greatest message id counts.  ``written_at`` is the time of
-    the sink's file, so merging the same responses again changes nothing.
+    the sink's file.  The responses are read as a stream, so a merge holds only
+    those that no earlier merge had.
     """
     score_request_stream(spark, data_dir, trigger)
-    stored = current_results(table(spark, data_dir, "prediction_results"))
+    held = merge_stored_results(spark, data_dir)
     sink = _sink(spark, data_dir, "responses")
-    merged = stored
+    delivered = table(spark, data_dir, "prediction_results").select("UUID")
     if path_exists(spark, f"{sink}/kind=response"):
-        responses = spark.read.parquet(sink).where((F.col("kind") == "response") & F.col("UUID").isNotNull()).select(
-            "*", F.col("_metadata.file_modification_time").alias("written_at"))
-        fields = F.struct("message_id", *[c for c in RESULT_FIELDS if c != "UUID"])
-        latest = responses.groupBy("UUID").agg(F.max(fields).alias("last")).select("UUID", "last.*").select(*RESULT_FIELDS)
-        merged = latest.unionByName(stored.join(latest.select("UUID"), "UUID", "left_anti"))
-    return publish(spark, data_dir, "prediction_results_current", merged, "UUID").select(*RESULT_FIELDS)
+        rows = spark.read.parquet(sink)
+        responses = spark.readStream.schema(rows.schema).parquet(sink).where((F.col("kind") == "response") & F.col("UUID").isNotNull())
+        written = responses.withColumn("written_at", F.col("_metadata.file_modification_time"))
+        checkpoint = stream_checkpoint(spark, f"{sink}_merged")
+        _run([merge_stream(with_origin(written, STREAMED), held, checkpoint, trigger)], trigger)
+        delivered = delivered.unionByName(rows.where("kind = 'response'").select("UUID"))
+    return served_results(held.versions()).join(delivered.distinct(), "UUID", "left_semi").select(*RESULT_FIELDS)
 
 
 def stream_prediction_status(spark: SparkSession, data_dir: str, trigger: str = "available_now") -> DataFrame:

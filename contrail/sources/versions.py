@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 
-def _file_system(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path, hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -24,7 +24,7 @@ def input_state(spark: SparkSession, paths: Sequence[str]) -> str:
     """A digest of the names, sizes and times of all files under ``paths``."""
     seen = []
     for path in paths:
-        hadoop_path, files = _file_system(spark, path)
+        hadoop_path, files = file_system(spark, path)
         listed = files.listFiles(hadoop_path, True)
         while listed.hasNext():
             file = listed.next()
@@ -38,13 +38,13 @@ def new_version(path: str) -> str:
 
 
 def make_current(spark: SparkSession, version: str, state: str = "") -> None:
-    marker, files = _file_system(spark, f"{version}.current-{state}")
+    marker, files = file_system(spark, f"{version}.current-{state}")
     files.create(marker).close()
 
 
 def current_version(spark: SparkSession, path: str, state: str | None = None) -> str | None:
     """The newest finished version under ``path``, or the newest one of an input state."""
-    markers, files = _file_system(spark, f"{path}/*.current-{'*' if state is None else state}")
+    markers, files = file_system(spark, f"{path}/*.current-{'*' if state is None else state}")
     found = files.globStatus(markers)
     names = sorted(status.getPath().getName() for status in found or ())
     return f"{path}/{names[-1].split('.current-')[0]}" if names else None

@@ -11,6 +11,7 @@ exactly-once across restarts.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping
 
 from pyspark.ml import PipelineModel
@@ -22,6 +23,7 @@ from contrail.ml import models
 from contrail.operators import requests as rq
 from contrail.schemas import REQUEST_MESSAGES
 from contrail.session import path_exists
+from contrail.sources.merges import MergedTable
 
 RESPONSE_FIELDS = ("message_id", "UUID", "Carrier", "DayOfMonth", "DayOfWeek", "DayOfYear", "DepDelay", "Dest",
                    "Distance", "FlightDate", "FlightNum", "Origin", "Timestamp", "Route", "prediction")
@@ -135,5 +137,16 @@ def write_stream(df: DataFrame, path: str, checkpoint: str, trigger: str = "10 s
     return _trigger(writer, trigger).start()
 
 
+def merge_stream(df: DataFrame, held: MergedTable, checkpoint: str, trigger: str = "10 seconds", mode: str = "append") -> StreamingQuery:
+    """Merge each non-empty micro-batch into a table, named by the batch's number so that a repeat counts once."""
+    stream = hashlib.sha1(checkpoint.encode()).hexdigest()[:8]
+
+    def merge(batch: DataFrame, number: int) -> None:
+        if not batch.isEmpty():
+            held.merge(batch, f"batch-{stream}-{number:012d}")
+
+    return _trigger(df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(merge), trigger).start()
+
+
 def write_response_stream(scored: DataFrame, path: str, checkpoint: str, trigger: str = "10 seconds") -> StreamingQuery:
     return write_stream(scored, path, checkpoint, trigger)
