@@ -61,6 +61,14 @@ def split_accepted(features: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
+def training_records(flights: DataFrame) -> DataFrame:
+    """One training record per flown flight; day parts come from the flight date, not the feed's text."""
+    date = F.col("FlightDate")
+    return flights.where("Cancelled = 0").dropDuplicates(["FlightId"]).select(
+        "FlightId", "ArrDelay", "CRSArrTime", "CRSDepTime", "Carrier", F.dayofmonth(date).alias("DayOfMonth"),
+        (F.weekday(date) + 1).alias("DayOfWeek"), F.dayofyear(date).alias("DayOfYear"), "DepDelay", "Dest", "Distance", "FlightDate", "FlightNum", "Origin")
+
+
 def bucketize_delay(df: DataFrame, splits: Sequence[float] = DELAY_SPLITS,
                     input_col: str = "ArrDelay", output_col: str = "ArrDelayBucket") -> DataFrame:
     """Delay class as a double: bucket i holds ``splits[i] <= x < splits[i+1]``.

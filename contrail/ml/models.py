@@ -178,7 +178,8 @@ def regression_metrics(predictions: DataFrame, label: str = "label") -> DataFram
     """``test_rows, median_abs_error, r2`` over scored rows with a label.
 
     The median is an exact distributed selection (``exact_median``); the
-    rest is one aggregate with SST taken as ``var_pop(label) * n``.  The
+    rest is one aggregate with SST taken as ``var_pop(label) * n``; where all
+    labels are equal, r2 is null.  The
     scored rows are persisted for these passes, so the model runs once.
     """
     err = F.col("prediction") - F.col(label)
@@ -189,7 +190,7 @@ def regression_metrics(predictions: DataFrame, label: str = "label") -> DataFram
         median = exact_median(scored, "_abs_err")
         totals = scored.agg(
             n.alias("test_rows"),
-            (F.lit(1.0) - F.sum(F.col("_err") * F.col("_err")) / (F.var_pop(label) * n)).alias("r2"),
+            (F.lit(1.0) - F.try_divide(F.sum(F.col("_err") * F.col("_err")), F.var_pop(label) * n)).alias("r2"),
         ).first()
     finally:
         scored.unpersist()

@@ -107,6 +107,23 @@ def hourly_requests(decoded: DataFrame) -> DataFrame:
     return once.groupBy("hour", "Carrier").agg(F.count("*").alias("requests"))
 
 
+def field_types(messages: DataFrame) -> DataFrame:
+    """``field, json_type, messages, first_received, last_received`` over the top-level fields of JSON objects.
+
+    ``fields`` of each message is a variant, which keeps every value with its own
+    type, so a field may be a number in one message and text in another.
+    """
+    fields = messages.where("fields is not null").lateralJoin(
+        messages.sparkSession.tvf.variant_explode(F.col("fields").outer()).select(F.col("key").alias("field"), F.schema_of_variant("value").alias("type")))
+    kind = F.col("type")
+    json_type = (
+        F.when(kind == "VOID", "null").when(kind == "STRING", "string").when(kind == "BOOLEAN", "boolean")
+        .when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array").otherwise("number")
+    )
+    return fields.groupBy("field", json_type.alias("json_type")).agg(
+        F.count("*").alias("messages"), F.min("received_at").alias("first_received"), F.max("received_at").alias("last_received"))
+
+
 DECODED_FIELDS = ("message_id", "received_at") + REQUEST_FIELDS
 
 

@@ -53,3 +53,18 @@ def prediction_outcomes(results: DataFrame, flights: DataFrame) -> DataFrame:
     flown = flights.join(predicted.select(*key).distinct(), key, "left_semi").groupBy(*key).agg(first)
     compared = bucketize_delay(predicted.select(*key, "prediction").join(flown, key, "left"), output_col="actual")
     return compared.groupBy("prediction", "actual").agg(F.count("*").alias("predictions"))
+
+
+def prediction_waits(polls: DataFrame, results: DataFrame) -> DataFrame:
+    """``month, requests, unanswered, mean_wait, longest_wait``: how long users polled for their prediction.
+
+    A request counts in the month of its first poll.  Its answer is seen at the
+    first poll at or after its first result was written.  Waits are in seconds.
+    """
+    written = results.groupBy("UUID").agg(F.min("written_at").alias("answered_at"))
+    asked = polls.join(written, "UUID", "left").groupBy("UUID").agg(
+        F.min("polled_at").alias("first_poll"), F.min(F.when(F.col("polled_at") >= F.col("answered_at"), F.col("polled_at"))).alias("seen_at"))
+    wait = (F.unix_micros("seen_at") - F.unix_micros("first_poll")) / 1e6
+    return asked.groupBy(F.trunc("first_poll", "month").alias("month")).agg(
+        F.count("*").alias("requests"), F.count_if(F.col("seen_at").isNull()).alias("unanswered"),
+        F.avg(wait).alias("mean_wait"), F.max(wait).alias("longest_wait"))

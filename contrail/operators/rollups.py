@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from contrail.functions import strict_int
 from contrail.schemas import AIRCRAFT_FIELDS, AIRLINE_FIELDS, FLIGHT_LEG_FIELDS
+from contrail.session import checkpoint_root
 
 # Order of the elements of an aircraft's flight history.
 HISTORY_ORDER = ("FlightNum", "FlightDate", "Origin", "Dest", "Carrier")
@@ -157,6 +158,32 @@ def flights_per_airplane(flights: DataFrame) -> DataFrame:
     return ordered.select("TailNum", as_leg.alias("Flights"))
 
 
+def history_pages(flights: DataFrame, size: int = 15) -> DataFrame:
+    """``TailNum, page, pages, Flights``: each tail's history in pages of ``size`` legs.
+
+    Joined in order, a tail's pages are its list in ``flights_per_airplane``.  All
+    legs are dealt by ranges of that order and sorted within them; the ranges'
+    sizes then number every leg.  So a tail of any length is spread over tasks,
+    and no row holds more than a page.
+    """
+    order = ["TailNum", *HISTORY_ORDER]
+    checkpoint_root(flights.sparkSession)
+    ranged = flights.select(*order).repartitionByRange(*order).sortWithinPartitions(*order)
+    # The number is the partition's, shifted by 33 bits, and the leg's place in it.
+    placed = ranged.withColumn("place", F.monotonically_increasing_id()).checkpoint()
+    part = F.shiftright("place", 33)
+    parts = placed.groupBy("TailNum", part.alias("part")).agg(F.min("place").alias("first"), F.count("*").alias("legs"))
+    tail = Window.partitionBy("TailNum")
+    earlier = tail.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select(F.col("TailNum").alias("tail"), "part", "first", F.coalesce(F.sum("legs").over(earlier), F.lit(0)).alias("before"),
+                         F.ceil(F.sum("legs").over(tail) / size).cast("int").alias("pages"))
+    numbered = placed.join(parts, F.col("TailNum").eqNullSafe(F.col("tail")) & (part == F.col("part")))
+    at = F.col("place") - F.col("first") + F.col("before")
+    leg = F.struct(at.alias("at"), F.struct(*FLIGHT_LEG_FIELDS).alias("leg"))
+    pages = numbered.groupBy("TailNum", (F.floor(at / size) + 1).cast("int").alias("page"), "pages").agg(F.array_sort(F.collect_list(leg)).alias("legs"))
+    return pages.select("TailNum", "page", "pages", F.col("legs.leg").alias("Flights"))
+
+
 def cap_airplane_histories(flights: DataFrame, n: int = 4898) -> DataFrame:
     """The histories of the first ``n`` tails in TailNum order (null, blank, then text).
 

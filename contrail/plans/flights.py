@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.operators import lookups, rollups, search
+from contrail.operators import lookups, monthly, rollups, search
 from contrail.plans.common import publish, published, published_path, table
-from contrail.session import workspace
-from contrail.sources import write_jsonl
+from contrail.session import path_exists, workspace
+from contrail.sources import replace_partitions, write_jsonl
+from contrail.sources.versions import file_system, input_state
 
 
 def publish_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,40 +39,91 @@ def load_monthly_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     loading it again, or after a stop, neither loses nor repeats a flight.
     Other months stay as they were.
     """
-    feed = table(spark, data_dir, "on_time").withColumn("feed_month", F.trunc("FlightDate", "month"))
+    flights = table(spark, data_dir, "on_time")
+    held = deliver_flights(spark, data_dir, flights)
+    stored = held.select("FlightId", "feed_month").groupBy("feed_month").agg(F.count("*").alias("stored_rows"))
+    fed = flights.groupBy(F.trunc("FlightDate", "month").alias("feed_month")).agg(F.count("*").alias("feed_rows"))
+    loads = fed.join(stored, "feed_month").select(F.col("feed_month").alias("month"), "feed_rows", "stored_rows")
+    return publish(spark, data_dir, "flight_feed_loads", loads, "month", inputs=["on_time"])
+
+
+def deliver_flights(spark: SparkSession, data_dir: str, flights: DataFrame) -> DataFrame:
+    """Replace the delivered months in the flight feed, each flight once, and return the feed."""
     path = published_path(spark, data_dir, "flight_feed")
     # Range partitioning splits a large month over tasks and also serves the deduplication.
-    once = feed.repartitionByRange("feed_month", "FlightId").dropDuplicates(["feed_month", "FlightId"])
+    months = flights.withColumn("feed_month", F.trunc("FlightDate", "month"))
+    once = months.repartitionByRange("feed_month", "FlightId").dropDuplicates(["feed_month", "FlightId"])
     once.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("feed_month").parquet(path)
-    held = spark.read.schema("FlightId long, feed_month date").parquet(path)
-    stored = held.groupBy("feed_month").agg(F.count("*").alias("stored_rows"))
-    fed = feed.groupBy("feed_month").agg(F.count("*").alias("feed_rows"))
-    loads = fed.join(stored, "feed_month").select(F.col("feed_month").alias("month"), "feed_rows", "stored_rows")
-    return publish(spark, data_dir, "flight_feed_loads", loads, "month")
+    return spark.read.schema(once.schema).parquet(path)
+
+
+def monthly_summary(spark: SparkSession, data_dir: str, name: str, summarise: Callable[[DataFrame], DataFrame],
+                    key: Sequence[str]) -> DataFrame:
+    """The stored summary ``name`` of the flight feed, one folder per month.
+
+    Each month is stored with the state of the feed's files that it was made from,
+    so only the flights of months that were delivered since are read.
+    """
+    if published(spark, data_dir, "flight_feed_loads", ["on_time"]) is None:
+        load_monthly_feed(spark, data_dir)
+    feed, path = published_path(spark, data_dir, "flight_feed"), published_path(spark, data_dir, name)
+    pattern, files = file_system(spark, f"{feed}/feed_month=*")
+    months = [status.getPath().getName().split("=")[1] for status in files.globStatus(pattern)]
+    states = {month: input_state(spark, [f"{feed}/feed_month={month}"]) for month in months}
+    held = {str(r.month): r.state for r in spark.read.parquet(path).select("month", "state").distinct().collect()} if path_exists(spark, path) else {}
+    changed = sorted(month for month, state in states.items() if held.get(month) != state)
+    if changed:
+        flights = spark.read.parquet(feed).where(F.col("feed_month").isin([dt.date.fromisoformat(month) for month in changed]))
+        state = F.element_at(F.create_map(*(F.lit(x) for month in changed for x in (month, states[month]))), F.col("month").cast("string"))
+        replace_partitions(summarise(flights).withColumn("state", state), path, "month", key)
+    return spark.read.parquet(path).drop("state")
+
+
+def route_traffic_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each route's flights and mean arrival delay per month, beside the flights a year before."""
+    sums = monthly_summary(spark, data_dir, "flight_month_sums", monthly.month_sums, ["Origin", "Dest"])
+    return monthly.route_traffic(sums)
+
+
+def fleet_sizes_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated numbers of aircraft per carrier and span of months, from sketches of a few KB per month."""
+    return monthly.fleet_sizes(monthly_summary(spark, data_dir, "fleet_month_sketches", monthly.fleet_sketches, ["Carrier"]))
+
+
+def airplane_history_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every aircraft's flight history in pages of fifteen, published for lookup by tail and page."""
+    pages = rollups.history_pages(table(spark, data_dir, "on_time"))
+    return publish(spark, data_dir, "airplane_history_pages", pages, ["TailNum", "page"], inputs=["on_time"])
+
+
+def airplane_history_page(spark: SparkSession, data_dir: str, tail: str, page: int = 1) -> DataFrame:
+    """One page of an aircraft's history; both keys reach the scan."""
+    pages = published(spark, data_dir, "airplane_history_pages", ["on_time"]) or airplane_history_pages(spark, data_dir)
+    return pages.where((F.col("TailNum") == tail) & (F.col("page") == page))
 
 
 def monthly_flight_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights per (Year, Month), published for the monthly traffic chart."""
-    monthly = rollups.flights_by_month(table(spark, data_dir, "on_time"))
-    return publish(spark, data_dir, "flights_by_month", monthly, ["Year", "Month"], clustering="sorted")
+    by_month = rollups.flights_by_month(table(spark, data_dir, "on_time"))
+    return publish(spark, data_dir, "flights_by_month", by_month, ["Year", "Month"], clustering="sorted")
 
 
 def monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly flight counts in calendar order, numbered, as the chart pages them."""
-    monthly = rollups.flights_by_month(table(spark, data_dir, "on_time"))
-    return rollups.monthly_series(monthly).select("position", "Year", "Month", "total_flights")
+    by_month = rollups.flights_by_month(table(spark, data_dir, "on_time"))
+    return rollups.monthly_series(by_month).select("position", "Year", "Month", "total_flights")
 
 
 def peak_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly counts with ``is_peak`` marking every month at the maximum."""
-    monthly = rollups.flights_by_month(table(spark, data_dir, "on_time"))
-    return rollups.flag_peak_months(monthly).select("Year", "Month", "total_flights", "is_peak")
+    by_month = rollups.flights_by_month(table(spark, data_dir, "on_time"))
+    return rollups.flag_peak_months(by_month).select("Year", "Month", "total_flights", "is_peak")
 
 
 def monthly_chart_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """One JSON document per month for the traffic chart feed."""
-    monthly = rollups.flights_by_month(table(spark, data_dir, "on_time"))
-    return rollups.to_json_documents(monthly, keep=("Year", "Month"))
+    by_month = rollups.flights_by_month(table(spark, data_dir, "on_time"))
+    return rollups.to_json_documents(by_month, keep=("Year", "Month"))
 
 
 def weekday_carrier_delay(spark: SparkSession, data_dir: str) -> DataFrame:

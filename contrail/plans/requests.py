@@ -14,8 +14,10 @@ from contrail.operators import requests as rq
 from contrail.operators.lookups import attach_distance
 from contrail.plans import training
 from contrail.plans.flights import route_distance_table
-from contrail.plans.common import publish, published, published_path, table
-from contrail.schemas import PREDICTION_TASK
+from contrail.operators.results import BACKFILLED, with_origin
+from contrail.plans.common import publish, published, published_path, state_of, table
+from contrail.plans.results import results_table
+from contrail.schemas import PREDICTION_TASK, REQUEST_FIELDS
 from contrail.session import path_exists, workspace
 from contrail.sources import append_new_rows
 from contrail.streaming.requests import publish_requests
@@ -147,3 +149,36 @@ def classify_request_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = models.classify_delays(model, models.prepare_for_classifier(decoded))
     responses = scored.select("message_id", "UUID", "Route", "prediction")
     return publish(spark, data_dir, "request_message_backfill", responses, "message_id")
+
+
+def request_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields that request messages carry, and the JSON types that each takes."""
+    setting = "spark.sql.variant.allowDuplicateKeys"  # of a repeated field, the last value counts
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        messages = table(spark, data_dir, "request_messages").select(
+            "received_at", F.when(rq.is_json_object(F.col("value")), F.try_parse_json("value")).alias("fields"))
+        return publish(spark, data_dir, "request_field_types", rq.field_types(messages), ["field", "json_type"], clustering="sorted")
+    finally:
+        spark.conf.set(setting, before)
+
+
+def score_missed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the requests that no stored result answers, and merge them into the table that polls read.
+
+    A stored result or a response of the stream is not displaced: requests with
+    stored results are left out, and a response counts as later.
+    """
+    model = training.delay_classifier(spark, data_dir)
+    usable = rq.usable_requests(rq.decode_request_messages(table(spark, data_dir, "request_messages"))).where("UUID is not null")
+    fields = [c for c in usable.columns if c not in ("UUID", "message_id")]
+    first = usable.groupBy("UUID").agg(F.min_by(F.struct("message_id", *fields), "message_id").alias("first")).select("UUID", "first.*")
+    missed = first.join(table(spark, data_dir, "prediction_results").select("UUID").distinct(), "UUID", "left_anti")
+    scored = models.classify_delays(model, models.prepare_for_classifier(missed))
+    columns = ["message_id", "UUID", *(c for c in REQUEST_FIELDS if c != "UUID"), "Route", "prediction"]
+    answers = publish(spark, data_dir, "missed_requests", scored.select(*columns), "UUID")
+    state = state_of(spark, data_dir, ["request_messages", "prediction_results", "delay_features"])
+    stamped = answers.withColumn("written_at", F.current_timestamp())
+    results_table(spark, data_dir).merge(with_origin(stamped, BACKFILLED), f"missed-{state}")
+    return answers

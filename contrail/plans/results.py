@@ -59,3 +59,8 @@ def merge_prediction_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def served_predictions(spark: SparkSession, data_dir: str, ids: Sequence[str]) -> DataFrame:
     """The results that polls for a few requests get; their ids reach the scan."""
     return results.served_results(results_table(spark, data_dir).versions(F.col("UUID").isin(list(ids))))
+
+
+def prediction_waits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long users polled before they saw their prediction, month by month."""
+    return results.prediction_waits(table(spark, data_dir, "status_polls"), table(spark, data_dir, "prediction_results"))

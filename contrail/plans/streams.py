@@ -16,10 +16,11 @@ from contrail.plans import training
 from contrail.plans.common import publish, table
 from contrail.plans.results import merge_stored_results
 from contrail.schemas import STATUS_POLLS
-from contrail.session import ensure_utc, path_exists, stream_checkpoint, workspace
+from contrail.session import ensure_utc, path_exists, share_package, stream_checkpoint, workspace
 from contrail.sources.merges import MergedTable
 from contrail.streaming import requests as stream_requests
 from contrail.streaming.requests import merge_stream, read_request_stream, write_stream
+from contrail.streaming.topic_log import Log, TopicLog
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +86,36 @@ def stream_hourly_requests(spark: SparkSession, data_dir: str, trigger: str = "a
     return held.read()
 
 
+def request_topic_log(spark: SparkSession, data_dir: str, trigger: str = "available_now") -> DataFrame:
+    """Append the messages to the topic's log and follow the log as a stream.
+
+    Messages reach the log in order of their id, so those up to the last id that
+    a partition holds are in it already.
+    """
+    log = topic_log(spark, data_dir)
+    append_messages(table(spark, data_dir, "request_messages"), log)
+    stream = spark.readStream.format(TopicLog.name()).load(log)
+    sink = _sink(spark, data_dir, "logged_requests")
+    _run([write_stream(stream, sink, stream_checkpoint(spark, sink), trigger)], trigger)
+    return _read_sink(spark, sink, stream)
+
+
+def topic_log(spark: SparkSession, data_dir: str) -> str:
+    """The folder of the topic's log; registers the format that reads and appends to it."""
+    share_package(spark)
+    spark.dataSource.register(TopicLog)
+    return workspace(spark, data_dir, "topics", "request_log")
+
+
+def append_messages(messages: DataFrame, log: str) -> None:
+    """Append the messages that come after the last ones of their partitions."""
+    last = Log(log).head()["ends"]
+    held = F.coalesce(*(F.when(F.col("topic_partition") == int(partition), F.lit(message)) for partition, (_, message) in last.items()), F.lit(-(2**63)))
+    order = ["topic_partition", "message_id"]
+    new = messages.where(F.col("message_id") > held).repartitionByRange(*order).sortWithinPartitions(*order)
+    new.write.format(TopicLog.name()).mode("append").save(log)
+
+
 def decoded_request_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The side output of ``stream_decoded_requests``: ``message_id, reason, value``."""
     sink = _sink(spark, data_dir, "decoded_requests")

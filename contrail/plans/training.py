@@ -82,6 +82,14 @@ def load_training_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_features(spark, path).withColumn("FlightDate", iso_utc_date("FlightDate"))
 
 
+def build_training_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per flown flight, exported as JSON Lines in the layout that the trainers read."""
+    records = feat.training_records(table(spark, data_dir, "on_time"))
+    path = workspace(spark, data_dir, "exports", "training_records")
+    write_jsonl(records, path)
+    return spark.read.schema(records.schema).json(path)
+
+
 def delay_null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null counts per column of the training export, in one scan."""
     return rollups.null_audit(table(spark, data_dir, "delay_features"))
