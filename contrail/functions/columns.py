@@ -144,17 +144,42 @@ def tokens(c: ColumnOrName) -> Column:
 
 
 def html_tables(html: ColumnOrName) -> Column:
-    """Bodies of the ``<table>`` elements of a page, in document order.
-
-    A flat pattern: a table nested inside another ends the outer one early.
-    Registry pages do not nest tables.
-    """
-    return F.regexp_extract_all(_col(html), F.lit(r"(?is)<table\b[^>]*>(.*?)</table\s*>"), 1)
+    """Bodies of the ``<table>`` elements of a page, nested ones included, in document order."""
+    return html_elements(html, "table")
 
 
 def html_cells(table: ColumnOrName) -> Column:
-    """Bodies of the ``<td>`` elements of one table body, in document order."""
-    return F.regexp_extract_all(_col(table), F.lit(r"(?is)<td\b[^>]*>(.*?)</td\s*>"), 1)
+    """Bodies of the ``<td>`` elements of one table body, those of nested tables included, in document order."""
+    return html_elements(table, "td")
+
+
+def html_elements(html: ColumnOrName, name: str) -> Column:
+    """Bodies of all elements ``name``, in the order in which they begin.
+
+    Where none is nested, a pattern finds them.  Else the tags are walked, and an
+    element ends where their depth falls below its own, or with the text.
+    """
+    flat = F.regexp_extract_all(_col(html), F.lit(rf"(?is)<{name}\b[^>]*>(.*?)</{name}\s*>"), 1)
+    nested = F.exists(flat, lambda body: body.rlike(rf"(?i)<{name}\b"))
+    tag = rf"(?i)</?{name}\b[^>]*>"
+    steps = F.transform(F.regexp_extract_all(_col(html), F.lit(tag), 0), lambda t: F.when(t.startswith("</"), -1).otherwise(1))
+    depths = F.aggregate(steps, F.array().cast("array<int>"), lambda walked, step: F.concat(
+        walked, F.array(F.coalesce(F.get(walked, F.size(walked) - 1), F.lit(0)) + step)))
+    parts = F.struct(F.regexp_extract_all(_col(html), F.lit(tag), 0).alias("tags"), F.split(_col(html), tag, -1).alias("between"),
+                     steps.alias("steps"), depths.alias("depths"))
+    return F.when(nested, F.flatten(F.transform(F.array(parts), _element_bodies))).otherwise(flat)
+
+
+def _element_bodies(page: Column) -> Column:
+    count = F.size(page["tags"])
+
+    def body(i: Column) -> Column:
+        to_end = F.array_position(F.slice(page["depths"], i + 2, count), F.get(page["depths"], i) - 1).cast("int")
+        inner = F.when(to_end > 0, to_end - 1).otherwise(count - i - 1)
+        rest = F.zip_with(F.slice(page["tags"], i + 2, inner), F.slice(page["between"], i + 3, inner), lambda t, text: F.concat(t, text))
+        return F.when(F.get(page["steps"], i) == 1, F.concat(F.get(page["between"], i + 1), F.array_join(rest, "")))
+
+    return F.filter(F.transform(F.sequence(F.lit(0), count - 1), body), lambda found: found.isNotNull())
 
 
 def html_text(cell: ColumnOrName) -> Column:

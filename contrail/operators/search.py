@@ -28,6 +28,8 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 import regex
 from pyspark.sql import Column, DataFrame, Window
@@ -40,6 +42,9 @@ from contrail.operators.lookups import paginate
 K1 = 1.2
 B = 0.75
 
+#: Records that a criterion may have for the others to be searched near their ids only, and ranges of ids to search.
+FEW_RECORDS, MOST_RANGES = 10_000, 64
+
 AIRPLANE_SEARCH_FIELDS = (
     "TailNum", "Owner", "OwnerState", "Manufacturer", "Model", "ManufacturerYear", "SerialNumber",
     "EngineManufacturer", "EngineModel",
@@ -221,14 +226,49 @@ def field_statistics(df: DataFrame, fields: Sequence[str]) -> DataFrame:
     return df.agg(*aggs).select(stacked.alias("s")).select("s.field", "s.docs", "s.total_len")
 
 
+def documents_per_term(postings: DataFrame) -> DataFrame:
+    """``field, term, with_term``: how many records hold each term."""
+    return postings.groupBy("field", "term").agg(F.sum("copies").alias("with_term"))
+
+
+def id_ranges(ids: Sequence[int], most: int = MOST_RANGES) -> list[tuple[int, int]]:
+    """At most ``most`` ranges that hold all of the sorted ``ids``, split at the widest gaps."""
+    widest = sorted(sorted(range(1, len(ids)), key=lambda i: ids[i - 1] - ids[i])[:most - 1])
+    return [(ids[a], ids[b - 1]) for a, b in zip([0, *widest], [*widest, len(ids)])] if ids else []
+
+
+def holds_terms(terms: Mapping[str, Sequence[str]]) -> Column:
+    """Whether a row of the index is about one of the terms of its field."""
+    return reduce(or_, ((F.col("field") == field) & F.col("term").isin(list(found)) for field, found in terms.items()))
+
+
+def query_postings(postings: DataFrame, term_documents: DataFrame, terms: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The postings of the query's terms that a match can have.
+
+    The criterion that the fewest records can meet is looked up first.  If they
+    are few, the other criteria's postings are read only near their ids:  a
+    term's postings are stored by id, and the ranges of ids that Parquet keeps for
+    every page of them let the scan skip the pages between.
+    """
+    counts = {row.field: row.n for row in term_documents.where(holds_terms(terms)).groupBy("field").agg(F.sum("with_term").alias("n")).collect()}
+    rarest = min(terms, key=lambda field: counts.get(field, 0))
+    if len(terms) == 1 or counts.get(rarest, 0) > FEW_RECORDS:
+        return postings.where(holds_terms(terms))
+    first_terms, others = {rarest: terms[rarest]}, {field: found for field, found in terms.items() if field != rarest}
+    ids = sorted(row.doc_id for row in postings.where(holds_terms(first_terms)).select("doc_id").distinct().collect())
+    near = reduce(or_, (F.col("doc_id").between(first, last) for first, last in id_ranges(ids)), F.lit(False))
+    return postings.where(holds_terms(first_terms) | (holds_terms(others) & near))
+
+
 def indexed_search(postings: DataFrame, stats: DataFrame, docs: DataFrame, doc_id: Column,
                    criteria: Mapping[str, object] | None, order: Sequence[Column], start: int,
-                   size: int) -> DataFrame:
+                   size: int, term_documents: DataFrame | None = None) -> DataFrame:
     """The search of ``search`` answered from a postings index.
 
     Only the postings of the query's own (field, term) pairs are read, an
     ``IN`` filter that reaches the index scan, which is sorted by (field,
-    term).  Per document, the BM25 weights are summed and the matched criteria
+    term).  With ``term_documents``, as published beside the index, most
+    postings of common terms are skipped too (``query_postings``).  Per document, the BM25 weights are summed and the matched criteria
     counted.  ``order`` names ``score`` and the sort fields that the postings
     carry; ``doc_id`` settles ties.  The ids on the page, ``size`` at most,
     are then looked up in ``docs``, every copy of a document included.
@@ -237,14 +277,13 @@ def indexed_search(postings: DataFrame, stats: DataFrame, docs: DataFrame, doc_i
     if not active:
         everything = docs.withColumn("score", F.lit(0.0)).withColumn("doc_id", doc_id)
         return paginate(everything, [*order, F.col("doc_id")], start, size).drop("doc_id")
-    wanted = None
     date_fields = [f for f, v in active.items() if _is_date_field(docs, f)]
-    for field, value in active.items():
-        terms = [date_criterion(value)] if field in date_fields else query_tokens(str(value))
-        cond = (F.col("field") == field) & F.col("term").isin(terms)
-        wanted = cond if wanted is None else wanted | cond
-    hits = postings.where(wanted)
-    term_docs = hits.groupBy("field", "term").agg(F.sum("copies").alias("with_term"))
+    terms = {field: [date_criterion(value)] if field in date_fields else query_tokens(str(value)) for field, value in active.items()}
+    if term_documents is None:
+        hits = postings.where(holds_terms(terms))
+        term_docs = documents_per_term(hits)
+    else:
+        hits, term_docs = query_postings(postings, term_documents, terms), term_documents.where(holds_terms(terms))
     weighted = hits.join(term_docs, ["field", "term"]).join(stats, "field")
     avglen = F.col("total_len") / F.col("docs")
     idf = F.log(F.lit(1.0) + (F.col("docs") - F.col("with_term") + F.lit(0.5)) / (F.col("with_term") + F.lit(0.5)))

@@ -107,6 +107,7 @@ def airplane_term_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     postings = search.build_search_index(aircraft, search.row_digest(AIRCRAFT_FIELDS),
                                          search.AIRPLANE_SEARCH_FIELDS, sort_fields=["TailNum", "Owner", "SerialNumber"])
     index = publish(spark, data_dir, "airplane_search_index", postings, ["field", "term", "doc_id"], clustering="range", inputs=["aircraft"])
+    publish(spark, data_dir, "airplane_term_documents", search.documents_per_term(index), ["field", "term"], clustering="range", inputs=["aircraft"])
     return index.select(*search.POSTING_FIELDS)
 
 
@@ -114,13 +115,14 @@ def search_airplanes_indexed(spark: SparkSession, data_dir: str, criteria: dict
                              size: int = 5) -> DataFrame:
     """``search_airplanes`` answered from the published term index of this input."""
     criteria = criteria if criteria is not None else {"Owner": "sundial airlines", "Manufacturer": "aviora"}
-    if not published(spark, data_dir, "airplane_search_index", ["aircraft"]):
+    if not published(spark, data_dir, "airplane_term_documents", ["aircraft"]):
         airplane_term_postings(spark, data_dir)
-    postings, statistics = (published(spark, data_dir, name, ["aircraft"]) for name in ("airplane_search_index", "airplane_term_statistics"))
+    postings, statistics, counts = (published(spark, data_dir, name, ["aircraft"]) for name in (
+        "airplane_search_index", "airplane_term_statistics", "airplane_term_documents"))
     aircraft = table(spark, data_dir, "aircraft")
     order = [F.col("score").desc(), F.col("TailNum").asc(), F.col("Owner").asc(), F.col("SerialNumber").asc()]
     page = search.indexed_search(postings, statistics, aircraft,
-                                 search.row_digest(AIRCRAFT_FIELDS), criteria, order, start, size)
+                                 search.row_digest(AIRCRAFT_FIELDS), criteria, order, start, size, counts)
     return page.select("position", "total", "score", "TailNum", "Owner", "OwnerState", "Manufacturer", "Model",
                        "ManufacturerYear", "SerialNumber", "EngineManufacturer", "EngineModel")
 

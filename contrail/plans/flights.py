@@ -227,6 +227,7 @@ def flight_term_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     publish(spark, data_dir, "flight_term_statistics", search.field_statistics(flights, search.FLIGHT_SEARCH_FIELDS), inputs=["on_time"])
     postings = search.build_search_index(flights, "FlightId", search.FLIGHT_SEARCH_FIELDS, sort_fields=["FlightDate"])
     index = publish(spark, data_dir, "flight_search_index", postings, ["field", "term", "doc_id"], clustering="range", inputs=["on_time"])
+    publish(spark, data_dir, "flight_term_documents", search.documents_per_term(index), ["field", "term"], clustering="range", inputs=["on_time"])
     return index.select(*search.POSTING_FIELDS)
 
 
@@ -234,12 +235,13 @@ def search_flights_indexed(spark: SparkSession, data_dir: str, criteria: dict |
                            size: int = 15) -> DataFrame:
     """``search_flights`` answered from the published term index of this input."""
     criteria = criteria if criteria is not None else {"Origin": "sfg", "Carrier": "ZX", "FlightNum": "3438"}
-    if not published(spark, data_dir, "flight_search_index", ["on_time"]):
+    if not published(spark, data_dir, "flight_term_documents", ["on_time"]):
         flight_term_postings(spark, data_dir)
-    postings, stats = (published(spark, data_dir, name, ["on_time"]) for name in ("flight_search_index", "flight_term_statistics"))
+    postings, stats, counts = (published(spark, data_dir, name, ["on_time"]) for name in (
+        "flight_search_index", "flight_term_statistics", "flight_term_documents"))
     order = [F.col("FlightDate").asc(), F.col("score").desc()]
     docs = table(spark, data_dir, "on_time").select(*search.FLIGHT_SEARCH_FIELDS, "FlightId")
-    page = search.indexed_search(postings, stats, docs, F.col("FlightId"), criteria, order, start, size)
+    page = search.indexed_search(postings, stats, docs, F.col("FlightId"), criteria, order, start, size, counts)
     return page.select(*FLIGHT_RESULT_FIELDS, "TailNum")
 
 

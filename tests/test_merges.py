@@ -14,7 +14,7 @@ from contrail import schemas
 from contrail.operators import results as operators
 from contrail.plans import results, streams
 from contrail.sources.merges import MergedTable
-from tests.frames import frame
+from tests.frames import frame, rows_read
 
 SCHEMA = T.StructType([T.StructField("id", T.StringType()), T.StructField("at", T.LongType()), T.StructField("text", T.StringType())])
 
@@ -28,27 +28,6 @@ def rows(df):
     return sorted(map(tuple, df.collect()), key=repr)
 
 
-def rows_read(df) -> int:
-    """Rows that the Parquet scans of a finished query handed on."""
-    df._jdf.queryExecution().executedPlan()
-    df.collect()
-    plan, total = df._jdf.queryExecution().executedPlan(), 0
-    queue = [plan]
-    while queue:
-        node = queue.pop()
-        if node.nodeName().startswith("AdaptiveSparkPlan"):
-            queue.append(node.executedPlan())
-            continue
-        if node.nodeName().endswith("QueryStage") or "QueryStage" in node.getClass().getSimpleName():
-            queue.append(node.plan())
-            continue
-        if node.nodeName().startswith("Scan parquet"):
-            total += node.metrics().apply("numOutputRows").value()
-        children = node.children()
-        queue += [children.apply(i) for i in range(children.size())]
-    return total
-
-
 def test_newest_version_wins_in_any_order(spark, held):
     versions = [[("a", 1, "old"), ("b", 5, "b"), (None, 1, "n")], [("a", 3, "new"), ("a", 2, "mid")], [("b", 4, "late"), ("c", None, None)]]
     for i, part in enumerate(versions):
@@ -105,7 +84,7 @@ def test_lookup_of_random_ids_skips_row_groups(spark, held):
     wanted = [r.id for r in ids.where("at in (7, 11)").collect()]
     found = held.read(F.col("id").isin(wanted))
     assert len(found.collect()) == 2
-    assert 0 < rows_read(found) < 0.5 * rows_read(held.read()) 
+    assert 0 < rows_read(found) < 0.5 * rows_read(held.read())
 
 
 def test_stored_results_and_responses_merge_in_either_order(spark, fresh_warehouse, sf0001):

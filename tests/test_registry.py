@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from html.parser import HTMLParser
+
+from pyspark.sql import functions as F
 
 from contrail import schemas
+from contrail.functions import html_cells, html_tables
 from contrail.operators import registry
 from tests.frames import frame
 
@@ -49,3 +53,40 @@ def test_description_comes_from_the_latest_complete_page(spark):
     rows = registry.registry_descriptions(registry.extract_aircraft_records(pages)).collect()
     assert len(rows) == 1 and rows[0].Description.SerialNumber == "new"
     assert rows[0].fetched_at == dt.datetime(2017, 1, 2) and rows[0].Description.TailNum == "N1"
+
+
+def elements(html: str, name: str) -> list[str]:
+    """Bodies of all elements in the order in which they begin, by the standard library's parser."""
+    class Walker(HTMLParser):
+        def __init__(self):
+            super().__init__(convert_charrefs=False)
+            self.open, self.found = [], []
+
+        def handle_starttag(self, tag, attrs):
+            end = self.getpos()[1] + len(self.get_starttag_text())
+            if tag == name:
+                self.found.append([end, None])
+                self.open.append(self.found[-1])
+
+        def handle_endtag(self, tag):
+            if tag == name and self.open:
+                self.open.pop()[1] = self.getpos()[1]
+
+    walker = Walker()
+    walker.feed(html)
+    return [html[start:end] for start, end in walker.found]
+
+
+def test_nested_tables_and_cells_are_numbered_in_document_order(spark):
+    inner = "<TABLE class='x'><tr><td>in 1</td><td>in 2</td></tr></TABLE>"
+    pages = [f"<p><table><tr><td>a</td><td>b {inner} c</td><td>d</td></tr></table><table><td>e</td></table>",
+             f"<table>{inner}{inner}</table>", f"<table><td><table><td>{inner}</td></table></td><td>last</td></table> after",
+             "<table><td>open", f"<table><td>open {inner}", "no table", "<table></table>"]
+    df = spark.createDataFrame([(i, p) for i, p in enumerate(pages)] + [(99, None)], "i int, html string")
+    got = {r.i: r for r in df.select("i", html_tables("html").alias("tables"), html_cells("html").alias("cells")).collect()}
+    for i, html in enumerate(pages):
+        if "open" not in html:
+            assert got[i].tables == elements(html, "table") and got[i].cells == elements(html, "td")
+    assert got[4].tables == [f"<td>open {inner}", inner[17:-8]] and got[99].tables is None
+    first = df.where("i = 0").select(html_cells(F.get(html_tables("html"), 0)).alias("cells")).first().cells
+    assert [c for c in first if "<" not in c] == ["a", "in 1", "in 2", "d"]

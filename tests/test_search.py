@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from contrail import schemas
 from contrail.operators import search
-from tests.frames import frame
+from contrail.sources import publish_table
+from tests.frames import frame, rows_read
 
 # Made-up aircraft records for the test.
 OWNERS = ["WESTERLY AIRLINES CO", "westerly", "Sundial Airlines", "SUNDIAL AIR & CARGO", None, "  Northgate  ",
@@ -136,3 +137,24 @@ def test_index_search_looks_up_only_the_ids_of_its_page(spark, scratch):
     stats = search.field_statistics(stored, search.FLIGHT_SEARCH_FIELDS)
     page = search.indexed_search(postings, stats, stored, F.col("FlightId"), {"Origin": "sfg"}, [F.col("FlightDate").asc()], 10, 3)
     assert "In(FlightId, [10,11,12])" in page._jdf.queryExecution().toString()
+
+
+def test_common_terms_are_read_only_near_the_records_of_the_rarest(spark, scratch):
+    df = spark.range(300_000).select(F.col("id").alias("FlightId"), F.lit("ZX").alias("Carrier"), F.when(F.col("id").isin(7, 150_000, 150_001), "9").otherwise("8").alias("FlightNum"))
+    path = f"{scratch}/postings"
+    publish_table(search.build_search_index(df, "FlightId", ["Carrier", "FlightNum"]).coalesce(1), path, ["field", "term", "doc_id"], "sorted")
+    postings = spark.read.parquet(path)
+    counts, stats = search.documents_per_term(postings), search.field_statistics(df, ["Carrier", "FlightNum"])
+    found = search.query_postings(postings, counts, {"Carrier": ["zx"], "FlightNum": ["9"]})
+    assert 0 < rows_read(found) < 0.5 * rows_read(postings.where("term = 'zx'"))
+    pages = [search.indexed_search(postings, stats, df, F.col("FlightId"), {"Carrier": "zx", "FlightNum": "9"}, [F.col("score").desc()], 0, 9, c).collect()
+             for c in (counts, None)]
+    assert [r.FlightId for r in sorted(pages[0], key=lambda r: r.position)] == [7, 150_000, 150_001]
+    assert sorted(pages[0]) == sorted(pages[1])
+    assert search.indexed_search(postings, stats, df, F.col("FlightId"), {"Carrier": "zx", "FlightNum": "no"}, [], 0, 9, counts).count() == 0
+
+
+def test_ranges_hold_all_ids_and_leave_out_the_widest_gaps():
+    assert search.id_ranges([], 3) == [] and search.id_ranges([5], 3) == [(5, 5)]
+    assert search.id_ranges([1, 2, 50, 52, 400], 3) == [(1, 2), (50, 52), (400, 400)]
+    assert search.id_ranges([1, 2, 50, 52, 400], 2) == [(1, 52), (400, 400)]
