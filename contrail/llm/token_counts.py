@@ -5,11 +5,15 @@ holds the characters and tokens of its segments and their sums.  An edit is
 found by descending the tree; only the segments that it touches are encoded
 again, with a neighbour wherever the cut beside them no longer holds, and the
 sums above them are updated.
+
+The segments' sizes can be kept beside the text.  The next edits then start from
+them, and nothing but what these touch is ever encoded again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -27,18 +31,30 @@ BLANK = frozenset(SPACE.replace("\t-\r", "\t\n\v\f\r").replace(" - ", "".join(ma
 class CountTree:
     """Segments of one text and the sums of their characters and tokens."""
 
-    def __init__(self, text: str, codec: Codec):
+    def __init__(self, text: str, codec: Codec, kept: Sequence[dict] | None = None):
+        """``kept`` has the ``characters`` and ``tokens`` of each segment of this text, as ``sizes`` gave them."""
         self.codec = codec
-        pieces = PIECE.findall(text)
-        self.segments = ["".join(pieces[i:i + SEGMENT_WORDS]) for i in range(0, len(pieces), SEGMENT_WORDS)] or [""]
+        if kept is not None and sum(segment["characters"] for segment in kept) == len(text):
+            ends = list(accumulate(segment["characters"] for segment in kept))
+            self.segments = [text[start:end] for start, end in zip([0, *ends], ends)] or [""]
+            counts = [segment["tokens"] for segment in kept] or [0]
+        else:
+            pieces = PIECE.findall(text)
+            self.segments = ["".join(pieces[i:i + SEGMENT_WORDS]) for i in range(0, len(pieces), SEGMENT_WORDS)] or [""]
+            counts = [len(codec.encode(segment)) for segment in self.segments]
         self.leaves = 1 << (len(self.segments) - 1).bit_length()
         self.characters, self.tokens = [0] * (2 * self.leaves), [0] * (2 * self.leaves)
-        for i, segment in enumerate(self.segments):
-            self.characters[self.leaves + i], self.tokens[self.leaves + i] = len(segment), len(codec.encode(segment))
+        self.characters[self.leaves:self.leaves + len(counts)] = map(len, self.segments)
+        self.tokens[self.leaves:self.leaves + len(counts)] = counts
         for node in range(self.leaves - 1, 0, -1):
             self.add_up(node)
         self.encoded = 0
 
+    def sizes(self) -> list[tuple[int, int]]:
+        """Characters and tokens of the segments that hold any."""
+        leaves = range(self.leaves, self.leaves + len(self.segments))
+        return [(self.characters[leaf], self.tokens[leaf]) for leaf in leaves if self.characters[leaf]]
+
     def add_up(self, node: int) -> None:
         for sums in (self.characters, self.tokens):
             sums[node] = sums[2 * node] + sums[2 * node + 1]
@@ -92,34 +108,51 @@ class CountTree:
         self.encoded += len(region)
 
 
-def count_tokens(documents: DataFrame, edits_column: str | None = None, vocabulary: str | None = None, text_column: str = "text") -> DataFrame:
+COUNTS = ("n_tokens", "n_tokens_edited", "encoded_again")
+KEPT = ("edited_text", "segments")
+SEGMENTS = "array<struct<characters:int,tokens:int>>"
+
+
+def count_tokens(documents: DataFrame, edits_column: str | None = None, vocabulary: str | None = None, text_column: str = "text",
+                 segments_column: str | None = None, keep: bool = False) -> DataFrame:
     """Add ``n_tokens``, and after the edits ``n_tokens_edited`` and ``encoded_again`` (characters).
 
     ``edits_column`` holds an array of (start, end, replacement) in characters
-    of the original text, which don't overlap; they are applied from the last to
-    the first.  Null and empty texts have no tokens.  Columns with the new names
-    are replaced.
+    of the original text; they are applied from the last to the first.  An edit
+    that begins inside an earlier one in the text is left out.  Null and empty
+    texts have no tokens.
+
+    ``keep`` adds ``edited_text`` and its ``segments``.  Give them as text and
+    ``segments_column`` next time: what the next edits don't touch is then not
+    encoded at all.  Segments that don't fit their text are made anew.  Columns
+    with the new names are replaced.
     """
     definition = share_vocabulary(documents, vocabulary)
+    names = [*COUNTS, *KEPT * keep]
+    schema = "n_tokens long, n_tokens_edited long, encoded_again long" + f", edited_text string, segments {SEGMENTS}" * keep
 
-    @F.pandas_udf("n_tokens long, n_tokens_edited long, encoded_again long")
-    def count(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf(schema)
+    def count(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         codec = worker_codec(definition.value)
-        for texts, edits in batches:
-            yield pd.DataFrame([recount(text, edit, codec) for text, edit in zip(texts, edits)],
-                               columns=["n_tokens", "n_tokens_edited", "encoded_again"])
+        for texts, edits, segments in batches:
+            yield pd.DataFrame([recount(*row, codec, keep) for row in zip(texts, edits, segments)], columns=names)
 
     edits = F.col(edits_column) if edits_column else F.lit(None).cast("array<struct<start:int,end:int,replacement:string>>")
-    names = ["n_tokens", "n_tokens_edited", "encoded_again"]
-    return documents.withColumn("_counts", count(F.col(text_column), edits)).drop(*names).select("*", "_counts.*").drop("_counts")
-
-
-def recount(text: str | None, edits: Sequence[dict] | None, codec: Codec) -> tuple[int, int, int]:
-    tree = CountTree(text or "", codec)
-    tokens = tree.tokens[1]
-    for edit in sorted(edits if edits is not None else (), key=lambda e: e["start"], reverse=True):
+    segments = F.col(segments_column) if segments_column else F.lit(None).cast(SEGMENTS)
+    return documents.withColumn("_counts", count(F.col(text_column), edits, segments)).drop(*names).select("*", "_counts.*").drop("_counts")
+
+
+def recount(text: str | None, edits: Sequence[dict] | None, segments: Sequence[dict] | None, codec: Codec, keep: bool = False) -> tuple:
+    tree = CountTree(text or "", codec, segments)
+    tokens, apart, end = tree.tokens[1], [], 0
+    for edit in sorted(edits if edits is not None else (), key=lambda e: (e["start"], e["end"])):
+        if edit["start"] >= end:
+            apart.append(edit)
+            end = edit["end"]
+    for edit in reversed(apart):
         tree.edit(edit["start"], edit["end"], edit["replacement"] or "")
-    return tokens, tree.tokens[1], tree.encoded
+    counts = tokens, tree.tokens[1], tree.encoded
+    return (*counts, "".join(tree.segments), [dict(characters=c, tokens=t) for c, t in tree.sizes()]) if keep else counts
 
 
 def masking_edits(text_column: str, pattern: str = EMAIL, mask: str = "<email>"):

@@ -1,29 +1,34 @@
-"""Exact top-k search by inner product, in two passes over all pairs.
-
-The dimensions are split into slices, and a slice's partial scores over a block
-of vectors form one list.  First every list gives its highest entries; their
-full scores set a cutoff that the k best must reach.  A vector at or above the
-cutoff has at least the cutoff's even share in some slice, so the second pass
-keeps the k best of the entries with that share.  Both passes compute every
-score, as matrix products; the cutoff only limits what is sorted and returned.
-Queries and vectors meet in blocks, so no task holds either table whole.
+"""Exact top-k search by inner product with a uniform threshold, in three phases.
+
+The dimensions are split into slices, and a slice's partial scores over a tile of
+vectors form one list.  First every list gives its highest entries; only their
+full scores are resolved, and the k-th best of a query's is its cutoff.  A vector
+that reaches the cutoff has at least an even share of it in some slice.  So the
+second phase gathers the entries with that share, and the third resolves the full
+scores of those alone.
+
+Vectors stay in their partitions.  Queries go to them in rounds of bounded size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.llm.tables import Scratch, find_package
 
 SLICES = 4
-#: Rows in a block: a block of scores takes about 16 MB.
-VECTOR_BLOCK, QUERY_BLOCK = 4_096, 512
-BLOCK_SCHEMA = "query_id long, vec_id long, score long"
+#: Components of all queries that are sent to the tasks at a time (32 MB).
+ROUND_VALUES = 4_000_000
+#: Rows of a tile: its partial scores take 16 MB a slice.
+VECTOR_TILE, QUERY_TILE = 4_096, 512
+LOWEST = -(2**62)
 
 
 def usable(vector: str) -> Column:
@@ -32,50 +37,64 @@ def usable(vector: str) -> Column:
     return F.col(vector).isNotNull() & ~bad
 
 
-def in_blocks(rows: DataFrame, size: int, name: str, dimensions: int) -> DataFrame:
-    """Gather (id, vector) into blocks of about ``size`` rows, vectors padded by zeros and laid end to end."""
-    blocks = max(1, -(-rows.count() // size))
-    padded = F.concat("vector", F.array_repeat(F.lit(0).cast("long"), F.lit(dimensions) - F.size("vector")))
-    gathered = rows.select((F.pmod(F.xxhash64("id", "vector"), F.lit(blocks))).alias(f"{name}_block"), F.struct("id", padded.alias("vector")).alias("row"))
-    return gathered.groupBy(f"{name}_block").agg(F.collect_list("row").alias("rows")).select(
-        f"{name}_block", F.col("rows.id").alias(f"{name}_ids"), F.flatten("rows.vector").alias(f"{name}_values"))
+def matrix(vectors: pa.ListArray, dimensions: int) -> np.ndarray:
+    """Rows padded by zeros; as floats where products and their sums stay exact, which lets the fast product be used."""
+    lengths = vectors.value_lengths().to_numpy(zero_copy_only=False)
+    values = np.zeros((len(vectors), dimensions), np.int64)
+    values[np.arange(dimensions) < lengths[:, None]] = vectors.flatten().to_numpy()
+    largest = float(np.abs(values).max(initial=0))
+    return values.astype(np.float64) if largest * largest * max(dimensions, 1) < 2**52 else values
 
 
-def matrix(values: np.ndarray, rows: int) -> np.ndarray:
-    """Integers as floats where products and their sums stay exact, which lets the fast product be used."""
-    values = np.asarray(values, np.int64).reshape(rows, -1)
-    largest = float(np.abs(values).max(initial=0))
-    return values.astype(np.float64) if largest * largest * max(values.shape[1], 1) < 2**52 else values
+class Queries(NamedTuple):
+    """A round of queries; ``cutoffs`` are the scores that their answers must reach, once known."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    cutoffs: np.ndarray | None = None
+
+
+def resolve(partial: list[np.ndarray], row: np.ndarray, column: np.ndarray) -> np.ndarray:
+    """The full scores of some pairs."""
+    return sum((scores[row, column] for scores in partial), np.zeros(len(row), partial[0].dtype)).astype(np.int64)
+
+
+def tile_pairs(queries: Queries, ids: np.ndarray, vectors: np.ndarray, k: int) -> pd.DataFrame:
+    """The best pairs of a tile among those that its lists put forward."""
+    slices = np.array_split(np.arange(vectors.shape[1]), SLICES)
+    left, right = (side.astype(np.result_type(queries.vectors, vectors)) for side in (queries.vectors, vectors))
+    partial = [left[:, part] @ right[:, part].T for part in slices]
+    chosen = np.zeros(partial[0].shape, bool)
+    for scores in partial:
+        if queries.cutoffs is None:
+            most = min(k + 1, len(ids))  # one more, since the query itself may be among them
+            np.put_along_axis(chosen, np.argpartition(-scores, most - 1, axis=1)[:, :most], True, axis=1)
+        else:
+            chosen |= scores * float(SLICES) >= queries.cutoffs[:, None]
+    row, column = np.nonzero(chosen & (queries.ids[:, None] != ids))
+    found = pd.DataFrame({"query_id": queries.ids[row], "vec_id": ids[column], "score": resolve(partial, row, column)})
+    if queries.cutoffs is not None:
+        found = found[found["score"].to_numpy() >= queries.cutoffs[row]]
+    return best_pairs(found, k)
 
 
-def scored_pairs(queries: np.ndarray, vectors: np.ndarray, chosen: np.ndarray, scores: np.ndarray, k: int) -> pd.DataFrame:
-    """The k best of the chosen pairs per query, each vector id once, ties to the smaller id."""
-    row, column = np.nonzero(chosen & (queries[:, None] != vectors[None, :]))
-    found = pd.DataFrame({"query_id": queries[row], "vec_id": vectors[column], "score": scores[row, column].astype(np.int64)})
+def best_pairs(found: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The k best per query, each vector id once, ties to the smaller id."""
     best_first = found.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
     return best_first.drop_duplicates(["query_id", "vec_id"]).groupby("query_id").head(k)
 
 
-def search(k: int, first: bool):
-    """The task of a phase: first the best entries of each list, or all entries with a share of the cutoff."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def search(shared, k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The task that meets a partition of vectors with a round of queries."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        queries: Queries = shared.value
+        tiles = [Queries(*(None if part is None else part[i:i + QUERY_TILE] for part in queries)) for i in range(0, len(queries.ids), QUERY_TILE)]
         for batch in batches:
-            for block in batch.itertuples():
-                queries, vectors = np.asarray(block.query_ids, np.int64), np.asarray(block.vector_ids, np.int64)
-                q, v = matrix(block.query_values, len(queries)), matrix(block.vector_values, len(vectors))
-                scores, chosen = np.zeros((len(q), len(v)), np.result_type(q, v)), np.zeros((len(q), len(v)), bool)
-                slices = np.array_split(np.arange(q.shape[1]), SLICES)
-                for part in slices:
-                    partial = q[:, part] @ v[:, part].T
-                    scores += partial
-                    if first:
-                        most = min(k + 1, len(v))  # one more, since the query itself may be among them
-                        np.put_along_axis(chosen, np.argpartition(-partial, most - 1, axis=1)[:, :most], True, axis=1)
-                    else:
-                        chosen |= partial * len(slices) >= np.asarray(block.cutoffs, np.float64)[:, None]
-                if not first:
-                    chosen &= scores >= np.asarray(block.cutoffs, np.float64)[:, None]
-                yield scored_pairs(queries, vectors, chosen, scores, k)
+            for start in range(0, batch.num_rows, VECTOR_TILE):
+                part = batch.slice(start, VECTOR_TILE)
+                ids, vectors = part.column("id").to_numpy(), matrix(part.column("vector"), queries.vectors.shape[1])
+                for tile in tiles:
+                    yield pa.RecordBatch.from_pandas(tile_pairs(tile, ids, vectors, k), preserve_index=False)
     return run
 
 
@@ -99,24 +118,28 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, id_column: str =
             F.col(id_column).cast("long").alias("id"), scaled.alias("vector")).distinct())
 
     candidates, asked = whole(vectors), whole(queries)
-    dimensions = candidates.unionByName(asked).agg(F.max(F.size("vector"))).first()[0] or 1
-    query_blocks = scratch.save(in_blocks(asked, QUERY_BLOCK, "query", dimensions))
-    vector_blocks = scratch.save(in_blocks(candidates, VECTOR_BLOCK, "vector", dimensions))
-    # Every block of vectors goes once to each block of queries.
-    last = query_blocks.agg(F.max("query_block")).first()[0] or 0
-    dealt = vector_blocks.withColumn("query_block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(last).cast("long"))))
-
-    def phase(questions: DataFrame, first: bool) -> DataFrame:
-        pairs = dealt.join(questions, "query_block").repartition("query_block", "vector_block")
-        scored = pairs.mapInPandas(search(k, first), BLOCK_SCHEMA).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-        return scored.withColumn("rank", F.row_number().over(best))
-
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    lists = phase(query_blocks, True)
-    lowest = F.lit(-(2**62)).cast("long")
-    cutoffs = scratch.save(lists.where(F.col("rank") == k).select("query_id", F.col("score").alias("cutoff")))
-    asked_again = query_blocks.select("query_block", F.posexplode("query_ids").alias("at", "query_id")).join(cutoffs, "query_id", "left")
-    in_order = asked_again.groupBy("query_block").agg(F.sort_array(F.collect_list(F.struct("at", F.coalesce("cutoff", lowest).alias("cutoff")))).alias("all"))
-    questions = query_blocks.join(in_order.select("query_block", F.col("all.cutoff").alias("cutoffs")), "query_block")
-    found = phase(questions, False)
-    return found.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    dimensions = candidates.select("vector").unionByName(asked.select("vector")).agg(F.max(F.size("vector"))).first()[0] or 1
+    rounds = -(-asked.count() * dimensions // ROUND_VALUES)
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    result = vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    for turn in range(rounds):
+        # A round's share of the queries: ROUND_VALUES components, as near as a hash deals them.
+        rows = asked.where(F.pmod(F.xxhash64("id"), F.lit(rounds)) == turn).toArrow().combine_chunks().sort_by("id")
+        if not rows.num_rows:
+            continue
+        sent = Queries(rows.column("id").to_numpy(), matrix(rows.column("vector").combine_chunks(), dimensions))
+
+        def best_of(questions: Queries) -> DataFrame:
+            shared = vectors.sparkSession.sparkContext.broadcast(questions)
+            found = candidates.mapInArrow(search(shared, k), "query_id long, vec_id long, score long")
+            once = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+            saved = scratch.save(once.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k))
+            shared.destroy()
+            return saved
+
+        # One score for each query of the round; with fewer than k others, all are answers.
+        last = best_of(sent).where(F.col("rank") == k).select("query_id", "score").toArrow()
+        known = dict(zip(last.column("query_id").to_pylist(), last.column("score").to_pylist()))
+        cutoffs = np.array([known.get(i, LOWEST) for i in sent.ids.tolist()], np.float64)
+        result = result.unionByName(best_of(sent._replace(cutoffs=cutoffs)).select("query_id", "rank", "vec_id", "score"))
+    return result
