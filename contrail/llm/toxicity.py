@@ -18,14 +18,30 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contrail.llm.tables import find_package
+from contrail.llm.tables import Scratch, find_package
 
 INSULTS = "idiot idiots moron morons scum loser losers trash worthless pathetic disgusting stupid imbecile bastard".split()
 THREATS = "kill hurt destroy beat stab shoot burn strangle".split()
-MODALS = "will shall gonna should must ll".split()
-TARGETS = "you your youre he she they them him her his their people".split()
-NEGATIONS = "not never no isnt arent wasnt dont doesnt didnt neither nor without".split()
-REPORTS = "said says wrote called claimed quoted reported according allegedly".split()
+#: Words that give a clause its sense, in English, German, French and Spanish.
+MODALS = "will shall gonna should must ll werde wird werden soll muss vais va vont dois doit voy vas van debe".split()
+TARGETS = (
+    "you your youre he she they them him her his their people "
+    "du dich dir dein deine ihr euch euer "
+    "tu toi te ton vous votre "
+    "tú ti tus usted ustedes vosotros"
+).split()
+NEGATIONS = (
+    "not never no isnt arent wasnt dont doesnt didnt neither nor without "
+    "nicht kein keine keinen nie niemals weder "
+    "pas jamais aucun aucune ni "
+    "nunca jamás ningún ninguna tampoco"
+).split()
+REPORTS = (
+    "said says wrote called claimed quoted reported according allegedly "
+    "sagte sagt schrieb nannte behauptete angeblich laut "
+    "dit disait écrit appelé prétendu selon "
+    "dijo dice escribió llamó afirmó según"
+).split()
 
 #: Prefix lengths tried as stems, beside whole words.
 STEM_LENGTHS = (4, 5, 6)
@@ -40,7 +56,8 @@ def learn_insults(documents: DataFrame, labels: DataFrame, id_column: str = "doc
     Fits on at most ``sample_rows`` labelled documents, picked by a hash of
     their id.  A stem is counted once per preceding word, so a passage that
     was copied into many toxic documents does not make its words toxic.  It
-    must stand out from chance given how many stems were tried.
+    must stand out from chance given how many stems were tried.  Should more than
+    ``max_stems`` do so, those with the strongest evidence are taken.
     """
     sample = (
         labels.where(F.col(label_column).isNotNull() & F.col(id_column).isNotNull())
@@ -61,6 +78,7 @@ def learn_insults(documents: DataFrame, labels: DataFrame, id_column: str = "doc
         pairs.select("toxic", "before", F.explode(stems).alias("stem")).where(F.length("stem") >= min(STEM_LENGTHS))
         .distinct().groupBy("stem").agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
     )
+    contexts = Scratch(documents.sparkSession).save(contexts)
     total = contexts.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
     if not total[0] or not total[1]:
         return {}
