@@ -127,8 +127,9 @@ def learn_languages(documents: DataFrame, text_column: str = "text", language_co
     reaches the driver is bounded by the sample.
     """
     find_package(documents.sparkSession)
+    nameless = F.when(F.col(id_column).isNull(), F.col(text_column))  # such rows are drawn by their text
     known = documents.where(F.col(language_column).isNotNull() & F.col(text_column).isNotNull()).select(
-        F.col(language_column).alias("language"), F.col(text_column).alias("text"), F.pmod(F.xxhash64(id_column), F.lit(1_000_000)).alias("draw"))
+        F.col(language_column).alias("language"), F.col(text_column).alias("text"), F.pmod(F.xxhash64(id_column, nameless), F.lit(1_000_000)).alias("draw"))
     shares = known.groupBy("language").agg((F.lit(1e6 * sample_rows) / F.count("*")).alias("share"))
     sample = known.join(F.broadcast(shares), "language").where("draw < share").select("language", "text")  # one row per language
     sample = Scratch(documents.sparkSession).save(sample)
