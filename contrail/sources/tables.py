@@ -40,3 +40,13 @@ def read_features(spark: SparkSession, path: str) -> DataFrame:
     """Read the training export (JSON Lines, plain or bzip2) with its declared schema."""
     ensure_utc(spark)
     return spark.read.schema(schemas.DELAY_FEATURES).json(path)
+
+
+def read_drifting_jsonl(spark: SparkSession, path: str) -> DataFrame:
+    """A JSON Lines export as one variant column, ``record``.
+
+    Every value keeps the type that its own file gave it, so a field that is a
+    number in one file and text in another loses nothing.  Take fields out with
+    ``try_variant_get``; ``schema_of_variant_agg`` merges the types of all files.
+    """
+    return spark.read.option("singleVariantColumn", "record").json(path)

@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from contrail import schemas
-from contrail.sources import append_new_rows, publish_table, read_features, read_jsonl, replace_partitions, write_jsonl
+from contrail.sources import append_new_rows, publish_table, read_drifting_jsonl, read_features, read_jsonl, replace_partitions, write_jsonl
 from contrail.sources.sinks import JSON_OPTIONS
 from tests.frames import frame
 
@@ -81,3 +81,13 @@ def test_partitioned_append_writes_few_files_and_splits_a_large_value(spark, scr
     assert len([f for f in os.listdir(os.path.join(large, "task_day=2016-01-01")) if f.endswith(".parquet")]) == 8
     append_new_rows(one_day, large, ["request_id", "task_day"], partition_by="task_day")
     assert spark.read.parquet(large).count() == 400
+
+
+def test_fields_that_change_type_between_files_lose_no_value(spark, scratch):
+    path = f"{scratch}/drifting"
+    for lines in ([('{"Month": 7, "Carrier": "ZX"}',), ('{"Month": 7.5}',)], [('{"Month": "07", "Extra": [1]}',), ('{"Month": null}',)]):
+        spark.createDataFrame(lines, "value string").coalesce(1).write.mode("append").text(path)
+    records = read_drifting_jsonl(spark, path)
+    months = records.select(F.try_variant_get("record", "$.Month", "string").alias("month"), F.try_variant_get("record", "$.Carrier", "string").alias("carrier"))
+    assert sorted(map(tuple, months.collect()), key=repr) == sorted([("7", "ZX"), ("7.5", None), ("07", None), (None, None)], key=repr)
+    assert records.select(F.schema_of_variant_agg("record")).first()[0] == "OBJECT<Carrier: STRING, Extra: ARRAY<BIGINT>, Month: VARIANT>"
