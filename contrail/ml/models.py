@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, TargetEncoder, VectorAssembler
+from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -85,6 +85,27 @@ def classification_accuracy(predictions: DataFrame, label: str = LABEL) -> DataF
     return predictions.agg(F.avg((F.col("prediction") == F.col(label)).cast("double")).alias("accuracy"))
 
 
+def backtest_classifier(rows: DataFrame, date: str = "FlightDate", seed: int = 42, **forest) -> DataFrame:
+    """``quarter, train_rows, test_rows, accuracy, majority_share`` of forests that only know the past.
+
+    Each calendar quarter but the earliest is classified by a forest fitted,
+    vocabularies included, on all rows of earlier quarters.  ``rows`` is read
+    once per quarter and should be persisted; only totals reach the driver.
+    ``forest`` goes to ``train_delay_classifier``.
+    """
+    quarter = F.trunc(date, "quarter")
+    sizes = rows.groupBy(quarter.alias("quarter")).agg(F.count(F.lit(1)).alias("n")).orderBy("quarter").collect()
+    known, report = 0, []
+    for start, size in sizes:
+        if known:
+            model = train_delay_classifier(rows.where(F.col(date) < F.lit(start)), seed=seed, **forest)
+            found = classification_metrics(classify_delays(model, rows.where(quarter == F.lit(start)))).first()
+            report.append((start, known, *found))
+        known += size
+    return rows.sparkSession.createDataFrame(
+        report, "quarter date, train_rows bigint, test_rows bigint, accuracy double, majority_share double")
+
+
 def score_prediction_tasks(model: PipelineModel, tasks: DataFrame, day) -> DataFrame:
     """Score the tasks of one UTC day that carry DepDelay and a route Distance."""
     of_day = tasks.where(F.col("task_day") == F.lit(day).cast("date"))
@@ -122,6 +143,29 @@ def train_delay_regressor(train: DataFrame, text_cols: Sequence[str], numeric_co
     return Pipeline(stages=[indexer, encoder, assembler, regression]).fit(fill_numeric(train, numeric_cols))
 
 
+def train_boosted_regressor(train: DataFrame, text_cols: Sequence[str], numeric_cols: Sequence[str],
+                            label: str = "label", num_trees: int = 20, max_depth: int = 5, smoothing: float = 50.0,
+                            seed: int = 43) -> PipelineModel:
+    """Gradient-boosted regression trees over numbers and text.
+
+    Each text value is replaced by the mean label of its training rows, drawn
+    towards the overall mean as if ``smoothing`` more rows had that one.  So a
+    text column is one number however many values it has.  Unseen and null
+    texts get the mean of the unknown, which is the overall one where training
+    met none.
+    """
+    indexer = StringIndexer(inputCols=list(text_cols), outputCols=[f"{c}_idx" for c in text_cols],
+                            handleInvalid="keep", stringOrderType="frequencyDesc")
+    encoder = TargetEncoder(inputCols=[f"{c}_idx" for c in text_cols], outputCols=[f"{c}_mean_idx" for c in text_cols],
+                            labelCol=label, targetType="continuous", smoothing=smoothing, handleInvalid="keep")
+    # The encoder marks its means as categories; a computed column carries no such mark.
+    numbers = SQLTransformer(statement="SELECT *, " + ", ".join(f"`{c}_mean_idx` + 0 AS `{c}_vec`" for c in text_cols) + " FROM __THIS__")
+    assembler = VectorAssembler(inputCols=list(numeric_cols) + [f"{c}_vec" for c in text_cols], outputCol="features")
+    trees = GBTRegressor(featuresCol="features", labelCol=label, predictionCol="prediction", maxIter=num_trees,
+                         maxDepth=max_depth, maxBins=128, stepSize=0.25, maxMemoryInMB=1024, seed=seed)
+    return Pipeline(stages=[indexer, encoder, numbers, assembler, trees]).fit(fill_numeric(train, numeric_cols))
+
+
 def fill_numeric(df: DataFrame, numeric_cols: Sequence[str]) -> DataFrame:
     return df.fillna(0, subset=list(numeric_cols))
 

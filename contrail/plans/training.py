@@ -185,6 +185,15 @@ def tune_delay_classifier(spark: SparkSession, data_dir: str, settings: Sequence
         "num_trees int, max_depth int, mean_accuracy double, chosen boolean, test_accuracy double")
 
 
+def backtest_delay_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of the served kind of forest, quarter by quarter, when it has seen earlier flights only."""
+    rows = in_fixed_order(models.training_rows(accepted_features(spark, data_dir))).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return models.backtest_classifier(rows, seed=FOREST_SEED)
+    finally:
+        rows.unpersist()
+
+
 def delay_classifier(spark: SparkSession, data_dir: str) -> PipelineModel:
     """The saved classifier of this input; trained and saved first if absent."""
     model = _saved(spark, data_dir, "delay_classifier")
@@ -248,6 +257,24 @@ def train_delay_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fit_regressor(spark, data_dir, "delay_regressor", feat.ONE_HOT_TEXT, feat.ONE_HOT_NUMERIC)
 
 
+def compare_delay_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least squares beside gradient-boosted trees: fitted on the same rows, saved, and measured on the same others."""
+    rows = regression_rows(spark, data_dir)
+    train = in_fixed_order(rows.where(F.col("split") == "train")).persist(StorageLevel.MEMORY_AND_DISK)
+    columns = feat.ONE_HOT_TEXT, feat.ONE_HOT_NUMERIC
+    try:
+        fitted = {"linear": models.train_delay_regressor(train, *columns),
+                  "boosted_trees": models.train_boosted_regressor(train, *columns)}
+    finally:
+        train.unpersist()
+    _save(spark, data_dir, "delay_regressor", fitted["linear"])
+    _save(spark, data_dir, "boosted_delay_regressor", fitted["boosted_trees"])
+    test = rows.where(F.col("split") == "test")
+    reports = [models.regression_metrics(models.regress(model, test, feat.ONE_HOT_NUMERIC)).select(F.lit(name).alias("model"), "*")
+               for name, model in fitted.items()]
+    return reports[0].union(reports[1])
+
+
 def _saved_regressor(spark: SparkSession, data_dir: str, name: str, text, numeric) -> PipelineModel:
     model = _saved(spark, data_dir, name)
     if model is None:

@@ -9,6 +9,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from contrail.ml import features as feat
 from contrail.ml import models
 from contrail.operators import lookups, rollups
 from contrail.plans import aircraft, flights, requests, results, serving, streams, training
@@ -204,3 +205,31 @@ def test_tuning_chooses_and_saves_one_forest(spark, fresh_warehouse, sf0001):
     assert [row.test_accuracy is None for row in rows] == [not row.chosen for row in rows]
     model = training._saved(spark, sf0001, "tuned_delay_classifier")
     assert model.stages[-1].getNumTrees == chosen[0].num_trees
+
+
+def test_backtest_never_looks_ahead(spark, sf0001):
+    rows = training.in_fixed_order(models.training_rows(training.accepted_features(spark, sf0001))).cache()
+    report = models.backtest_classifier(rows, num_trees=3, max_depth=3).collect()
+    sizes = {r.quarter: r["count"] for r in rows.groupBy(F.trunc("FlightDate", "quarter").alias("quarter")).count().collect()}
+    assert [row.quarter for row in report] == sorted(sizes)[1:]
+    for row in report:
+        assert row.test_rows == sizes[row.quarter]
+        assert row.train_rows == sum(n for start, n in sizes.items() if start < row.quarter)
+        assert 0 <= row.accuracy <= 1 and 0.25 <= row.majority_share <= 1
+    earlier = rows.where(F.col("FlightDate") < F.lit(report[2].quarter))
+    assert models.backtest_classifier(earlier, num_trees=3, max_depth=3).collect() == report[:2]
+    assert models.backtest_classifier(rows.limit(0)).isEmpty()
+    rows.unpersist()
+
+
+def test_compared_regressors_are_saved_and_measured_alike(spark, fresh_warehouse, sf0001):
+    linear, trees = training.compare_delay_regressors(spark, sf0001).collect()
+    assert (linear.model, trees.model) == ("linear", "boosted_trees") and linear.test_rows == trees.test_rows > 0
+    held = training.regression_holdout_metrics(spark, sf0001).first()
+    assert abs(held.r2 - linear.r2) < 1e-9
+    model = training._saved(spark, sf0001, "boosted_delay_regressor")
+    test = training.regression_rows(spark, sf0001).where("split = 'test'")
+    again = models.regression_metrics(models.regress(model, test, feat.ONE_HOT_NUMERIC)).first()
+    assert abs(again.r2 - trees.r2) < 1e-9
+    unseen = test.withColumn("Carrier", F.lit("??")).withColumn("Origin", F.lit(None).cast("string"))
+    assert models.regress(model, unseen, feat.ONE_HOT_NUMERIC).where("prediction is not null").count() == test.count()
