@@ -12,22 +12,54 @@ them, and nothing but what these touch is ever encoded again.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contrail.llm.bpe import PIECE, SPACE, Codec, share_vocabulary, worker_codec
+from contrail.llm.bpe import PIECE, SPACE, Codec, Vocabulary, share_vocabulary
 
 #: Words in a segment.
 SEGMENT_WORDS = 64
+SEGMENT = re.compile(rf"(?:{PIECE.pattern}){{1,{SEGMENT_WORDS}}}+")
+#: Bytes of a word up to which looking through all its pairs is faster than queueing them.
+SHORT_WORD = 48
 #: E-mail addresses, the personal data that is commonly masked before training.
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 BLANK = frozenset(SPACE.replace("\t-\r", "\t\n\v\f\r").replace(" - ", "".join(map(chr, range(0x2000, 0x200B)))))
 
 
+class ShortWordCodec(Codec):
+    """Gives the same tokens as its parent, short words in half the time."""
+
+    def merge(self, word: str) -> tuple[int, ...]:
+        symbols = [self.vocabulary.byte_ids[b] for b in word.encode()]
+        if len(symbols) > SHORT_WORD:
+            return super().merge(word)
+        rank_of, merged = self.vocabulary.ranks.get, self.vocabulary.merged
+        never = len(merged)
+        ranks = [rank_of(left << 20 | right, never) for left, right in zip(symbols, symbols[1:])]
+        while ranks and (best := min(ranks)) < never:
+            i = ranks.index(best)
+            symbols[i] = new = merged[best]
+            del symbols[i + 1], ranks[i]
+            if i < len(ranks):
+                ranks[i] = rank_of(new << 20 | symbols[i + 1], never)
+            if i:
+                ranks[i - 1] = rank_of(symbols[i - 1] << 20 | new, never)
+        return tuple(symbols)
+
+
+@lru_cache(2)
+def worker_codec(definition: str) -> ShortWordCodec:
+    """The codec of a Python worker, which keeps its words from task to task."""
+    return ShortWordCodec(Vocabulary(definition))
+
+
 class CountTree:
     """Segments of one text and the sums of their characters and tokens."""
 
@@ -39,8 +71,7 @@ class CountTree:
             self.segments = [text[start:end] for start, end in zip([0, *ends], ends)] or [""]
             counts = [segment["tokens"] for segment in kept] or [0]
         else:
-            pieces = PIECE.findall(text)
-            self.segments = ["".join(pieces[i:i + SEGMENT_WORDS]) for i in range(0, len(pieces), SEGMENT_WORDS)] or [""]
+            self.segments = SEGMENT.findall(text) or [""]
             counts = [len(codec.encode(segment)) for segment in self.segments]
         self.leaves = 1 << (len(self.segments) - 1).bit_length()
         self.characters, self.tokens = [0] * (2 * self.leaves), [0] * (2 * self.leaves)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from contrail.llm import topk
 from contrail.llm.bpe import Codec, Vocabulary, default_vocabulary
-from contrail.llm.token_counts import CountTree, count_tokens
+from contrail.llm.token_counts import SHORT_WORD, CountTree, ShortWordCodec, count_tokens
 
 
 def test_full_scores_are_resolved_for_few_pairs_only(monkeypatch):
@@ -64,3 +64,13 @@ def test_kept_segments_are_not_encoded():
     tree.edit(600, 605, "cedar")
     assert 0 < sum(encoded) < 2_000 and tree.tokens[1] == len(encode(text[:600] + "cedar" + text[605:]))
     assert CountTree(text[1:], codec, sizes).tokens[1] == len(encode(text[1:]))
+
+
+def test_short_words_get_the_tokens_of_the_queue():
+    with open(default_vocabulary(), encoding="utf-8") as file:
+        vocabulary = Vocabulary(file.read())
+    queued, scanned, draw = Codec(vocabulary), ShortWordCodec(vocabulary), random.Random(4)
+    # Made-up words, some longer than what is scanned.
+    words = ["", "a", "aaaaaaaa", "é" * SHORT_WORD] + [
+        "".join(draw.choices(" aeinorsthé的🙂1", k=draw.randint(1, SHORT_WORD + 9))) for _ in range(5_000)]
+    assert [scanned.merge(word) for word in words] == [queued.merge(word) for word in words]
