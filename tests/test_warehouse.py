@@ -18,6 +18,7 @@ NOON = dt.datetime(2016, 1, 2, 12)
 JOBS = [
     aircraft.aircraft_descriptions,
     aircraft.airline_directory,
+    aircraft.airplane_term_postings,
 ]
 
 
