@@ -9,7 +9,7 @@ import os
 import pytest
 
 from contrail import schemas
-from contrail.plans import aircraft
+from contrail.plans import aircraft, requests
 from tests.frames import frame, leg
 from tests.test_registry import page
 
@@ -19,6 +19,7 @@ JOBS = [
     aircraft.aircraft_descriptions,
     aircraft.airline_directory,
     aircraft.airplane_term_postings,
+    requests.attach_route_distance,
 ]
 
 
