@@ -9,7 +9,7 @@ import os
 import pytest
 
 from contrail import schemas
-from contrail.plans import aircraft, requests
+from contrail.plans import aircraft, flights, requests
 from tests.frames import frame, leg
 from tests.test_registry import page
 
@@ -20,6 +20,7 @@ JOBS = [
     aircraft.airline_directory,
     aircraft.airplane_term_postings,
     requests.attach_route_distance,
+    flights.busiest_routes,
 ]
 
 
