@@ -21,6 +21,7 @@ JOBS = [
     aircraft.airplane_term_postings,
     requests.attach_route_distance,
     flights.busiest_routes,
+    flights.airplanes_per_carrier,
 ]
 
 
