@@ -22,6 +22,7 @@ JOBS = [
     requests.attach_route_distance,
     flights.busiest_routes,
     flights.airplanes_per_carrier,
+    flights.airplane_history_pages,
 ]
 
 
