@@ -23,6 +23,7 @@ JOBS = [
     flights.busiest_routes,
     flights.airplanes_per_carrier,
     flights.airplane_history_pages,
+    flights.capped_airplane_histories,
 ]
 
 
