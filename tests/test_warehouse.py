@@ -9,7 +9,7 @@ import os
 import pytest
 
 from contrail import schemas
-from contrail.plans import aircraft, flights, requests
+from contrail.plans import aircraft, flights, requests, training
 from tests.frames import frame, leg
 from tests.test_registry import page
 
@@ -24,6 +24,7 @@ JOBS = [
     flights.airplanes_per_carrier,
     flights.airplane_history_pages,
     flights.capped_airplane_histories,
+    training.classifier_holdout_accuracy,
 ]
 
 
