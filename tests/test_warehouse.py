@@ -25,6 +25,7 @@ JOBS = [
     flights.airplane_history_pages,
     flights.capped_airplane_histories,
     training.classifier_holdout_accuracy,
+    training.category_indexes,
 ]
 
 
