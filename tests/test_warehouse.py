@@ -26,6 +26,7 @@ JOBS = [
     flights.capped_airplane_histories,
     training.classifier_holdout_accuracy,
     training.category_indexes,
+    requests.append_prediction_tasks,
 ]
 
 
