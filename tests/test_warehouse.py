@@ -27,6 +27,7 @@ JOBS = [
     training.classifier_holdout_accuracy,
     training.category_indexes,
     requests.append_prediction_tasks,
+    training.build_training_export,
 ]
 
 
