@@ -28,6 +28,7 @@ JOBS = [
     training.category_indexes,
     requests.append_prediction_tasks,
     training.build_training_export,
+    requests.classify_request_messages,
 ]
 
 
