@@ -29,6 +29,7 @@ JOBS = [
     requests.append_prediction_tasks,
     training.build_training_export,
     requests.classify_request_messages,
+    training.classify_feature_rows,
 ]
 
 
