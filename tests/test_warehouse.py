@@ -30,6 +30,7 @@ JOBS = [
     training.build_training_export,
     requests.classify_request_messages,
     training.classify_feature_rows,
+    requests.enrich_requests,
 ]
 
 
