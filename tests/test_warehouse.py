@@ -31,6 +31,7 @@ JOBS = [
     requests.classify_request_messages,
     training.classify_feature_rows,
     requests.enrich_requests,
+    aircraft.extract_aircraft_records,
 ]
 
 
