@@ -32,6 +32,7 @@ JOBS = [
     training.classify_feature_rows,
     requests.enrich_requests,
     aircraft.extract_aircraft_records,
+    flights.fleet_sizes_by_period,
 ]
 
 
