@@ -33,6 +33,7 @@ JOBS = [
     requests.enrich_requests,
     aircraft.extract_aircraft_records,
     flights.fleet_sizes_by_period,
+    flights.flight_term_postings,
 ]
 
 
