@@ -34,6 +34,7 @@ JOBS = [
     aircraft.extract_aircraft_records,
     flights.fleet_sizes_by_period,
     flights.flight_term_postings,
+    flights.find_flight,
 ]
 
 
