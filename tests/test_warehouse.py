@@ -35,6 +35,7 @@ JOBS = [
     flights.fleet_sizes_by_period,
     flights.flight_term_postings,
     flights.find_flight,
+    flights.flights_per_airplane,
 ]
 
 
