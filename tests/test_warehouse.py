@@ -36,6 +36,7 @@ JOBS = [
     flights.flight_term_postings,
     flights.find_flight,
     flights.flights_per_airplane,
+    training.load_training_export,
 ]
 
 
