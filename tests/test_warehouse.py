@@ -37,6 +37,7 @@ JOBS = [
     flights.find_flight,
     flights.flights_per_airplane,
     training.load_training_export,
+    flights.load_monthly_feed,
 ]
 
 
