@@ -38,6 +38,7 @@ JOBS = [
     flights.flights_per_airplane,
     training.load_training_export,
     flights.load_monthly_feed,
+    aircraft.manufacturer_chart_document,
 ]
 
 
