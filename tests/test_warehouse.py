@@ -9,7 +9,7 @@ import os
 import pytest
 
 from contrail import schemas
-from contrail.plans import aircraft, flights, requests, training
+from contrail.plans import aircraft, flights, requests, results, training
 from tests.frames import frame, leg
 from tests.test_registry import page
 
@@ -39,6 +39,7 @@ JOBS = [
     training.load_training_export,
     flights.load_monthly_feed,
     aircraft.manufacturer_chart_document,
+    results.merge_prediction_results,
 ]
 
 
