@@ -19,6 +19,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -70,15 +71,24 @@ class Vocabulary:
 
 
 class Words(dict):
-    """Ids of the pieces seen lately, each without the space before it."""
+    """Ids of the pieces seen lately, each without the space before it.
+
+    When half of the words that may be kept are new, they become the earlier
+    ones, and earlier words that were not met again meanwhile are forgotten.
+    """
 
     def __init__(self, codec: Codec):
         super().__init__()
         self.codec = codec
+        self.earlier: dict[str, tuple[int, ...]] = {}
 
     def __missing__(self, word: str) -> tuple[int, ...]:
-        if len(self) >= self.codec.kept:
+        if len(self) >= self.codec.kept // 2:
+            self.earlier = dict(self)
             self.clear()
+        if (known := self.earlier.get(word)) is not None:
+            self[word] = known
+            return known
         first, *others = PATTERN.findall(" " + word)
         ids = self.codec.merge(first) if not others else (
             *(self[first[1:]] if len(first) > 1 and first[0] == " " else self.codec.merge(first)),
@@ -91,7 +101,7 @@ class Words(dict):
 class Codec:
     """Encodes and decodes texts; keeps the ids of at most ``kept`` words (about 200 bytes each)."""
 
-    def __init__(self, vocabulary: Vocabulary, kept: int = 1_200_000):
+    def __init__(self, vocabulary: Vocabulary, kept: int = 600_000):
         self.vocabulary, self.kept = vocabulary, kept
         self.words = Words(self)
         self.part = lru_cache(100_000)(self.merge)
@@ -153,13 +163,18 @@ class Codec:
         return b"".join(map(self.vocabulary.strings.__getitem__, ids)).decode("utf-8", "replace")
 
 
-@lru_cache(2)
-def worker_codec(definition: str) -> Codec:
-    """The codec of a Python worker, which keeps its words from task to task."""
-    return Codec(Vocabulary(definition))
+def worker_codec(definition: Broadcast, kind: type[Codec] = Codec) -> Codec:
+    """The codec of a Python worker, which keeps its words from task to task.
+
+    It belongs to the broadcast vocabulary.  A worker drops that when it turns to
+    other work, which then has the memory of the words.
+    """
+    if not hasattr(definition, "codec"):
+        definition.codec = kind(Vocabulary(definition.value))
+    return definition.codec
 
 
-def share_vocabulary(documents: DataFrame, path: str | None):
+def share_vocabulary(documents: DataFrame, path: str | None) -> Broadcast:
     """Read the file where the job is started and send its text to the workers."""
     find_package(documents.sparkSession)
     with open(path or default_vocabulary(), encoding="utf-8") as file:
@@ -179,7 +194,7 @@ def encode_documents(documents: DataFrame, vocabulary: str | None = None, text_c
     schema = T.StructType([documents.schema[c] for c in kept] + added)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = worker_codec(definition.value)
+        codec = worker_codec(definition)
         for batch in batches:
             for rows in blocks(batch, text_column):
                 texts = rows.column(text_column).to_pylist()
@@ -200,7 +215,7 @@ def decode_documents(encoded: DataFrame, vocabulary: str | None = None, ids_colu
     schema = T.StructType([encoded.schema[c] for c in kept] + [T.StructField(output, T.StringType())])
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = worker_codec(definition.value)
+        codec = worker_codec(definition)
         for batch in batches:
             for rows in blocks(batch, ids_column):
                 texts = [codec.decode(ids.values.to_numpy().tolist() if ids.is_valid else ()) for ids in rows.column(ids_column)]

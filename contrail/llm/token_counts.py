@@ -14,14 +14,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
 from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contrail.llm.bpe import PIECE, SPACE, Codec, Vocabulary, share_vocabulary
+from contrail.llm.bpe import PIECE, SPACE, Codec, share_vocabulary, worker_codec
 
 #: Words in a segment.
 SEGMENT_WORDS = 64
@@ -54,12 +53,6 @@ class ShortWordCodec(Codec):
         return tuple(symbols)
 
 
-@lru_cache(2)
-def worker_codec(definition: str) -> ShortWordCodec:
-    """The codec of a Python worker, which keeps its words from task to task."""
-    return ShortWordCodec(Vocabulary(definition))
-
-
 class CountTree:
     """Segments of one text and the sums of their characters and tokens."""
 
@@ -164,7 +157,7 @@ def count_tokens(documents: DataFrame, edits_column: str | None = None, vocabula
 
     @F.pandas_udf(schema)
     def count(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        codec = worker_codec(definition.value)
+        codec = worker_codec(definition, ShortWordCodec)
         for texts, edits, segments in batches:
             yield pd.DataFrame([recount(*row, codec, keep) for row in zip(texts, edits, segments)], columns=names)
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import gc
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from contrail.llm import topk
-from contrail.llm.bpe import Codec, Vocabulary, default_vocabulary
+from contrail.llm.bpe import Codec, Vocabulary, default_vocabulary, encode_documents
 from contrail.llm.token_counts import SHORT_WORD, CountTree, ShortWordCodec, count_tokens
 
 
@@ -74,3 +76,26 @@ def test_short_words_get_the_tokens_of_the_queue():
     words = ["", "a", "aaaaaaaa", "é" * SHORT_WORD] + [
         "".join(draw.choices(" aeinorsthé的🙂1", k=draw.randint(1, SHORT_WORD + 9))) for _ in range(5_000)]
     assert [scanned.merge(word) for word in words] == [queued.merge(word) for word in words]
+
+
+def test_forgotten_words_get_the_same_ids():
+    with open(default_vocabulary(), encoding="utf-8") as file:
+        vocabulary = Vocabulary(file.read())
+    small, large = Codec(vocabulary, kept=40), Codec(vocabulary)
+    for turn in range(300):
+        text = " ".join(f"amber{(turn * n) % 97} basin" for n in range(9))
+        assert small.encode(text) == large.encode(text)
+        assert len(small.words) + len(small.words.earlier) <= 42
+
+
+def test_workers_drop_the_vocabulary_when_they_turn_to_other_work(spark):
+    texts = spark.range(0, 64, 1, 16).selectExpr("id as doc_id", "concat('amber basin ', id) as text")
+    assert encode_documents(texts).where("size(token_ids) > 0").count() == 64
+
+    def codecs(batches):
+        gc.collect()
+        for batch in batches:
+            held = sum(type(thing).__name__ == "Codec" for thing in gc.get_objects())
+            yield pa.RecordBatch.from_pydict({"held": [held] * batch.num_rows})
+
+    assert texts.select("doc_id").mapInArrow(codecs, "held long").where("held > 0").count() == 0
