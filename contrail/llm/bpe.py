@@ -19,13 +19,15 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark import Broadcast
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from contrail.llm.tables import find_package
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
+#: Words whose ids a worker keeps, at about 200 bytes each.
+KEPT_WORDS = 1_200_000
 SPACE = "\t-\r \x85\xa0  -     　"
 #: White space with the run of other characters after it: ends where no token goes on.
 PIECE = re.compile(rf"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
@@ -101,7 +103,7 @@ class Words(dict):
 class Codec:
     """Encodes and decodes texts; keeps the ids of at most ``kept`` words (about 200 bytes each)."""
 
-    def __init__(self, vocabulary: Vocabulary, kept: int = 600_000):
+    def __init__(self, vocabulary: Vocabulary, kept: int = KEPT_WORDS):
         self.vocabulary, self.kept = vocabulary, kept
         self.words = Words(self)
         self.part = lru_cache(100_000)(self.merge)
@@ -163,30 +165,38 @@ class Codec:
         return b"".join(map(self.vocabulary.strings.__getitem__, ids)).decode("utf-8", "replace")
 
 
-def worker_codec(definition: Broadcast, kind: type[Codec] = Codec) -> Codec:
+def worker_codec(definition: Broadcast, kind: type[Codec] = Codec, kept: int = KEPT_WORDS) -> Codec:
     """The codec of a Python worker, which keeps its words from task to task.
 
     It belongs to the broadcast vocabulary.  A worker drops that when it turns to
     other work, which then has the memory of the words.
     """
-    if not hasattr(definition, "codec"):
-        definition.codec = kind(Vocabulary(definition.value))
-    return definition.codec
+    codec = getattr(definition, "codec", None)
+    if type(codec) is not kind or codec.kept != kept:
+        codec = definition.codec = kind(Vocabulary(definition.value), kept)
+    return codec
 
 
 def share_vocabulary(documents: DataFrame, path: str | None) -> Broadcast:
     """Read the file where the job is started and send its text to the workers."""
     find_package(documents.sparkSession)
     with open(path or default_vocabulary(), encoding="utf-8") as file:
-        return documents.sparkSession.sparkContext.broadcast(file.read())
+        return broadcast_definition(documents.sparkSession.sparkContext, file.read())
+
+
+@lru_cache(1)
+def broadcast_definition(context: SparkContext, definition: str) -> Broadcast:
+    """One broadcast for all jobs in a row, so that workers keep their words from job to job."""
+    return context.broadcast(definition)
 
 
 def encode_documents(documents: DataFrame, vocabulary: str | None = None, text_column: str = "text",
-                     output: str = "token_ids", decoded: str | None = None) -> DataFrame:
+                     output: str = "token_ids", decoded: str | None = None, kept_words: int = KEPT_WORDS) -> DataFrame:
     """Add ``output``, the token ids of every whole text; null and empty texts have none.
 
     ``decoded`` names a column for the text that the ids stand for, made in the
     same pass to check the round trip.  Columns with these names are replaced.
+    With fewer ``kept_words``, workers need less memory and more time.
     """
     definition = share_vocabulary(documents, vocabulary)
     kept = [c for c in documents.columns if c not in (output, decoded)]
@@ -194,7 +204,7 @@ def encode_documents(documents: DataFrame, vocabulary: str | None = None, text_c
     schema = T.StructType([documents.schema[c] for c in kept] + added)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = worker_codec(definition)
+        codec = worker_codec(definition, kept=kept_words)
         for batch in batches:
             for rows in blocks(batch, text_column):
                 texts = rows.column(text_column).to_pylist()
